@@ -10,6 +10,7 @@ from lakeshelf.operators.changes import merge_insert_only
 from lakeshelf.operators.ranking import rank_desc
 from lakeshelf.session import workspace
 from lakeshelf.sources.tables import BOOK_COLUMNS, BOOK_SCHEMA, book_catalog, catalog_update_lines
+from lakeshelf.tables.catalog import create_schema, create_views, save_external, save_managed, view_scopes
 from lakeshelf.tables.versioned import VersionedTable
 
 CS_CATEGORY = "Computer Science"
@@ -72,3 +73,38 @@ def merge_new_cs_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     table.append(book_catalog(spark, tables_dir))
     table.overwrite(new_cs_books(table.read(), good), "MERGE")
     return table.read()
+
+
+def catalog_external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the catalog as an external table inside a new schema, drop it, read its files.
+
+    The rows returned come from the table's folder after the drop, which
+    shows that an external table's files outlive it.
+    """
+    ws = workspace(spark, "catalog_schema")
+    schema = create_schema(spark, f"{ws}/schema")
+    path = f"{ws}/external/books"
+    table = f"{schema}.books_external"
+    save_external(book_catalog(spark, tables_dir), table, path)
+    spark.table(table).count()
+    spark.sql(f"DROP TABLE {table}")
+    return spark.read.parquet(path)
+
+
+def category_books_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computer Science books through a stored, a session and an application-wide view.
+
+    Raises if a second session of the application does not see exactly the
+    stored and the application-wide view.
+    """
+    ws = workspace(spark, "catalog_views")
+    schema = create_schema(spark, f"{ws}/schema")
+    save_managed(book_catalog(spark, tables_dir), f"{schema}.books")
+    views = create_views(spark, schema, f"{schema}.books", f"category = '{CS_CATEGORY}'")
+    scopes = view_scopes(spark, views)
+    if scopes != {"stored": True, "session": False, "application": True}:
+        raise RuntimeError(f"unexpected view visibility from a new session: {scopes}")
+    return spark.table(views.stored)
+
+
+CS_BOOKS_SQL = f"SELECT * FROM book_catalog WHERE category = '{CS_CATEGORY}'"

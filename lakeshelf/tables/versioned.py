@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -190,24 +191,41 @@ class VersionedTable:
 
     # ---- writes ------------------------------------------------------------
     def _write_snapshot(self, df: DataFrame, version: int) -> int:
+        """Write rows into a staging folder, then move it to ``data/snapshot=<version>``.
+
+        Readers of the data folder (including file streams) never see a
+        partly written snapshot.  Returns the number of rows written.
+        """
         obs = Observation()
-        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-         .parquet(f"{self.data_dir}/snapshot={version}"))
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staging)
+        target = f"{self.data_dir}/snapshot={version}"
+        src, fs = _hadoop_path(self.spark, staging)
+        dst, _ = _hadoop_path(self.spark, target)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            raise FileExistsError(f"could not publish {target}; another writer may have used it")
         return int(obs.get.get("rows") or 0)
 
+    def has_batch(self, query_id: str, batch_id: int) -> bool:
+        """Whether a streaming batch was already published (Spark may deliver one twice)."""
+        return any(e.query_id == query_id and e.batch_id == batch_id for e in self._entries())
+
     def _next_version(self) -> int:
         entries = self._entries()
         return entries[-1].version + 1 if entries else 0
 
     def create(self, schema: T.StructType | DataFrame, comment: str | None = None,
-               operation: str = "CREATE") -> int:
+               operation: str = "CREATE", query_id: str | None = None,
+               batch_id: int | None = None) -> int:
         """Version 0: an empty table with ``schema``, or a table holding ``schema``'s rows."""
         if self.exists():
             raise FileExistsError(f"table already exists at {self.path}")
         if isinstance(schema, DataFrame):
             rows = self._write_snapshot(schema, 0)
-            return self._commit(operation, [0], rows, rows, schema.schema, comment, version=0)
-        return self._commit(operation, [], 0, 0, schema, comment, version=0)
+            return self._commit(operation, [0], rows, rows, schema.schema, comment,
+                                query_id, batch_id, version=0)
+        return self._commit(operation, [], 0, 0, schema, comment, query_id, batch_id, version=0)
 
     def _conform(self, df: DataFrame, schema: T.StructType) -> DataFrame:
         if len(df.columns) != len(schema.fields):
