@@ -71,6 +71,13 @@ def with_source_file(df: DataFrame, column: str = "file_path") -> DataFrame:
     return df.withColumn(column, F.col("_metadata.file_path"))
 
 
+def write_csv(df: DataFrame, folder: str, sep: str = ";", header: bool = True,
+              mode: str = "errorifexists") -> None:
+    """Write rows as CSV files; NULL becomes an empty field and blanks are kept as written."""
+    df.write.mode(mode).csv(folder, sep=sep, header=header,
+                            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def append_csv(df: DataFrame, folder: str, sep: str = ";", header: bool = True) -> None:
     """Append rows as further CSV files in a folder that a file-backed table reads."""
-    df.write.mode("append").csv(folder, sep=sep, header=header)
+    write_csv(df, folder, sep, header, mode="append")
