@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshelf.tables.versioned import VersionedTable, path_exists
+from lakeshelf.tables.versioned import VersionedTable, path_exists, write_new_file
 
 AVAILABLE_NOW = "available_now"
 
@@ -39,13 +39,12 @@ AVAILABLE_NOW = "available_now"
 def stored_schema(spark: SparkSession, source_dir: str, fmt: str, schema_location: str,
                   options: dict | None = None) -> T.StructType:
     """The schema stored at ``schema_location``, inferred from ``source_dir`` on first use."""
-    target = f"{schema_location.rstrip('/')}/schema"
+    target = f"{schema_location.rstrip('/')}/schema.json"
     if path_exists(spark, target):
         text = spark.read.text(target).first()[0]
         return T.StructType.fromJson(json.loads(text))
     schema = spark.read.format(fmt).options(**(options or {})).load(source_dir).schema
-    (spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1)
-     .write.mode("errorifexists").text(target))
+    write_new_file(spark, target, schema.json() + "\n")
     return schema
 
 

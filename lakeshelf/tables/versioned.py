@@ -3,12 +3,12 @@
 Layout of a table folder::
 
     <path>/data/snapshot=<n>/part-*.parquet   rows written by write n
-    <path>/_log/<n>/part-*.json               one row describing version n
+    <path>/_log/<n>.json                      one row describing version n
     <path>/_expired/<id>/part-*.parquet       paths removed by an expiry
 
 Every data write is an ordinary distributed Spark write into a new snapshot
-folder.  A version exists only once its log row is written (with
-``errorifexists``, so two writers cannot publish the same number); a write
+folder.  A version exists only once its log file is created (exclusively,
+so two writers cannot publish the same number); a write
 that fails before that publishes nothing.  Version ``n`` is the union of the
 snapshot folders listed in its log row: an append lists the previous
 snapshots plus its own, a full rewrite lists only its own, and a restore
@@ -65,6 +65,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet (a second writer of the same path fails)."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
@@ -141,11 +151,13 @@ class VersionedTable:
                 last = last.replace(tzinfo=dt.timezone.utc)
             now = max(now, last + dt.timedelta(milliseconds=1))
         base = min(snapshots) if snapshots else version
-        row = (version, base, list(snapshots), operation, now, rows_written, num_rows,
-               schema.json(), comment, query_id, batch_id)
-        (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write
-         .option("timestampFormat", _TS_FORMAT).mode("errorifexists")
-         .json(f"{self.log_dir}/{version:012d}"))
+        row = {
+            "version": version, "base_version": base, "snapshots": list(snapshots),
+            "operation": operation, "written_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
+            "rows_written": rows_written, "num_rows": num_rows, "schema_json": schema.json(),
+            "comment": comment, "query_id": query_id, "batch_id": batch_id,
+        }
+        write_new_file(self.spark, f"{self.log_dir}/{version:012d}.json", json.dumps(row) + "\n")
         self._cache = None
         return version
 
@@ -337,8 +349,8 @@ class VersionedTable:
             dirs = [f"{self.data_dir}/snapshot={s}" for s in drop]
             listing = (self.spark.read.format("binaryFile").load(dirs).select("path"))
             listing.write.mode("errorifexists").parquet(listing_path)
-            (self.spark.createDataFrame([(drop,)], "snapshots ARRAY<BIGINT>").coalesce(1)
-             .write.mode("errorifexists").json(f"{self.expired_dir}/ids/{run_id}"))
+            write_new_file(self.spark, f"{self.expired_dir}/ids/{run_id}.json",
+                           json.dumps({"snapshots": drop}) + "\n")
             for d in dirs:
                 p, fs = _hadoop_path(self.spark, d)
                 fs.delete(p, True)
