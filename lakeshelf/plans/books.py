@@ -90,3 +90,33 @@ SELECT b.title, o.quantity
 FROM (SELECT unnest(books) AS book, quantity FROM book_orders WHERE order_id IS NOT NULL) o
 JOIN ({CURRENT_BOOKS_SQL}) b ON o.book.book_id = b.book_id
 """
+
+
+CHANGE_STATUSES = ["INSERT", "UPDATE", "DELETE"]
+
+
+def book_change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change rows that applying the feed ignores or treats specially, with the reason.
+
+    Rows without a key or a sequence value are skipped by the keyed table;
+    a status other than exactly INSERT, UPDATE or DELETE (such as a
+    lower-case 'delete') is applied as an update.  Listing them lets the
+    feed's producer fix them at the source.
+    """
+    changes = book_changes(spark, tables_dir)
+    reason = (F.when(F.col("book_id").isNull(), F.lit("missing book_id"))
+              .when(F.col("row_time").isNull(), F.lit("missing row_time"))
+              .when(~F.col("row_status").isin(CHANGE_STATUSES),
+                    F.lit("unknown row_status, applied as an update")))
+    return (changes.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("book_id", "row_status", "row_time", "source_file", "reason"))
+
+
+BOOK_CHANGE_REJECTS_SQL = """
+SELECT book_id, row_status, row_time, source_file,
+       CASE WHEN book_id IS NULL THEN 'missing book_id'
+            WHEN row_time IS NULL THEN 'missing row_time'
+            ELSE 'unknown row_status, applied as an update' END AS reason
+FROM book_changes
+WHERE book_id IS NULL OR row_time IS NULL OR row_status NOT IN ('INSERT', 'UPDATE', 'DELETE')
+"""
