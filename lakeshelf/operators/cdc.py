@@ -64,22 +64,35 @@ def apply_changes(changes: DataFrame, key: str, seq: str, status: str,
 
 
 def change_history(changes: DataFrame, key: str, seq: str, status: str,
-                   payload: Sequence[str], delete_value: str = "DELETE") -> DataFrame:
+                   payload: Sequence[str], delete_value: str = "DELETE",
+                   bucket_seconds: int = 3600) -> DataFrame:
     """Type-2 history: one row per period during which a version of a key was current.
 
     Exact repeated changes count once; on equal sequence values only the
     winning change counts.  Each non-delete change opens a version valid from
     its sequence value to the next change of the key (NULL if none); a delete
     opens none but closes the previous version.
+
+    ``seq`` must be a TIMESTAMP.  The next change is found without sorting a
+    key's whole history in one task: changes are cut into (key, time bucket)
+    groups, ``lead`` runs inside each group, and the last change of a group
+    takes the first change of the key's next non-empty bucket from a small
+    per-(key, bucket) summary.
     """
     valid = (changes.filter(F.col(key).isNotNull() & F.col(seq).isNotNull())
              .select(key, seq, status, *payload).dropDuplicates())
     per_time = (valid.groupBy(key, seq)
                 .agg(F.max(F.struct(_is_delete(status, delete_value).alias("is_delete"),
                                     *[F.col(c) for c in payload])).alias(WIN))
-                .select(key, seq, f"{WIN}.*"))
-    w = Window.partitionBy(key).orderBy(seq)
-    return (per_time.withColumn("valid_to", F.lead(seq).over(w))
+                .select(key, seq, f"{WIN}.*")
+                .withColumn("_bucket", F.floor(F.unix_micros(seq) / F.lit(bucket_seconds * 10**6))))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(seq)
+    linked = per_time.withColumn("_next", F.lead(seq).over(in_bucket))
+    firsts = per_time.groupBy(key, "_bucket").agg(F.min(seq).alias("_first"))
+    next_bucket = Window.partitionBy(key).orderBy("_bucket")
+    bridges = firsts.select(key, "_bucket", F.lead("_first").over(next_bucket).alias("_bridge"))
+    return (linked.join(bridges, [key, "_bucket"], "left")
+            .withColumn("valid_to", F.coalesce("_next", "_bridge"))
             .filter(~F.col("is_delete"))
             .select(key, *payload, F.col(seq).alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))

@@ -95,11 +95,15 @@ def test_history_periods(spark):
         ("B1", "d", 3.0, "UPDATE", t(8)),      # equal values still open a new version
     ]
     df = spark.createDataFrame(changes, SCHEMA)
-    got = sorted(tuple(r) for r in change_history(df, "book_id", "row_time", "row_status",
-                                                  PAYLOAD).collect())
-    assert got == [
-        ("B1", "a", 1.0, t(0), t(2), False),
-        ("B1", "c", 2.0, t(2), t(4), False),
-        ("B1", "d", 3.0, t(6), t(8), False),
-        ("B1", "d", 3.0, t(8), None, True),
-    ]
+    for bucket in (3600, 60):  # one bucket, or a bucket per minute linked across gaps
+        got = sorted(tuple(r) for r in change_history(df, "book_id", "row_time", "row_status",
+                                                      PAYLOAD, bucket_seconds=bucket).collect())
+        assert got == EXPECTED_HISTORY
+
+
+EXPECTED_HISTORY = [
+    ("B1", "a", 1.0, t(0), t(2), False),
+    ("B1", "c", 2.0, t(2), t(4), False),
+    ("B1", "d", 3.0, t(6), t(8), False),
+    ("B1", "d", 3.0, t(8), None, True),
+]
