@@ -38,3 +38,12 @@ def lines_subtotal(books: Column | str) -> Column:
 def book_ids(books: Column | str) -> Column:
     """The book ids of the lines, in line order."""
     return F.transform(_col(books), lambda x: x["book_id"])
+
+
+def distinct_flattened(arrays: Column | str) -> Column:
+    """The distinct elements of an array of arrays, one level of nesting removed.
+
+    ``flatten`` is NULL when an inner array is NULL; such inner arrays are
+    dropped first so they add nothing.
+    """
+    return F.array_distinct(F.flatten(F.filter(_col(arrays), lambda a: a.isNotNull())))

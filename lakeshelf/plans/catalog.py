@@ -10,8 +10,10 @@ from lakeshelf.operators.changes import merge_insert_only
 from lakeshelf.operators.ranking import rank_desc
 from lakeshelf.session import workspace
 from lakeshelf.sources.tables import BOOK_COLUMNS, BOOK_SCHEMA, book_catalog, catalog_update_lines
-from lakeshelf.tables.catalog import create_schema, create_views, save_external, save_managed, view_scopes
-from lakeshelf.tables.versioned import VersionedTable
+from lakeshelf.tables.catalog import (
+    create_schema, create_views, describe_schema, save_external, save_managed, table_location,
+    view_scopes)
+from lakeshelf.tables.versioned import VersionedTable, path_exists
 
 CS_CATEGORY = "Computer Science"
 
@@ -83,11 +85,19 @@ def catalog_external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ws = workspace(spark, "catalog_schema")
     schema = create_schema(spark, f"{ws}/schema")
+    describe_schema(spark, schema)
+    catalog = book_catalog(spark, tables_dir)
     path = f"{ws}/external/books"
     table = f"{schema}.books_external"
-    save_external(book_catalog(spark, tables_dir), table, path)
+    save_external(catalog, table, path)
     spark.table(table).count()
     spark.sql(f"DROP TABLE {table}")
+    managed = f"{schema}.books_managed"
+    save_managed(catalog, managed)
+    managed_path = table_location(spark, managed)
+    spark.sql(f"DROP TABLE {managed}")
+    if path_exists(spark, managed_path) or not path_exists(spark, path):
+        raise RuntimeError("a drop removed an external table's files or kept a managed table's")
     return spark.read.parquet(path)
 
 

@@ -25,8 +25,10 @@ from lakeshelf.operators.cdc import current_rows, fold_state, latest_change_stat
 from lakeshelf.plans.analytics import earliest_copies
 from lakeshelf.plans.orders import daily_customer_books, enrich_silver
 from lakeshelf.sources.tables import BOOK_CHANGE_SCHEMA, ORDER_COLUMNS
+from lakeshelf.session import unique_name
 from lakeshelf.streaming.io import (
-    AVAILABLE_NOW, append_files, file_stream, replace_versions, run, stored_schema)
+    AVAILABLE_NOW, append_files, file_stream, replace_versions, run, sql_on_stream,
+    stored_schema)
 from lakeshelf.tables.versioned import VersionedTable
 
 
@@ -137,6 +139,12 @@ def live_books(state: VersionedTable) -> DataFrame:
 
 def author_counts_stream(spark: SparkSession, catalog_stream: DataFrame, table: VersionedTable,
                          checkpoint: str, trigger: str = AVAILABLE_NOW) -> None:
-    """Running count of books per author, the whole count table rewritten each batch."""
-    counts = catalog_stream.groupBy("author").agg(F.count("book_id").alias("total_books"))
+    """Running count of books per author, the whole count table rewritten each batch.
+
+    The count is SQL over the stream, registered as a temp view.
+    """
+    view = unique_name("catalog_stream")
+    counts = sql_on_stream(spark, catalog_stream, view, f"""
+        SELECT author, count(book_id) AS total_books FROM {view} GROUP BY author""")
     replace_versions(counts, table, checkpoint, trigger)
+    spark.catalog.dropTempView(view)

@@ -70,11 +70,18 @@ def table_stream(spark: SparkSession, table: VersionedTable) -> DataFrame:
     picks up once.  Tables read this way must only be appended to: a full
     rewrite would be read as new rows.
     """
+    table.check_append_only()
     schema = table.schema()
     return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet").parquet(table.data_dir))
 
 
+def sql_on_stream(spark: SparkSession, stream: DataFrame, view: str, query: str) -> DataFrame:
+    """Run SQL over a stream through a temp view; the result is again a stream."""
+    stream.createOrReplaceTempView(view)
+    return spark.sql(query)
+
+
 def _trigger(writer, trigger: str):
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)

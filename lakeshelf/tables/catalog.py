@@ -22,6 +22,18 @@ def create_schema(spark: SparkSession, location: str, prefix: str = "shop") -> s
     return name
 
 
+def describe_schema(spark: SparkSession, name: str) -> dict[str, str]:
+    """DESCRIBE SCHEMA EXTENDED as a dict (name, location, ...)."""
+    rows = spark.sql(f"DESCRIBE SCHEMA EXTENDED {name}").collect()
+    return {r[0]: r[1] for r in rows}
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder holding a catalog table's files."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r[1] for r in rows if r[0] == "Location")
+
+
 def save_managed(df: DataFrame, table: str) -> None:
     """A managed table: the catalog owns its files, which a drop removes."""
     df.write.mode("errorifexists").saveAsTable(table)

@@ -182,6 +182,18 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def check_append_only(self) -> None:
+        """Raise if any version after the first replaced rows instead of appending them.
+
+        A stream over the table's files would read a rewrite as new rows.
+        """
+        entries = self._entries()
+        for prev, cur in zip(entries, entries[1:]):
+            if not set(prev.snapshots) <= set(cur.snapshots):
+                raise ValueError(
+                    f"version {cur.version} of {self.path} ({cur.operation}) rewrote the table; "
+                    "it cannot be read as a stream of appended rows")
+
     def history(self) -> DataFrame:
         """One row per version: version, operation, written_at, rows_written, and more."""
         return (self.spark.read.schema(LOG_SCHEMA)

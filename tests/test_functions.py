@@ -136,3 +136,11 @@ def test_catalog_line_parsing_matches_hand_parser(spark, sf001, odd):
                 want_good.append((r.file_name, r.line_no, *parsed))
         assert got_good == sorted(want_good)
         assert got_bad == sorted(want_bad)
+
+
+def test_distinct_flattened(spark):
+    from lakeshelf.functions.arrays import distinct_flattened
+    df = spark.createDataFrame([([["a", "b"], ["b", None], None, []],), ([],), (None,)],
+                               "ids array<array<string>>")
+    got = [r[0] for r in df.select(distinct_flattened("ids")).collect()]
+    assert got == [["a", "b", None], [], None]
