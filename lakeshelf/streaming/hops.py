@@ -78,18 +78,32 @@ def spend_hop(spark: SparkSession, silver_dir: str, table: VersionedTable, check
     replace_versions(daily, table, checkpoint, trigger)
 
 
-def unique_orders_hop(spark: SparkSession, bronze_dir: str, table: VersionedTable,
+def unique_orders_hop(spark: SparkSession, orders: DataFrame, table: VersionedTable,
                       checkpoint: str, trigger: str = AVAILABLE_NOW) -> None:
-    """Keep one row per order number, the copy from the earliest landing file.
+    """Keep one row per order number from a stream of landed order rows.
 
-    The streaming aggregate remembers every order id seen (in the state
-    store, across restarts); a redelivery in a later file never replaces the
-    kept copy because the earliest file number always wins the ``min``.
+    Each micro-batch is reduced to its earliest copy per order id (lowest
+    file number, then oldest timestamp), and only order ids not yet in the
+    table are appended: an insert-only merge, so the table itself remembers
+    the ids seen across restarts.  Files are read in file-number order, so a
+    redelivery in a later file never replaces the kept copy.
     """
-    bronze = read_folder_stream(spark, bronze_dir)
-    rows = bronze.select(*ORDER_COLUMNS, F.regexp_extract("source_file", r"([^/]+/[^/]+)$", 1)
-                         .alias("source_file"))
-    replace_versions(earliest_copies(rows), table, checkpoint, trigger)
+    query_id = checkpoint
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(query_id, batch_id):
+            return
+        earliest = earliest_copies(batch)
+        if not table.exists():
+            table.create(earliest.schema)
+        new = earliest.join(table.read().select("order_id"), "order_id", "left_anti")
+        table.append(new, "STREAMING UPDATE", by_position=False,
+                     query_id=query_id, batch_id=batch_id)
+
+    writer = orders.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW \
+        else writer.trigger(processingTime=trigger)
+    run(writer.start(), trigger)
 
 
 def books_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint: str,

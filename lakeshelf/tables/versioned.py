@@ -49,6 +49,7 @@ LOG_SCHEMA = T.StructType([
 HISTORY_COLUMNS = ["version", "operation", "written_at", "rows_written"]
 DEFAULT_RETENTION_HOURS = 168.0
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class VersionNotFound(LookupError):
@@ -100,7 +101,8 @@ class VersionedTable:
         rows = (self.spark.read.schema(LOG_SCHEMA)
                 .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
                 .option("timestampFormat", _TS_FORMAT)
-                .json(self.log_dir).collect())
+                .json(self.log_dir)
+                .withColumn("written_us", F.unix_micros("written_at")).collect())
         self._cache = sorted(rows, key=lambda r: r.version)
         return self._cache
 
@@ -145,10 +147,8 @@ class VersionedTable:
         if version is None:
             version = entries[-1].version + 1 if entries else 0
         now = dt.datetime.now(dt.timezone.utc)
-        if entries and entries[-1].written_at is not None:
-            last = entries[-1].written_at
-            if last.tzinfo is None:
-                last = last.replace(tzinfo=dt.timezone.utc)
+        if entries and entries[-1].written_us is not None:
+            last = _EPOCH + dt.timedelta(microseconds=entries[-1].written_us)
             now = max(now, last + dt.timedelta(milliseconds=1))
         base = min(snapshots) if snapshots else version
         row = {
@@ -344,12 +344,10 @@ class VersionedTable:
         if not entries:
             raise VersionNotFound(f"no table at {self.path}")
         cutoff = dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=retain_hours)
+        cutoff_us = (cutoff - _EPOCH) // dt.timedelta(microseconds=1)
 
         def recent(e) -> bool:
-            w = e.written_at
-            if w.tzinfo is None:
-                w = w.replace(tzinfo=dt.timezone.utc)
-            return w >= cutoff
+            return e.written_us >= cutoff_us
 
         retained = [entries[-1]] + [e for e in entries[:-1] if recent(e)]
         needed = {s for e in retained for s in e.snapshots}
