@@ -115,29 +115,42 @@ def books_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpo
 
 
 BOOK_PAYLOAD = ["title", "author", "category", "price"]
+STATE_BUCKETS = 64
 
 
 def books_silver(spark: SparkSession, changes: DataFrame, state: VersionedTable, checkpoint: str,
-                 trigger: str = AVAILABLE_NOW) -> DataFrame:
+                 trigger: str = AVAILABLE_NOW, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Apply a change-feed stream to a keyed state table; returns the live books.
 
     Each micro-batch is reduced to one winning change per key, then folded
-    into the stored state (which keeps deleted keys with their sequence
-    value).  The fold is a ``max``, so a replayed or re-ordered batch gives
-    the same state.
+    into the stored state, which keeps deleted keys with their sequence
+    value.  The state is split into hash buckets of the key: a batch reads
+    and rewrites only the buckets its keys fall in, so the cost of a batch
+    follows the batch, not the whole table.  The fold is a ``max``, so a
+    replayed or re-ordered batch gives the same state.
     """
     query_id = checkpoint
 
+    def bucket_of(df: DataFrame) -> DataFrame:
+        return df.withColumn("_bucket", F.pmod(F.xxhash64("book_id"), F.lit(buckets)))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         if state.has_batch(query_id, batch_id):
             return
-        batch_state = latest_change_state(batch, "book_id", "row_time", "row_status", BOOK_PAYLOAD)
-        if state.exists():
-            new_state = fold_state(state.read(), batch_state, "book_id")
-            state.overwrite(new_state, "STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
-        else:
-            state.create(batch_state, operation="STREAMING UPDATE",
-                         query_id=query_id, batch_id=batch_id)
+        batch_state = bucket_of(latest_change_state(
+            batch, "book_id", "row_time", "row_status", BOOK_PAYLOAD)).persist()
+        try:
+            touched = [r[0] for r in batch_state.select("_bucket").distinct().collect()]
+            if not touched:
+                return
+            fresh = batch_state.drop("_bucket")
+            if state.exists():
+                fresh = fold_state(state.read_partitions("_bucket", touched), fresh, "book_id")
+            new_state = bucket_of(fresh).repartition("_bucket")
+            state.overwrite_partitions(new_state, "_bucket", "STREAMING UPDATE",
+                                       query_id=query_id, batch_id=batch_id)
+        finally:
+            batch_state.unpersist()
 
     writer = changes.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW \

@@ -2,17 +2,21 @@
 
 Layout of a table folder::
 
-    <path>/data/snapshot=<n>/part-*.parquet   rows written by write n
-    <path>/_log/<n>.json                      one row describing version n
-    <path>/_expired/<id>/part-*.parquet       paths removed by an expiry
-
-Every data write is an ordinary distributed Spark write into a new snapshot
-folder.  A version exists only once its log file is created (exclusively,
-so two writers cannot publish the same number); a write
-that fails before that publishes nothing.  Version ``n`` is the union of the
-snapshot folders listed in its log row: an append lists the previous
-snapshots plus its own, a full rewrite lists only its own, and a restore
-lists the snapshots of the restored version without copying data.
+    <path>/data/snapshot=<n>/part-*.parquet            rows written by write n
+    <path>/data/snapshot=<n>/<col>=<v>/part-*.parquet  a partitioned write n
+    <path>/_log/<n>.json                               one row describing version n
+    <path>/_expired/...                                what expiries removed
+
+Every data write is an ordinary distributed Spark write into a staging
+folder, moved to ``data/snapshot=<n>``.  A version exists only once its log
+file is created (exclusively, so two writers cannot publish the same
+number); a write that fails before that publishes nothing.
+
+A version is the list of *parts* (folders under ``data/``) in its log row:
+an append lists the previous parts plus its own snapshot, a full rewrite
+lists only its own, a restore lists the parts of the restored version
+without copying data, and a partition overwrite replaces only the
+partitions it wrote (``snapshot=<n>/<col>=<v>``) and keeps the others.
 
 The log holds one small row per version, so it is the only thing read to
 the Spark driver; table rows never are.
@@ -24,7 +28,7 @@ import datetime as dt
 import json
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +40,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("base_version", T.LongType()),
     T.StructField("snapshots", T.ArrayType(T.LongType())),
+    T.StructField("parts", T.ArrayType(T.StringType())),
     T.StructField("operation", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
     T.StructField("rows_written", T.LongType()),
@@ -81,6 +86,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _snapshot_of(part: str) -> int:
+    return int(part.split("/", 1)[0].split("=", 1)[1])
+
+
+def _partition_of(part: str) -> str | None:
+    return part.split("/", 1)[1] if "/" in part else None
+
+
 class VersionedTable:
     """A table folder with numbered versions; one writer at a time."""
 
@@ -130,16 +143,16 @@ class VersionedTable:
                 return e
         raise VersionNotFound(f"version {version} of {self.path} does not exist")
 
-    def _expired_snapshots(self) -> set[int]:
-        ids = self.expired_dir + "/ids"
+    def _expired_parts(self) -> set[str]:
+        ids = self.expired_dir + "/parts"
         if not path_exists(self.spark, ids):
             return set()
-        rows = (self.spark.read.schema("snapshots ARRAY<BIGINT>")
+        rows = (self.spark.read.schema("parts ARRAY<STRING>")
                 .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-                .json(ids).select(F.explode("snapshots").alias("s")).distinct().collect())
-        return {r.s for r in rows}
+                .json(ids).select(F.explode("parts").alias("p")).distinct().collect())
+        return {r.p for r in rows}
 
-    def _commit(self, operation: str, snapshots: Sequence[int], rows_written: int,
+    def _commit(self, operation: str, parts: Sequence[str], rows_written: int,
                 num_rows: int, schema: T.StructType, comment: str | None = None,
                 query_id: str | None = None, batch_id: int | None = None,
                 version: int | None = None) -> int:
@@ -150,10 +163,11 @@ class VersionedTable:
         if entries and entries[-1].written_us is not None:
             last = _EPOCH + dt.timedelta(microseconds=entries[-1].written_us)
             now = max(now, last + dt.timedelta(milliseconds=1))
-        base = min(snapshots) if snapshots else version
+        snapshots = sorted({_snapshot_of(p) for p in parts})
         row = {
-            "version": version, "base_version": base, "snapshots": list(snapshots),
-            "operation": operation, "written_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
+            "version": version, "base_version": snapshots[0] if snapshots else version,
+            "snapshots": snapshots, "parts": list(parts), "operation": operation,
+            "written_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
             "rows_written": rows_written, "num_rows": num_rows, "schema_json": schema.json(),
             "comment": comment, "query_id": query_id, "batch_id": batch_id,
         }
@@ -165,13 +179,17 @@ class VersionedTable:
     def schema(self, version: int | None = None) -> T.StructType:
         return T.StructType.fromJson(json.loads(self._entry(version).schema_json))
 
-    def snapshot_paths(self, version: int | None = None) -> list[str]:
+    def _parts(self, version: int | None = None) -> list[str]:
         e = self._entry(version)
-        gone = self._expired_snapshots().intersection(e.snapshots)
-        if gone:
+        expired = self._expired_parts()
+        if any(p in expired or p.split("/", 1)[0] in expired for p in e.parts):
             raise VersionNotFound(
                 f"version {e.version} of {self.path} was expired; its files were removed")
-        return [f"{self.data_dir}/snapshot={s}" for s in e.snapshots]
+        return list(e.parts)
+
+    def snapshot_paths(self, version: int | None = None) -> list[str]:
+        """The folders holding the files of ``version`` (default: the latest)."""
+        return [f"{self.data_dir}/{p}" for p in self._parts(version)]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest)."""
@@ -182,6 +200,16 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_partitions(self, column: str, values: Iterable) -> DataFrame:
+        """The current rows of the given partitions of a partition-overwritten table."""
+        e = self._entry(None)
+        schema = T.StructType.fromJson(json.loads(e.schema_json))
+        wanted = {f"{column}={v}" for v in values}
+        paths = [f"{self.data_dir}/{p}" for p in self._parts() if _partition_of(p) in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def check_append_only(self) -> None:
         """Raise if any version after the first replaced rows instead of appending them.
 
@@ -189,7 +217,7 @@ class VersionedTable:
         """
         entries = self._entries()
         for prev, cur in zip(entries, entries[1:]):
-            if not set(prev.snapshots) <= set(cur.snapshots):
+            if not set(prev.parts) <= set(cur.parts):
                 raise ValueError(
                     f"version {cur.version} of {self.path} ({cur.operation}) rewrote the table; "
                     "it cannot be read as a stream of appended rows")
@@ -207,14 +235,15 @@ class VersionedTable:
         if not paths:
             return self.spark.createDataFrame(
                 [(0, 0, e.num_rows)], "num_files BIGINT, size_in_bytes BIGINT, num_rows BIGINT")
-        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
-            .load(paths).select("path", "length")
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", "true").load(paths).select("path", "length"))
         return files.agg(F.count(F.lit(1)).alias("num_files"),
                          F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("size_in_bytes"),
                          F.lit(e.num_rows).cast("bigint").alias("num_rows"))
 
     # ---- writes ------------------------------------------------------------
-    def _write_snapshot(self, df: DataFrame, version: int) -> int:
+    def _write_snapshot(self, df: DataFrame, version: int,
+                        partition_by: str | None = None) -> int:
         """Write rows into a staging folder, then move it to ``data/snapshot=<version>``.
 
         Readers of the data folder (including file streams) never see a
@@ -222,7 +251,10 @@ class VersionedTable:
         """
         obs = Observation()
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staging)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(staging)
         target = f"{self.data_dir}/snapshot={version}"
         src, fs = _hadoop_path(self.spark, staging)
         dst, _ = _hadoop_path(self.spark, target)
@@ -247,7 +279,7 @@ class VersionedTable:
             raise FileExistsError(f"table already exists at {self.path}")
         if isinstance(schema, DataFrame):
             rows = self._write_snapshot(schema, 0)
-            return self._commit(operation, [0], rows, rows, schema.schema, comment,
+            return self._commit(operation, ["snapshot=0"], rows, rows, schema.schema, comment,
                                 query_id, batch_id, version=0)
         return self._commit(operation, [], 0, 0, schema, comment, query_id, batch_id, version=0)
 
@@ -267,8 +299,8 @@ class VersionedTable:
         data = self._conform(df, schema) if by_position else df.select(*schema.fieldNames())
         v = self._next_version()
         rows = self._write_snapshot(data, v)
-        return self._commit(operation, list(e.snapshots) + [v], rows, e.num_rows + rows,
-                            schema, e.comment, query_id, batch_id, version=v)
+        return self._commit(operation, list(e.parts) + [f"snapshot={v}"], rows,
+                            e.num_rows + rows, schema, e.comment, query_id, batch_id, version=v)
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", keep_schema: bool = True,
                   comment: str | None = None, query_id: str | None = None,
@@ -283,10 +315,39 @@ class VersionedTable:
         prev_comment = entries[-1].comment if entries else None
         v = self._next_version()
         rows = self._write_snapshot(data, v)
-        return self._commit(operation, [v], rows, rows, schema,
+        return self._commit(operation, [f"snapshot={v}"], rows, rows, schema,
                             comment if comment is not None else prev_comment,
                             query_id, batch_id, version=v)
 
+    def overwrite_partitions(self, df: DataFrame, column: str, operation: str = "WRITE",
+                             query_id: str | None = None, batch_id: int | None = None) -> int:
+        """Replace only the partitions (values of ``column``) present in ``df``.
+
+        The partition column is not stored in the files; untouched partitions
+        keep their files, so a write costs the touched partitions only.  A
+        table written this way must be written this way from its first rows.
+        """
+        entries = self._entries()
+        prev_parts = list(entries[-1].parts) if entries else []
+        if any(_partition_of(p) is None for p in prev_parts):
+            raise ValueError(f"{self.path} holds unpartitioned snapshots")
+        schema = df.drop(column).schema
+        v = self._next_version()
+        rows = self._write_snapshot(df, v, partition_by=column)
+        root, fs = _hadoop_path(self.spark, f"{self.data_dir}/snapshot={v}")
+        touched = sorted(s.getPath().getName() for s in fs.listStatus(root)
+                         if s.isDirectory() and s.getPath().getName().startswith(f"{column}="))
+        replaced = [p for p in prev_parts if _partition_of(p) in set(touched)]
+        replaced_rows = (self.spark.read.schema(schema)
+                         .parquet(*[f"{self.data_dir}/{p}" for p in replaced]).count()
+                         if replaced else 0)
+        kept = [p for p in prev_parts if p not in set(replaced)]
+        prev_rows = entries[-1].num_rows if entries else 0
+        return self._commit(operation, kept + [f"snapshot={v}/{t}" for t in touched], rows,
+                            prev_rows - replaced_rows + rows, schema,
+                            entries[-1].comment if entries else None, query_id, batch_id,
+                            version=v)
+
     def update(self, predicate: Column, assignments: Mapping[str, Column]) -> int:
         return self.overwrite(update_where(self.read(), predicate, assignments), "UPDATE")
 
@@ -296,8 +357,8 @@ class VersionedTable:
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version; no data is copied."""
         e = self._entry(version)
-        self.snapshot_paths(version)
-        return self._commit("RESTORE", list(e.snapshots), e.num_rows, e.num_rows,
+        parts = self._parts(version)
+        return self._commit("RESTORE", parts, e.num_rows, e.num_rows,
                             T.StructType.fromJson(json.loads(e.schema_json)), e.comment)
 
     def _size_in_bytes(self) -> int:
@@ -305,6 +366,7 @@ class VersionedTable:
         if not paths:
             return 0
         total = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", "true")
                  .load(paths).agg(F.sum("length")).first()[0])
         return int(total or 0)
 
@@ -328,13 +390,13 @@ class VersionedTable:
 
     def expire(self, retain_hours: float = DEFAULT_RETENTION_HOURS,
                allow_short_retention: bool = False) -> DataFrame:
-        """VACUUM: remove snapshot folders that no retained version needs.
+        """VACUUM: remove data folders that no retained version needs.
 
         Retained versions are the current one and those written within
         ``retain_hours``.  A retention below the default needs
         ``allow_short_retention``, because it makes older versions
-        unreadable.  Only snapshot folders named in this table's own log are
-        removed.  Returns the removed file paths (kept in the table folder).
+        unreadable.  Only folders named in this table's own log are removed.
+        Returns the removed file paths (the list is kept in the table folder).
         """
         if retain_hours < DEFAULT_RETENTION_HOURS and not allow_short_retention:
             raise ValueError(
@@ -345,24 +407,26 @@ class VersionedTable:
             raise VersionNotFound(f"no table at {self.path}")
         cutoff = dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=retain_hours)
         cutoff_us = (cutoff - _EPOCH) // dt.timedelta(microseconds=1)
-
-        def recent(e) -> bool:
-            return e.written_us >= cutoff_us
-
-        retained = [entries[-1]] + [e for e in entries[:-1] if recent(e)]
-        needed = {s for e in retained for s in e.snapshots}
-        expired = self._expired_snapshots()
-        drop = sorted({s for e in entries for s in e.snapshots} - needed - expired)
+        retained = [entries[-1]] + [e for e in entries[:-1] if e.written_us >= cutoff_us]
+        needed = {p for e in retained for p in e.parts}
+        needed_snapshots = {p.split("/", 1)[0] for p in needed}
+        expired = self._expired_parts()
+        unneeded = {p for e in entries for p in e.parts} - needed - expired
+        drop: set[str] = set()
+        for p in unneeded:
+            snapshot = p.split("/", 1)[0]
+            drop.add(p if snapshot in needed_snapshots else snapshot)
+        drop -= expired
         run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+        if not drop:
+            return self.spark.createDataFrame([], "path STRING")
+        dirs = [f"{self.data_dir}/{p}" for p in sorted(drop)]
         listing_path = f"{self.expired_dir}/files/{run_id}"
-        if drop:
-            dirs = [f"{self.data_dir}/snapshot={s}" for s in drop]
-            listing = (self.spark.read.format("binaryFile").load(dirs).select("path"))
-            listing.write.mode("errorifexists").parquet(listing_path)
-            write_new_file(self.spark, f"{self.expired_dir}/ids/{run_id}.json",
-                           json.dumps({"snapshots": drop}) + "\n")
-            for d in dirs:
-                p, fs = _hadoop_path(self.spark, d)
-                fs.delete(p, True)
-            return self.spark.read.parquet(listing_path)
-        return self.spark.createDataFrame([], "path STRING")
+        (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+         .load(dirs).select("path").write.mode("errorifexists").parquet(listing_path))
+        write_new_file(self.spark, f"{self.expired_dir}/parts/{run_id}.json",
+                       json.dumps({"parts": sorted(drop)}) + "\n")
+        for d in dirs:
+            p, fs = _hadoop_path(self.spark, d)
+            fs.delete(p, True)
+        return self.spark.read.parquet(listing_path)

@@ -89,3 +89,21 @@ def test_clustering_limits_files_per_customer(spark, sf001):
     worst = per_customer.filter(F.col("customer_id") != hot).agg(F.max("files")).first()[0]
     assert worst <= 2
     assert bag(clustered) == bag(book_orders(spark, sf001))
+
+
+def test_partition_overwrite_keeps_untouched_partitions(spark):
+    t = VersionedTable(spark, workspace(spark, "partitioned"))
+    rows = "k STRING, v INT, b INT"
+    t.overwrite_partitions(spark.createDataFrame(
+        [("a", 1, 0), ("b", 2, 1), ("c", 3, 2)], rows), "b")
+    t.overwrite_partitions(spark.createDataFrame([("b", 20, 1), ("d", 40, 1)], rows), "b")
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 20), ("c", 3), ("d", 40)]
+    assert t.read().columns == ["k", "v"]
+    assert t.detail().first().num_rows == 4
+    assert sorted(tuple(r) for r in t.read_partitions("b", [1]).collect()) == [("b", 20), ("d", 40)]
+    assert sorted(tuple(r) for r in t.read(0).collect()) == [("a", 1), ("b", 2), ("c", 3)]
+    removed = [r.path for r in t.expire(0, allow_short_retention=True).collect()]
+    assert removed and all("snapshot=0/b=1" in p for p in removed)
+    with pytest.raises(VersionNotFound):
+        t.read(0)
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 20), ("c", 3), ("d", 40)]
