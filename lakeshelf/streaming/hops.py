@@ -115,7 +115,17 @@ def books_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpo
 
 
 BOOK_PAYLOAD = ["title", "author", "category", "price"]
-STATE_BUCKETS = 64
+STATE_BUCKETS = 16
+_BUCKETS_NOTE = "keyed state in {n} hash buckets"
+
+
+def _state_buckets(state: VersionedTable, requested: int) -> int:
+    """The bucket count the state was built with (it must never change), else ``requested``."""
+    if state.exists():
+        note = state.comment() or ""
+        if note.startswith("keyed state in "):
+            return int(note.split()[3])
+    return requested
 
 
 def books_silver(spark: SparkSession, changes: DataFrame, state: VersionedTable, checkpoint: str,
@@ -126,10 +136,13 @@ def books_silver(spark: SparkSession, changes: DataFrame, state: VersionedTable,
     into the stored state, which keeps deleted keys with their sequence
     value.  The state is split into hash buckets of the key: a batch reads
     and rewrites only the buckets its keys fall in, so the cost of a batch
-    follows the batch, not the whole table.  The fold is a ``max``, so a
-    replayed or re-ordered batch gives the same state.
+    follows the batch, not the whole table.  Choose ``buckets`` so that one
+    bucket holds a few hundred MB of state; the count is recorded with the
+    table on its first write and kept from then on.  The fold is a ``max``,
+    so a replayed or re-ordered batch gives the same state.
     """
     query_id = checkpoint
+    buckets = _state_buckets(state, buckets)
 
     def bucket_of(df: DataFrame) -> DataFrame:
         return df.withColumn("_bucket", F.pmod(F.xxhash64("book_id"), F.lit(buckets)))
@@ -148,7 +161,8 @@ def books_silver(spark: SparkSession, changes: DataFrame, state: VersionedTable,
                 fresh = fold_state(state.read_partitions("_bucket", touched), fresh, "book_id")
             new_state = bucket_of(fresh).repartition("_bucket")
             state.overwrite_partitions(new_state, "_bucket", "STREAMING UPDATE",
-                                       query_id=query_id, batch_id=batch_id)
+                                       query_id=query_id, batch_id=batch_id,
+                                       comment=_BUCKETS_NOTE.format(n=buckets))
         finally:
             batch_state.unpersist()
 

@@ -320,7 +320,8 @@ class VersionedTable:
                             query_id, batch_id, version=v)
 
     def overwrite_partitions(self, df: DataFrame, column: str, operation: str = "WRITE",
-                             query_id: str | None = None, batch_id: int | None = None) -> int:
+                             query_id: str | None = None, batch_id: int | None = None,
+                             comment: str | None = None) -> int:
         """Replace only the partitions (values of ``column``) present in ``df``.
 
         The partition column is not stored in the files; untouched partitions
@@ -345,9 +346,13 @@ class VersionedTable:
         prev_rows = entries[-1].num_rows if entries else 0
         return self._commit(operation, kept + [f"snapshot={v}/{t}" for t in touched], rows,
                             prev_rows - replaced_rows + rows, schema,
-                            entries[-1].comment if entries else None, query_id, batch_id,
+                            entries[-1].comment if entries else comment, query_id, batch_id,
                             version=v)
 
+    def comment(self) -> str | None:
+        """The table comment recorded with the latest version."""
+        return self._entry(None).comment
+
     def update(self, predicate: Column, assignments: Mapping[str, Column]) -> int:
         return self.overwrite(update_where(self.read(), predicate, assignments), "UPDATE")
 

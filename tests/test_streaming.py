@@ -122,3 +122,17 @@ def test_pipeline_drop_mode_records_metrics(spark, customers):
     cleaned = pipe.orders_cleaned.read()
     assert cleaned.count() == 5
     assert cleaned.filter(F.col("country") == "France").count() == 5
+
+
+def test_state_keeps_its_bucket_count(spark):
+    ws = workspace(spark, "cdc_buckets")
+    t = dt.datetime(2025, 1, 1)
+    state = VersionedTable(spark, f"{ws}/state")
+    first = [("B1", "a", "Au", "CS", 1.0, "INSERT", t), ("B2", "b", "Au", "CS", 2.0, "INSERT", t)]
+    later = [("B1", "a2", "Au", "CS", 1.5, "UPDATE", t + dt.timedelta(hours=1))]
+    for rows, buckets in ((first, 4), (later, 8)):
+        spark.createDataFrame(rows, CHANGES).write.mode("append").parquet(f"{ws}/feed")
+        stream = file_stream(spark, f"{ws}/feed", "parquet", CHANGES)
+        live = hops.books_silver(spark, stream, state, f"{ws}/ck", buckets=buckets)
+    assert state.comment() == "keyed state in 4 hash buckets"
+    assert sorted((r.book_id, r.title) for r in live.collect()) == [("B1", "a2"), ("B2", "b")]
