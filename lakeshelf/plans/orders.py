@@ -129,13 +129,23 @@ def order_rules(action: str = DROP) -> list[Rule]:
     return [Rule(VALID_ORDER_NUMBER, F.col("order_id").isNotNull(), action)]
 
 
-def join_cleaned(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Raw orders left-joined to customers: names, country and a real timestamp."""
-    lookup = customer_names(customers, with_country=True)
+KNOWN_CUSTOMER_FLAG = "_known_customer"
+
+
+def join_cleaned(orders: DataFrame, customers: DataFrame, with_match_flag: bool = False) -> DataFrame:
+    """Raw orders left-joined to customers: names, country and a real timestamp.
+
+    ``with_match_flag`` adds a boolean column telling whether a customer row
+    matched (names can be NULL even for a known customer), for quality rules.
+    """
+    lookup = customer_names(customers, with_country=True).withColumn(
+        KNOWN_CUSTOMER_FLAG, F.lit(True))
+    flag = [F.coalesce(F.col(KNOWN_CUSTOMER_FLAG), F.lit(False)).alias(KNOWN_CUSTOMER_FLAG)] \
+        if with_match_flag else []
     return (orders.join(lookup, "customer_id", "left")
             .select("order_id", "quantity", "customer_id", "f_name", "l_name",
                     epoch_to_timestamp("order_timestamp").alias("order_timestamp"),
-                    "books", "country"))
+                    "books", "country", *flag))
 
 
 def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -198,19 +208,19 @@ GROUP BY ALL
 
 # ---- quality checks ---------------------------------------------------------
 
-def order_quality_rules() -> list[Rule]:
+def order_quality_rules(action: str = WARN) -> list[Rule]:
+    """The cleaned-order rules, over rows of ``join_cleaned(..., with_match_flag=True)``."""
     return [
-        Rule(VALID_ORDER_NUMBER, F.col("order_id").isNotNull(), WARN),
-        Rule("known_customer", F.col("_known"), WARN),
-        Rule("positive_quantity", F.col("quantity") > 0, WARN),
+        Rule(VALID_ORDER_NUMBER, F.col("order_id").isNotNull(), action),
+        Rule("known_customer", F.col(KNOWN_CUSTOMER_FLAG), action),
+        Rule("positive_quantity", F.col("quantity") > 0, action),
     ]
 
 
-def quality_rule_counts_warn(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warn-mode counts of the cleaned-order rules over every order row, in one pass."""
-    known = customer_accounts(spark, tables_dir).select(
-        "customer_id", F.lit(True).alias("_known"))
-    rows = book_orders(spark, tables_dir).join(known, "customer_id", "left")
+    rows = join_cleaned(book_orders(spark, tables_dir), customer_accounts(spark, tables_dir),
+                        with_match_flag=True)
     return rule_counts(rows, order_quality_rules())
 
 

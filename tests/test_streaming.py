@@ -136,3 +136,19 @@ def test_state_keeps_its_bucket_count(spark):
         live = hops.books_silver(spark, stream, state, f"{ws}/ck", buckets=buckets)
     assert state.comment() == "keyed state in 4 hash buckets"
     assert sorted((r.book_id, r.title) for r in live.collect()) == [("B1", "a2"), ("B2", "b")]
+
+
+def test_pipeline_warn_mode_keeps_every_row(spark, customers):
+    from lakeshelf.operators.quality import WARN
+    from lakeshelf.plans.orders import order_quality_rules
+    ws = workspace(spark, "warn_test")
+    rows = orders_rows(0, 2) + [(None, 1_700_000_000, "C9", 0, [])]  # breaks all three rules
+    land(spark, f"{ws}/landing", rows)
+    pipe = BookstorePipeline(spark, f"{ws}/pipe")
+    pipe.refresh_customers(customers)
+    stream = file_stream(spark, f"{ws}/landing", "parquet", ORDER_SCHEMA)
+    pipe.refresh_orders_cleaned(stream, rules=order_quality_rules(WARN))
+    assert pipe.orders_cleaned.read().count() == 3
+    got = {r.rule: (r.passed, r.failed) for r in pipe.last_refresh_metrics().collect()}
+    assert got == {"valid_order_number": (2, 1), "known_customer": (2, 1),
+                   "positive_quantity": (2, 1)}
