@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshelf.session import ensure_checkpoint_dir
+
 
 class MergeConflictError(RuntimeError):
     """Two different source rows would update the same target row."""
@@ -72,8 +74,12 @@ def merge_update_insert(target: DataFrame, source: DataFrame, key: str,
     s = src.alias("s")
     pairs = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "inner").filter(
         F.coalesce(matched_condition, F.lit(False)))
+    ensure_checkpoint_dir(source.sparkSession)
+    # The matched rows are computed once and saved: the conflict check and the
+    # merge both read them, and the join behind them is the costly part.
     updates = pairs.select(F.col(f"t.{key}").alias(key),
-                           *[F.col(f"s.{c}").alias(f"_new_{c}") for c in update_columns])
+                           *[F.col(f"s.{c}").alias(f"_new_{c}") for c in update_columns]
+                           ).checkpoint()
     conflicts = updates.groupBy(key).count().filter(F.col("count") > 1)
     if conflicts.limit(1).count() > 0:
         example = conflicts.first()

@@ -63,6 +63,13 @@ def _shared_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
+    _shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{_shared_root(spark)}/rdd-checkpoints")
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, empty, uniquely named folder for one job run."""
     return f"{_shared_root(spark)}/lakeshelf/{name}-{uuid.uuid4().hex[:12]}"
