@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.arrays import lines_subtotal
 from lakeshelf.functions.time import epoch_to_timestamp, utc_date, utc_month
 from lakeshelf.operators.ranking import top_k_per_group
-from lakeshelf.sources.tables import book_catalog, book_orders
+from lakeshelf.sources.tables import book_catalog, book_changes, book_orders
 
 # ---- lines and the catalog ----------------------------------------------------
 
@@ -320,3 +320,39 @@ def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str,
     return (book_orders(spark, tables_dir)
             .groupBy(utc_date("order_timestamp").alias("order_day"))
             .agg(F.approx_count_distinct("customer_id", rsd).alias("customers")))
+
+
+def orders_unknown_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book ids on order lines that the catalog does not hold, with how much they sold.
+
+    One row per unknown non-NULL book id: lines and copies (every line and
+    row counted), distinct orders, and whether the change feed ever names
+    the book (a book added by the feed but missing from the catalog export,
+    as opposed to an id no source knows).  Lines are summed per book before
+    the anti join, so the join sees one row per book.
+    """
+    per_book = (order_lines(book_orders(spark, tables_dir), "order_id")
+                .filter(F.col("book_id").isNotNull())
+                .groupBy("book_id")
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.sum("line_quantity").alias("copies"),
+                     F.countDistinct("order_id").alias("orders")))
+    unknown = per_book.join(book_catalog(spark, tables_dir).select("book_id"), "book_id",
+                            "left_anti")
+    in_feed = (book_changes(spark, tables_dir).select("book_id").distinct()
+               .withColumn("in_change_feed", F.lit(True)))
+    return (unknown.join(in_feed, "book_id", "left")
+            .select("book_id", "lines", "copies", "orders",
+                    F.coalesce("in_change_feed", F.lit(False)).alias("in_change_feed")))
+
+
+ORDERS_UNKNOWN_BOOKS_SQL = """
+WITH l AS (SELECT order_id, unnest(books) AS b FROM book_orders),
+p AS (SELECT b.book_id AS book_id, count(*) AS lines, sum(b.quantity) AS copies,
+             count(DISTINCT order_id) AS orders
+      FROM l WHERE b.book_id IS NOT NULL GROUP BY 1)
+SELECT book_id, CAST(lines AS BIGINT) AS lines, CAST(copies AS BIGINT) AS copies,
+       CAST(orders AS BIGINT) AS orders,
+       book_id IN (SELECT book_id FROM book_changes WHERE book_id IS NOT NULL) AS in_change_feed
+FROM p WHERE book_id NOT IN (SELECT book_id FROM book_catalog)
+"""
