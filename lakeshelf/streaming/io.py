@@ -25,8 +25,6 @@ backlog is processed, then is stopped.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -111,16 +109,14 @@ def append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 
 
 def append_versions(df: DataFrame, table: VersionedTable, checkpoint: str,
-                    trigger: str = AVAILABLE_NOW,
-                    transform: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
+                    trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Append each micro-batch to a versioned table as one version, once per batch id."""
     query_id = checkpoint
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(query_id, batch_id):
             return
-        data = transform(batch, batch_id) if transform else batch
-        table.append(data, "STREAMING UPDATE", by_position=False,
+        table.append(batch, "STREAMING UPDATE", by_position=False,
                      query_id=query_id, batch_id=batch_id)
 
     writer = df.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

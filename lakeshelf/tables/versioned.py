@@ -51,7 +51,6 @@ LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-HISTORY_COLUMNS = ["version", "operation", "written_at", "rows_written"]
 DEFAULT_RETENTION_HOURS = 168.0
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
