@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshelf.functions.zorder import z_value
 from lakeshelf.operators.changes import delete_where, update_where
 
 LOG_SCHEMA = T.StructType([
@@ -375,17 +376,24 @@ class VersionedTable:
         return int(total or 0)
 
     def compact(self, target_file_bytes: int = 128 * 1024 * 1024,
-                cluster_by: Sequence[str] = (), tie_breakers: Sequence[str] = ()) -> int:
+                cluster_by: Sequence[str] = (), tie_breakers: Sequence[str] = (),
+                zorder_by: Sequence[str] = ()) -> int:
         """OPTIMIZE [ZORDER BY]: rewrite the current rows into about size/target files.
 
         With ``cluster_by``, rows are range-partitioned on those columns (plus
         ``tie_breakers``, which let Spark split one very frequent key value
         across files) and sorted within each file, so each file covers a
         narrow key range and Parquet min/max statistics skip the others.
+        With ``zorder_by`` (numeric, date or timestamp columns), rows are
+        ordered by their Z-value, so files are narrow in every listed column.
         """
         n_files = max(1, math.ceil(self._size_in_bytes() / target_file_bytes))
         df = self.read()
-        if cluster_by:
+        if zorder_by:
+            keys = ["_z", *tie_breakers]
+            data = (df.withColumn("_z", z_value(df, zorder_by))
+                    .repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).drop("_z"))
+        elif cluster_by:
             keys = list(cluster_by) + list(tie_breakers)
             data = df.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
         else:

@@ -107,3 +107,24 @@ def test_partition_overwrite_keeps_untouched_partitions(spark):
     with pytest.raises(VersionNotFound):
         t.read(0)
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 20), ("c", 3), ("d", 40)]
+
+
+def test_zorder_narrows_files_in_every_column(spark):
+    import random
+    rng = random.Random(11)
+    rows = [(rng.randint(0, 999), rng.randint(0, 999), i) for i in range(4000)]
+    t = VersionedTable(spark, workspace(spark, "zorder"))
+    t.create(spark.createDataFrame(rows, "x INT, y INT, id INT").repartition(8))
+    t.compact(8 * 1024, zorder_by=["x", "y"])
+    assert sorted(tuple(r) for r in t.read().collect()) == sorted(rows)
+    def mean_span(df):
+        spans = (df.withColumn("f", F.col("_metadata.file_path")).groupBy("f")
+                 .agg((F.max("x") - F.min("x") + F.max("y") - F.min("y")).alias("s")).collect())
+        return sum(r.s for r in spans) / len(spans), len(spans)
+
+    before, _ = mean_span(t.read(0))
+    after, files = mean_span(t.read())
+    assert files > 4
+    # Randomly placed rows make every file span nearly the whole range of both columns;
+    # Z-ordered files each cover a much smaller box.
+    assert after < 0.75 * before
