@@ -23,7 +23,18 @@ def json_path(text: Column | str, path: str) -> Column:
     return F.get_json_object(F.col(text) if isinstance(text, str) else text, "$." + path)
 
 
+def is_json(text: Column | str) -> Column:
+    """True when the text is one complete JSON value (NULL or broken text gives false)."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.get_json_object(col, "$").isNotNull()
+
+
 def profile_struct(text: Column | str, sample: str = PROFILE_SAMPLE) -> Column:
-    """JSON text parsed into the structure of ``sample``."""
+    """JSON text parsed into the structure of ``sample``; NULL for NULL or broken text.
+
+    ``from_json`` keeps the fields it read before a parse error (a profile cut
+    off inside ``address`` still yields its names), so broken text is
+    detected separately and gives a NULL struct, making every field NULL.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, F.schema_of_json(F.lit(sample)))
+    return F.when(is_json(col), F.from_json(col, F.schema_of_json(F.lit(sample))))

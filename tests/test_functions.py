@@ -21,13 +21,16 @@ def test_json_path_edge_cases(spark):
         ('{"First_Name":"Bo"}',),
         ('{"first_name":"Cy","last_n',),
         (None,),
+        ('{"first_name":"Di","address":{"street":"1 Main","country"',),
     ], "profile STRING")
     got = [tuple(r) for r in df.select(json_path("profile", "first_name"),
                                        json_path("profile", "address.country")).collect()]
-    assert got == [("Ann", " France "), (None, None), (None, None), (None, None), (None, None)]
+    assert got == [("Ann", " France "), (None, None), (None, None), (None, None), (None, None),
+                   (None, None)]
     parsed = df.select(profile_struct("profile").alias("p")).select("p.*")
     assert parsed.columns == ["address", "first_name", "gender", "last_name"]
-    assert [r.first_name for r in parsed.collect()] == ["Ann", None, None, None, None]
+    assert [r.first_name for r in parsed.collect()] == ["Ann", None, None, None, None, None]
+    assert [r.address for r in parsed.collect()][-1] is None
 
 
 def test_email_helpers_and_stored_function(spark):
