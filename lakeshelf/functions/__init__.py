@@ -1,0 +1 @@
+"""Column expressions: JSON paths, epoch days, array lambdas, email SQL functions, CSV lines, Z-values."""

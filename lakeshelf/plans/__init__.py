@@ -1,0 +1,2 @@
+"""The bookstore jobs as batch plans: order hops and reports, customers, catalog, book changes,
+version jobs and file loads."""
