@@ -152,3 +152,26 @@ def test_pipeline_warn_mode_keeps_every_row(spark, customers):
     got = {r.rule: (r.passed, r.failed) for r in pipe.last_refresh_metrics().collect()}
     assert got == {"valid_order_number": (2, 1), "known_customer": (2, 1),
                    "positive_quantity": (2, 1)}
+
+
+def test_whole_pipeline_refresh_twice_adds_nothing(spark, customers):
+    ws = workspace(spark, "refresh_all_test")
+    land(spark, f"{ws}/orders", orders_rows(0, 4) + [(None, 1_700_000_000, "C1", 1, [])])
+    t = dt.datetime(2025, 1, 1)
+    spark.createDataFrame([("B1", "Title", "Au", "CS", 1.0, "INSERT", t)], CHANGES) \
+        .write.parquet(f"{ws}/changes")
+    pipe = BookstorePipeline(spark, f"{ws}/pipe")
+
+    def refresh():
+        return dict(tuple(r) for r in pipe.refresh_all(
+            orders=file_stream(spark, f"{ws}/orders", "parquet", ORDER_SCHEMA),
+            customers=customers,
+            changes=file_stream(spark, f"{ws}/changes", "parquet", CHANGES)).collect())
+
+    first = refresh()
+    raw_version = pipe.orders_raw.latest_version()
+    second = refresh()
+    assert first == second
+    assert pipe.orders_raw.latest_version() == raw_version
+    assert first["orders_raw"] == 5 and first["orders_cleaned"] == 4
+    assert first["books_sales"] == 4 and first["author_counts_state"] == 1
