@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.arrays import lines_subtotal
 from lakeshelf.functions.time import epoch_to_timestamp, utc_date, utc_month
 from lakeshelf.operators.ranking import top_k_per_group
+from lakeshelf.session import workspace
 from lakeshelf.sources.tables import book_catalog, book_changes, book_orders
+from lakeshelf.tables.versioned import VersionedTable
 
 # ---- lines and the catalog ----------------------------------------------------
 
@@ -176,16 +178,25 @@ GROUP BY customer_id
 LISTED_BOOKS = [f"B{n:06d}" for n in range(1, 13)]
 
 
-def transactions_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per customer of the catalog-matched lines, quantities of twelve listed books, one column each.
+def book_quantities_pivot(orders: DataFrame, catalog: DataFrame,
+                          books: list[str] = LISTED_BOOKS) -> DataFrame:
+    """Per customer of the catalog-matched lines, quantities of the listed books, one column each.
 
     Quantities are summed per (customer, book) before the pivot, and the
     value list is given, so the pivot needs no extra job to find its columns.
     """
-    lines = order_lines(book_orders(spark, tables_dir), "customer_id")
-    matched = lines.join(book_catalog(spark, tables_dir).select("book_id"), "book_id", "inner")
+    lines = order_lines(orders, "customer_id")
+    matched = lines.join(catalog.select("book_id"), "book_id", "inner")
     per_book = matched.groupBy("customer_id", "book_id").agg(F.sum("line_quantity").alias("q"))
-    return per_book.groupBy("customer_id").pivot("book_id", LISTED_BOOKS).agg(F.first("q"))
+    return per_book.groupBy("customer_id").pivot("book_id", books).agg(F.first("q"))
+
+
+def transactions_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve-book pivot, stored as a table (replacing any earlier version) and read back."""
+    table = VersionedTable(spark, workspace(spark, "transactions"))
+    pivot = book_quantities_pivot(book_orders(spark, tables_dir), book_catalog(spark, tables_dir))
+    table.overwrite(pivot, "CREATE OR REPLACE TABLE AS SELECT", keep_schema=False)
+    return table.read()
 
 
 TRANSACTIONS_PIVOT_SQL = "SELECT customer_id, " + ", ".join(

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from lakeshelf.plans import analytics, orders
-from lakeshelf.sources.tables import table_path
+from lakeshelf.sources.tables import book_catalog, book_orders, table_path
 
 
 def test_daily_distinct_customers_error(spark, sf001):
@@ -37,6 +37,11 @@ def test_category_quantiles_rank_error(spark, sf001):
             assert min(abs(r - target) for r in (lo, hi, min(max(target, lo), hi))) <= 0.01 * n + 1
 
 
+def quantities_pivot(spark, tables_dir):
+    return analytics.book_quantities_pivot(book_orders(spark, tables_dir),
+                                           book_catalog(spark, tables_dir))
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -45,7 +50,7 @@ def plan(df):
     orders.gold_daily_customer_books, analytics.category_monthly_sales,
     analytics.top_books_per_category, analytics.book_copurchase_pairs,
     analytics.customer_lifetime_summary, analytics.duplicate_order_audit,
-    analytics.orders_late_arrivals_report, analytics.transactions_pivot,
+    analytics.orders_late_arrivals_report, quantities_pivot,
 ])
 def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf001, query):
     text = plan(query(spark, sf001))
