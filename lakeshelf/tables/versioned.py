@@ -28,7 +28,7 @@ import datetime as dt
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("comment", T.StringType()),
     T.StructField("query_id", T.StringType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("metrics", T.StringType()),
 ])
 
 DEFAULT_RETENTION_HOURS = 168.0
@@ -155,7 +156,7 @@ class VersionedTable:
     def _commit(self, operation: str, parts: Sequence[str], rows_written: int,
                 num_rows: int, schema: T.StructType, comment: str | None = None,
                 query_id: str | None = None, batch_id: int | None = None,
-                version: int | None = None) -> int:
+                version: int | None = None, metrics: dict | None = None) -> int:
         entries = self._entries()
         if version is None:
             version = entries[-1].version + 1 if entries else 0
@@ -170,6 +171,7 @@ class VersionedTable:
             "written_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
             "rows_written": rows_written, "num_rows": num_rows, "schema_json": schema.json(),
             "comment": comment, "query_id": query_id, "batch_id": batch_id,
+            "metrics": json.dumps(metrics) if metrics is not None else None,
         }
         write_new_file(self.spark, f"{self.log_dir}/{version:012d}.json", json.dumps(row) + "\n")
         self._cache = None
@@ -292,15 +294,26 @@ class VersionedTable:
                            for c, f in zip(df.columns, schema.fields)])
 
     def append(self, df: DataFrame, operation: str = "WRITE", by_position: bool = True,
-               query_id: str | None = None, batch_id: int | None = None) -> int:
-        """INSERT INTO: add rows as a new snapshot; earlier rows stay where they are."""
+               query_id: str | None = None, batch_id: int | None = None,
+               metrics: Callable[[], dict] | None = None) -> int:
+        """INSERT INTO: add rows as a new snapshot; earlier rows stay where they are.
+
+        ``metrics`` is called after the rows are written (observed counters
+        are filled by then) and its result is stored in the same log row, so
+        the rows and their metrics are published together or not at all.
+        """
         e = self._entry(None)
         schema = T.StructType.fromJson(json.loads(e.schema_json))
         data = self._conform(df, schema) if by_position else df.select(*schema.fieldNames())
         v = self._next_version()
         rows = self._write_snapshot(data, v)
         return self._commit(operation, list(e.parts) + [f"snapshot={v}"], rows,
-                            e.num_rows + rows, schema, e.comment, query_id, batch_id, version=v)
+                            e.num_rows + rows, schema, e.comment, query_id, batch_id, version=v,
+                            metrics=metrics() if metrics else None)
+
+    def recorded_metrics(self) -> list[dict]:
+        """The metrics stored with each version, oldest first (small: one per version)."""
+        return [json.loads(e.metrics) for e in self._entries() if e.metrics]
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", keep_schema: bool = True,
                   comment: str | None = None, query_id: str | None = None,
