@@ -12,10 +12,11 @@ folder, moved to ``data/snapshot=<n>``.  A version exists only once its log
 file is created (exclusively, so two writers cannot publish the same
 number); a write that fails before that publishes nothing.
 
-A version is the list of *parts* (folders under ``data/``) in its log row:
-an append lists the previous parts plus its own snapshot, a full rewrite
-lists only its own, a restore lists the parts of the restored version
-without copying data, and a partition overwrite replaces only the
+A version is the list of *parts* (folders or files under ``data/``) in its
+log row: an append lists the previous parts plus its own snapshot, a full
+rewrite lists only its own, a restore lists the parts of the restored
+version without copying data, an update or delete replaces only the files
+holding a matching row, and a partition overwrite replaces only the
 partitions it wrote (``snapshot=<n>/<col>=<v>``) and keeps the others.
 
 The log holds one small row per version, so it is the only thing read to
@@ -28,6 +29,7 @@ import datetime as dt
 import json
 import math
 import uuid
+from urllib.parse import urlparse
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -95,6 +97,15 @@ def _partition_of(part: str) -> str | None:
     return part.split("/", 1)[1] if "/" in part else None
 
 
+def _inside(path: str, folder: str) -> bool:
+    return path == folder or path.startswith(folder + "/")
+
+
+def _overlaps(a: str, b: str) -> bool:
+    """Whether two parts share files (one is, or lies inside, the other)."""
+    return _inside(a, b) or _inside(b, a)
+
+
 class VersionedTable:
     """A table folder with numbered versions; one writer at a time."""
 
@@ -184,7 +195,7 @@ class VersionedTable:
     def _parts(self, version: int | None = None) -> list[str]:
         e = self._entry(version)
         expired = self._expired_parts()
-        if any(p in expired or p.split("/", 1)[0] in expired for p in e.parts):
+        if any(_overlaps(p, x) for p in e.parts for x in expired):
             raise VersionNotFound(
                 f"version {e.version} of {self.path} was expired; its files were removed")
         return list(e.parts)
@@ -367,10 +378,80 @@ class VersionedTable:
         return self._entry(None).comment
 
     def update(self, predicate: Column, assignments: Mapping[str, Column]) -> int:
-        return self.overwrite(update_where(self.read(), predicate, assignments), "UPDATE")
+        """UPDATE ... WHERE: rewrite only the data files holding matching rows."""
+        return self._rewrite_touched(
+            predicate, lambda rows: update_where(rows, predicate, assignments), "UPDATE")
 
     def delete(self, predicate: Column) -> int:
-        return self.overwrite(delete_where(self.read(), predicate), "DELETE")
+        """DELETE ... WHERE: rewrite only the data files holding matching rows."""
+        return self._rewrite_touched(predicate, lambda rows: delete_where(rows, predicate),
+                                     "DELETE")
+
+    def _relative(self, uri: str) -> str:
+        """A data file's path relative to ``data/``, from the URI Spark reports."""
+        root = urlparse(self._qualified(self.data_dir)).path.rstrip("/")
+        path = urlparse(uri).path
+        if not path.startswith(root + "/"):
+            raise ValueError(f"{uri} is not inside {self.data_dir}")
+        return path[len(root) + 1:]
+
+    def _qualified(self, path: str) -> str:
+        p, fs = _hadoop_path(self.spark, path)
+        return str(fs.makeQualified(p).toString())
+
+    def _files_of(self, part: str) -> list[str]:
+        """The data files of a part folder, relative to ``data/``."""
+        root, fs = _hadoop_path(self.spark, f"{self.data_dir}/{part}")
+        files, listing = [], fs.listFiles(root, True)
+        while listing.hasNext():
+            path = listing.next().getPath()
+            name = path.getName()
+            if name.endswith(".parquet") and not name.startswith((".", "_")):
+                files.append(self._relative(str(path.toString())))
+        return files
+
+    def _rewrite_touched(self, predicate: Column, rewrite: Callable[[DataFrame], DataFrame],
+                         operation: str) -> int:
+        """Copy-on-write at file level: only files with a matching row are rewritten.
+
+        The files are found by a filtered scan (pushed down to the Parquet
+        reader, so row groups whose statistics exclude a match are skipped)
+        that returns only distinct file paths.  Their rows go through
+        ``rewrite`` into a new snapshot; every other file stays in the
+        version as it is.  ``rows_written`` is the row count of the new
+        version; the metrics record the files and rows actually rewritten.
+        """
+        e = self._entry(None)
+        schema = T.StructType.fromJson(json.loads(e.schema_json))
+        parts = self._parts()
+        if any(_partition_of(p) and not p.endswith(".parquet") for p in parts):
+            data = rewrite(self.read())
+            return self.overwrite(data, operation)
+        touched: set[str] = set()
+        if parts:
+            hits = (self.read().filter(F.coalesce(predicate, F.lit(False)))
+                    .select(F.col("_metadata.file_path").alias("f")).distinct().collect())
+            touched = {self._relative(r.f) for r in hits}
+        v = self._next_version()
+        if not touched:
+            return self._commit(operation, parts, e.num_rows, e.num_rows, schema, e.comment,
+                                version=v, metrics={"files_rewritten": 0, "rows_rewritten": 0})
+        kept: list[str] = []
+        for part in parts:
+            if part in touched:
+                continue
+            if not part.endswith(".parquet") and any(t.startswith(part + "/") for t in touched):
+                kept.extend(f for f in self._files_of(part) if f not in touched)
+            else:
+                kept.append(part)
+        old_rows = self.spark.read.schema(schema).parquet(
+            *[f"{self.data_dir}/{t}" for t in sorted(touched)])
+        rewritten = old_rows.count()
+        written = self._write_snapshot(rewrite(old_rows), v)
+        num_rows = e.num_rows - rewritten + written
+        return self._commit(operation, kept + [f"snapshot={v}"], num_rows, num_rows, schema,
+                            e.comment, version=v,
+                            metrics={"files_rewritten": len(touched), "rows_rewritten": rewritten})
 
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version; no data is copied."""
@@ -434,14 +515,18 @@ class VersionedTable:
         cutoff_us = (cutoff - _EPOCH) // dt.timedelta(microseconds=1)
         retained = [entries[-1]] + [e for e in entries[:-1] if e.written_us >= cutoff_us]
         needed = {p for e in retained for p in e.parts}
-        needed_snapshots = {p.split("/", 1)[0] for p in needed}
         expired = self._expired_parts()
-        unneeded = {p for e in entries for p in e.parts} - needed - expired
         drop: set[str] = set()
-        for p in unneeded:
+        for p in {p for e in entries for p in e.parts}:
+            if any(_inside(p, n) for n in needed) or any(_inside(p, x) for x in expired):
+                continue
+            if any(_inside(n, p) for n in needed):
+                # A folder part with some files still needed: remove only the others.
+                drop.update(f for f in self._files_of(p)
+                            if not any(_inside(f, n) for n in needed))
+                continue
             snapshot = p.split("/", 1)[0]
-            drop.add(p if snapshot in needed_snapshots else snapshot)
-        drop -= expired
+            drop.add(p if any(_inside(n, snapshot) for n in needed) else snapshot)
         run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
         if not drop:
             return self.spark.createDataFrame([], "path STRING")

@@ -128,3 +128,32 @@ def test_zorder_narrows_files_in_every_column(spark):
     # Randomly placed rows make every file span nearly the whole range of both columns;
     # Z-ordered files each cover a much smaller box.
     assert after < 0.75 * before
+
+
+def test_update_and_delete_rewrite_only_touched_files(spark):
+    import json as _json
+    t = VersionedTable(spark, workspace(spark, "copy_on_write"))
+    rows = [(i, f"n{i}", float(i)) for i in range(400)]
+    t.create(spark.createDataFrame(rows, EMP).repartitionByRange(4, "id"))
+    files_before = set(t.read().select(F.col("_metadata.file_path")).distinct()
+                       .rdd.map(lambda r: r[0]).collect())
+    assert len(files_before) == 4
+    t.update(F.col("id") == 7, {"salary": F.lit(-1.0)})
+    t.delete(F.col("id") >= 390)
+    t.delete(F.col("id") == 100000)  # matches nothing
+    got = {r.id: r.salary for r in t.read().collect()}
+    assert len(got) == 390 and got[7] == -1.0 and got[8] == 8.0
+    history = t.history().orderBy("version").collect()
+    rewrites = [_json.loads(h.metrics) for h in history[1:]]
+    assert [m["files_rewritten"] for m in rewrites] == [1, 1, 0]
+    assert [h.rows_written for h in history] == [400, 400, 390, 390]
+    files_after = set(t.read().select(F.col("_metadata.file_path")).distinct()
+                      .rdd.map(lambda r: r[0]).collect())
+    assert len(files_before & files_after) == 2  # two files never rewritten
+    assert t.detail().first().num_rows == 390
+    t.restore(0)
+    assert t.read().count() == 400
+    t.expire(0, allow_short_retention=True)
+    assert t.read().count() == 400
+    with pytest.raises(VersionNotFound):
+        t.read(2)
