@@ -42,32 +42,38 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(~F.coalesce(predicate, F.lit(False)))
 
 
-def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                      condition: Column | None = None) -> DataFrame:
-    """MERGE ... WHEN NOT MATCHED [AND condition] THEN INSERT *.
+def rows_to_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                   condition: Column | None = None) -> DataFrame:
+    """The source rows an insert-only MERGE adds: passing the condition, no equal keys in the target.
 
-    Source rows that pass the condition and have no target row with equal
-    keys are appended (every copy of them).  Target rows never change.  NULL
-    keys never match, so such source rows are always inserted.  The key-only
-    projection of the target keeps the anti join's shuffle narrow.
+    Every copy of a qualifying row is kept.  NULL keys never match, so such
+    source rows always qualify.  The key-only projection of the target keeps
+    the anti join's shuffle narrow.
     """
     src = source if condition is None else source.filter(F.coalesce(condition, F.lit(False)))
     known = target.select(*keys)
-    inserted = src.join(known, list(keys), "left_anti")
-    return target.unionByName(inserted.select(*target.columns))
+    return src.join(known, list(keys), "left_anti").select(*target.columns)
 
 
-def merge_update_insert(target: DataFrame, source: DataFrame, key: str,
-                        matched_condition: Column, update_columns: Sequence[str]) -> DataFrame:
-    """MERGE ... WHEN MATCHED AND cond THEN UPDATE SET cols WHEN NOT MATCHED THEN INSERT *.
+def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                      condition: Column | None = None) -> DataFrame:
+    """MERGE ... WHEN NOT MATCHED [AND condition] THEN INSERT *: the whole resulting table.
+
+    Target rows never change; see ``rows_to_insert`` for what is added.
+    """
+    return target.unionByName(rows_to_insert(target, source, keys, condition))
+
 
-    ``target`` must have unique, non-NULL keys.  Source rows equal in all
-    columns count once.  ``matched_condition`` may refer to ``t.<col>`` and
-    ``s.<col>``.  A matched target row passing the condition takes
-    ``update_columns`` from its source row; other target rows stay once,
-    unchanged.  Source rows matching no target row are inserted whole, NULL
-    and repeated keys included.  If two different source rows would update
-    one target row, MergeConflictError is raised before any result exists.
+def plan_upsert(target: DataFrame, source: DataFrame, key: str, matched_condition: Column,
+                update_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(updates, inserts) of an upsert MERGE, after checking that no target row is updated twice.
+
+    ``updates`` has the key and ``_new_<col>`` for each updated column, one
+    row per updated target row; ``inserts`` are the source rows matching no
+    target row.  Source rows equal in all columns count once.
+    ``matched_condition`` may refer to ``t.<col>`` and ``s.<col>``.  Raises
+    MergeConflictError if two different source rows would update one target
+    row.
     """
     src = source.dropDuplicates()
     t = target.alias("t")
@@ -85,9 +91,29 @@ def merge_update_insert(target: DataFrame, source: DataFrame, key: str,
         example = conflicts.first()
         raise MergeConflictError(
             f"merge failed: several source rows update the target row with {key}={example[key]!r}")
-    merged = _apply_updates(target, updates, key, update_columns)
-    inserted = src.join(target.select(key), key, "left_anti")
-    return merged.unionByName(inserted.select(*target.columns))
+    inserts = src.join(target.select(key), key, "left_anti").select(*target.columns)
+    return updates, inserts
+
+
+def apply_updates(target: DataFrame, updates: DataFrame, key: str,
+                  update_columns: Sequence[str]) -> DataFrame:
+    """Target rows with the planned updates applied (a left join on the unique key)."""
+    return _apply_updates(target, updates, key, update_columns)
+
+
+def merge_update_insert(target: DataFrame, source: DataFrame, key: str,
+                        matched_condition: Column, update_columns: Sequence[str]) -> DataFrame:
+    """MERGE ... WHEN MATCHED AND cond THEN UPDATE SET cols WHEN NOT MATCHED THEN INSERT *.
+
+    ``target`` must have unique, non-NULL keys.  A matched target row passing
+    the condition takes ``update_columns`` from its source row; other target
+    rows stay once, unchanged.  Source rows matching no target row are
+    inserted whole, NULL and repeated keys included.  If two different
+    source rows would update one target row, MergeConflictError is raised
+    before any result exists.  Returns the whole resulting table.
+    """
+    updates, inserts = plan_upsert(target, source, key, matched_condition, update_columns)
+    return _apply_updates(target, updates, key, update_columns).unionByName(inserts)
 
 
 def _apply_updates(target: DataFrame, updates: DataFrame, key: str,

@@ -68,12 +68,17 @@ def new_cs_books(target: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def merge_new_cs_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Insert new Computer Science books from the exports into a versioned catalog."""
+    """Insert new Computer Science books from the exports into a versioned catalog.
+
+    An insert-only merge changes no existing row, so it is published as an
+    append of the qualifying rows; a rerun with the same exports adds nothing.
+    """
     good, _bad = parse_update_lines(catalog_update_lines(spark, tables_dir))
     table = VersionedTable(spark, workspace(spark, "catalog"))
     table.create(BOOK_SCHEMA)
     table.append(book_catalog(spark, tables_dir))
-    table.overwrite(new_cs_books(table.read(), good), "MERGE")
+    table.insert_only(good.select(*BOOK_COLUMNS), ["book_id", "title"],
+                      F.col("category") == F.lit(CS_CATEGORY))
     return table.read()
 
 

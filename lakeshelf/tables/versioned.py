@@ -15,8 +15,8 @@ number); a write that fails before that publishes nothing.
 A version is the list of *parts* (folders or files under ``data/``) in its
 log row: an append lists the previous parts plus its own snapshot, a full
 rewrite lists only its own, a restore lists the parts of the restored
-version without copying data, an update or delete replaces only the files
-holding a matching row, and a partition overwrite replaces only the
+version without copying data, an update, delete or upsert merge replaces
+only the files holding a touched row, and a partition overwrite replaces only the
 partitions it wrote (``snapshot=<n>/<col>=<v>``) and keeps the others.
 
 The log holds one small row per version, so it is the only thing read to
@@ -37,7 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshelf.functions.zorder import z_value
-from lakeshelf.operators.changes import delete_where, update_where
+from lakeshelf.operators.changes import (
+    apply_updates, delete_where, plan_upsert, rows_to_insert, update_where)
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -380,12 +381,34 @@ class VersionedTable:
     def update(self, predicate: Column, assignments: Mapping[str, Column]) -> int:
         """UPDATE ... WHERE: rewrite only the data files holding matching rows."""
         return self._rewrite_touched(
-            predicate, lambda rows: update_where(rows, predicate, assignments), "UPDATE")
+            lambda rows: rows.filter(F.coalesce(predicate, F.lit(False))),
+            lambda rows: update_where(rows, predicate, assignments), "UPDATE")
 
     def delete(self, predicate: Column) -> int:
         """DELETE ... WHERE: rewrite only the data files holding matching rows."""
-        return self._rewrite_touched(predicate, lambda rows: delete_where(rows, predicate),
-                                     "DELETE")
+        return self._rewrite_touched(
+            lambda rows: rows.filter(F.coalesce(predicate, F.lit(False))),
+            lambda rows: delete_where(rows, predicate), "DELETE")
+
+    def merge_upsert(self, source: DataFrame, key: str, matched_condition: Column,
+                     update_columns: Sequence[str]) -> int:
+        """MERGE with update-when-matched and insert-when-not-matched, as one new version.
+
+        Only the files holding a target row that gets updated are rewritten;
+        the inserted rows go into the same new snapshot.  Raises
+        MergeConflictError, publishing nothing, on an ambiguous match.
+        """
+        updates, inserts = plan_upsert(self.read(), source, key, matched_condition,
+                                       update_columns)
+        return self._rewrite_touched(
+            lambda rows: rows.join(updates.select(key), key, "left_semi"),
+            lambda rows: apply_updates(rows, updates, key, update_columns),
+            "MERGE", extra=inserts)
+
+    def insert_only(self, source: DataFrame, keys: Sequence[str],
+                    condition: Column | None = None) -> int:
+        """MERGE with insert-when-not-matched only: an append of the qualifying source rows."""
+        return self.append(rows_to_insert(self.read(), source, keys, condition), "MERGE")
 
     def _relative(self, uri: str) -> str:
         """A data file's path relative to ``data/``, from the URI Spark reports."""
@@ -410,30 +433,34 @@ class VersionedTable:
                 files.append(self._relative(str(path.toString())))
         return files
 
-    def _rewrite_touched(self, predicate: Column, rewrite: Callable[[DataFrame], DataFrame],
-                         operation: str) -> int:
-        """Copy-on-write at file level: only files with a matching row are rewritten.
-
-        The files are found by a filtered scan (pushed down to the Parquet
-        reader, so row groups whose statistics exclude a match are skipped)
-        that returns only distinct file paths.  Their rows go through
-        ``rewrite`` into a new snapshot; every other file stays in the
-        version as it is.  ``rows_written`` is the row count of the new
-        version; the metrics record the files and rows actually rewritten.
+    def _rewrite_touched(self, find: Callable[[DataFrame], DataFrame],
+                         rewrite: Callable[[DataFrame], DataFrame], operation: str,
+                         extra: DataFrame | None = None) -> int:
+        """Copy-on-write at file level: only files holding a touched row are rewritten.
+
+        ``find`` narrows the current rows (which carry their file path) to
+        the touched ones: a filter is pushed down to the Parquet reader, so
+        row groups whose statistics exclude a match are skipped; only the
+        distinct file paths come back.  The rows of those files go through
+        ``rewrite`` (plus ``extra`` rows) into a new snapshot; every other
+        file stays in the version as it is.  ``rows_written`` is the row
+        count of the new version; the metrics record what was rewritten.
         """
         e = self._entry(None)
         schema = T.StructType.fromJson(json.loads(e.schema_json))
         parts = self._parts()
         if any(_partition_of(p) and not p.endswith(".parquet") for p in parts):
             data = rewrite(self.read())
+            if extra is not None:
+                data = data.unionByName(extra)
             return self.overwrite(data, operation)
         touched: set[str] = set()
         if parts:
-            hits = (self.read().filter(F.coalesce(predicate, F.lit(False)))
-                    .select(F.col("_metadata.file_path").alias("f")).distinct().collect())
-            touched = {self._relative(r.f) for r in hits}
+            current = self.read().withColumn("_file", F.col("_metadata.file_path"))
+            hits = find(current).select("_file").distinct().collect()
+            touched = {self._relative(r._file) for r in hits}
         v = self._next_version()
-        if not touched:
+        if not touched and extra is None:
             return self._commit(operation, parts, e.num_rows, e.num_rows, schema, e.comment,
                                 version=v, metrics={"files_rewritten": 0, "rows_rewritten": 0})
         kept: list[str] = []
@@ -444,10 +471,17 @@ class VersionedTable:
                 kept.extend(f for f in self._files_of(part) if f not in touched)
             else:
                 kept.append(part)
-        old_rows = self.spark.read.schema(schema).parquet(
-            *[f"{self.data_dir}/{t}" for t in sorted(touched)])
-        rewritten = old_rows.count()
-        written = self._write_snapshot(rewrite(old_rows), v)
+        if touched:
+            old_rows = self.spark.read.schema(schema).parquet(
+                *[f"{self.data_dir}/{t}" for t in sorted(touched)])
+            rewritten = old_rows.count()
+            new_rows = rewrite(old_rows).select(*schema.fieldNames())
+        else:
+            rewritten, new_rows = 0, None
+        if extra is not None:
+            extra_rows = extra.select(*schema.fieldNames())
+            new_rows = extra_rows if new_rows is None else new_rows.unionByName(extra_rows)
+        written = self._write_snapshot(new_rows, v)
         num_rows = e.num_rows - rewritten + written
         return self._commit(operation, kept + [f"snapshot={v}"], num_rows, num_rows, schema,
                             e.comment, version=v,

@@ -157,3 +157,38 @@ def test_update_and_delete_rewrite_only_touched_files(spark):
     assert t.read().count() == 400
     with pytest.raises(VersionNotFound):
         t.read(2)
+
+
+def test_merges_rewrite_only_touched_files(spark):
+    import json as _json
+    from lakeshelf.operators.changes import MergeConflictError
+    schema = "customer_id STRING, email STRING, profile STRING, updated STRING"
+    # Customers made up for the test, in four files by key range.
+    target = [(f"C{i:03d}", None if i % 50 == 0 else f"c{i}@x.com", "p", "1") for i in range(200)]
+    t = VersionedTable(spark, workspace(spark, "merge_files"))
+    t.create(spark.createDataFrame(target, schema).repartitionByRange(4, "customer_id"))
+    updates = spark.createDataFrame([("C000", "new@x.com", "q", "2"),   # fills a missing email
+                                     ("C001", "other@x.com", "q", "2"),  # has one: unchanged
+                                     ("C900", "n@x.com", "q", "2")],     # new customer
+                                    schema)
+    cond = F.col("t.email").isNull() & F.col("s.email").isNotNull()
+    t.merge_upsert(updates, "customer_id", cond, ["email", "updated"])
+    rows = {r.customer_id: (r.email, r.updated) for r in t.read().collect()}
+    assert len(rows) == 201 and rows["C000"] == ("new@x.com", "2")
+    assert rows["C001"] == ("c1@x.com", "1") and rows["C900"] == ("n@x.com", "2")
+    assert _json.loads(t.history().orderBy(F.desc("version")).first().metrics)[
+        "files_rewritten"] == 1
+    before = t.latest_version()
+    clash = spark.createDataFrame([("C050", "a@x.com", "q", "3"), ("C050", "b@x.com", "q", "3")],
+                                  schema)
+    with pytest.raises(MergeConflictError):
+        t.merge_upsert(clash, "customer_id", cond, ["email", "updated"])
+    assert t.latest_version() == before
+    books = "book_id STRING, title STRING"
+    c = VersionedTable(spark, workspace(spark, "insert_only"))
+    c.create(spark.createDataFrame([("B1", "T1")], books))
+    src = spark.createDataFrame([("B1", "T1"), ("B2", "T2"), ("B2", "T2")], books)
+    c.insert_only(src, ["book_id", "title"])
+    c.insert_only(src, ["book_id", "title"])
+    assert sorted(tuple(r) for r in c.read().collect()) == [("B1", "T1"), ("B2", "T2"), ("B2", "T2")]
+    assert c.history().filter(F.col("operation") == "MERGE").count() == 2
