@@ -103,3 +103,17 @@ def test_merge_conflict_raises(spark):
     source = spark.createDataFrame([("C1", "a@x.com", "p", "2"), ("C1", "b@x.com", "p", "3")], CUST)
     with pytest.raises(MergeConflictError):
         fill_missing(target, source)
+
+
+def test_table_merges_equal_whole_table_merges(spark, sf0001):
+    from compare import bag
+
+    from lakeshelf.plans import catalog, customers
+    from lakeshelf.sources.tables import (
+        book_catalog, catalog_update_lines, customer_accounts, customer_updates)
+    whole = customers.merge_customer_updates_into(customer_accounts(spark, sf0001),
+                                                  customer_updates(spark, sf0001))
+    assert bag(whole.collect()) == bag(customers.merge_customer_updates(spark, sf0001).collect())
+    good, _bad = catalog.parse_update_lines(catalog_update_lines(spark, sf0001))
+    whole = catalog.new_cs_books(book_catalog(spark, sf0001), good)
+    assert bag(whole.collect()) == bag(catalog.merge_new_cs_books(spark, sf0001).collect())
