@@ -220,9 +220,9 @@ def book_copurchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     orders = book_orders(spark, tables_dir).filter(F.col("order_id").isNotNull())
     order_books = (orders.select("order_id", F.explode("books.book_id").alias("book_id"))
-                   .filter(F.col("book_id").isNotNull()).distinct())
+                   .filter(F.col("book_id").isNotNull()))
     baskets = (order_books.groupBy("order_id")
-               .agg(F.sort_array(F.collect_list("book_id")).alias("basket"))
+               .agg(F.sort_array(F.collect_set("book_id")).alias("basket"))
                .filter(F.size("basket") >= 2)
                .groupBy("basket").agg(F.count(F.lit(1)).alias("weight")))
     n = F.size("basket")
