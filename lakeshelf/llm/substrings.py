@@ -214,7 +214,8 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = np.ones(len(data), dtype=bool)
         for a, b in zip(bounds[own] + start, bounds[own] + end, strict=True):
             keep[a:b] = False
-        kept_until = np.concatenate([[0], np.cumsum(keep)])[bounds]
+        removed = np.bincount(own, weights=end - start, minlength=len(batch)).astype(np.int64)
+        kept_until = np.concatenate([[0], np.cumsum(np.diff(bounds) - removed)])
         rest = data[keep]
         edges = np.searchsorted(own, np.arange(len(batch) + 1))
         found = pa.StructArray.from_arrays([pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["start", "end"])
