@@ -29,6 +29,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers.
 REMEMBERED = 1 << 18
+#: Pieces of one text that are encoded together.
+STRETCH = 1 << 16
 
 
 def byte_characters() -> list[str]:
@@ -77,25 +79,36 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, identity)
 
 
-class PieceIds(dict):
+class PieceIds:
     """Token ids of pieces of text, remembered up to a bound."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.letters = dict(enumerate(byte_characters()))
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.processor.encode(piece.encode().decode("latin-1").translate(self.letters))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(piece) < 64:
-            self[piece] = ids
-        return ids
-
-
-def encode_text(text: str, ids: PieceIds, split: regex.Pattern) -> array:
-    return array("i", chain.from_iterable(map(ids.__getitem__, split.findall(text))))
+        self.unknown = self.processor.unk_id()
+        # No text holds the byte 255, so it can part pieces; no token holds a line feed, so no merge crosses it.
+        self.letters = dict(enumerate([*byte_characters()[:255], "\n"]))
+        self.known: dict[str, list[int]] = {}
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode pieces in one call."""
+        joined = b"\xff".join([p.encode() for p in pieces]).decode("latin-1").translate(self.letters)
+        ids = self.processor.encode(joined)
+        start = 0
+        for piece, end in zip(pieces, [*np.flatnonzero(np.array(ids) == self.unknown), len(ids)], strict=True):
+            self.known[piece] = ids[start:end]
+            start = end + 1
+
+    def encode(self, text: str, split: regex.Pattern) -> array:
+        """The text's ids; pieces are taken in stretches, so memory stays bounded for any text."""
+        out, pieces = array("i"), split.findall(text)
+        for at in range(0, len(pieces), STRETCH):
+            stretch = pieces[at:at + STRETCH]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            if missing := [p for p in set(stretch) if p not in self.known]:
+                self.learn(missing)
+            out.extend(chain.from_iterable(map(self.known.__getitem__, stretch)))
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -104,10 +117,11 @@ def _piece_ids(model: bytes) -> PieceIds:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(model: bytes) -> list[bytes]:
+def _token_bytes(model: bytes) -> np.ndarray:
     """Bytes of every token, from the model's own pieces."""
     processor, values = _piece_ids(model).processor, {c: b for b, c in enumerate(byte_characters())}
-    return [bytes(values[c] for c in processor.id_to_piece(i)) for i in range(processor.get_piece_size() - 1)]
+    tokens = [bytes(values[c] for c in processor.id_to_piece(i)) for i in range(processor.get_piece_size() - 1)]
+    return np.array(tokens, dtype=object)
 
 
 class ByteBPE:
@@ -130,7 +144,7 @@ class ByteBPE:
             for batch in batches:
                 values, lengths = array("i"), [0]
                 for text in batch.column(at):
-                    values.extend(encode_text(text.as_py() or "", ids, split))
+                    values.extend(ids.encode(text.as_py() or "", split))
                     lengths.append(len(values))
                 lists = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.array(values, np.int32)))
                 yield pa.RecordBatch.from_arrays(
@@ -147,6 +161,5 @@ class ByteBPE:
         @F.arrow_udf("binary")
         def run(lists: pa.Array) -> pa.Array:
             token = _token_bytes(model.value)
-            return pa.array([b"".join(map(token.__getitem__, x.values.to_pylist() if x.is_valid else ()))
-                             for x in lists], pa.binary())
+            return pa.array([b"".join(token[x.values.to_numpy()]) if x.is_valid else b"" for x in lists], pa.binary())
         return run(ids)
