@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.session import workspace
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -15,10 +16,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from files that every executor can reach: nothing
     upstream is computed twice, and a lost executor costs its own tasks only.
+    The shuffle files behind the table are of no more use, so Spark deletes
+    them right after the write instead of at some later garbage collection.
     """
-    path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, workspace(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_key(id_col: str, text_col: str) -> Column:

@@ -241,7 +241,8 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), data.alias("data"))
     found = repeated_spans(texts.select("key", "data"), length)
-    found = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    # Stored, so that what was shuffled to find the spans is gone before all texts are shuffled again.
+    found = stored(found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("found")), "repeated-spans")
     joined = texts.join(found, "key", "left").select(
         "id", "data", F.coalesce("found", F.array().cast("array<struct<start:int,end:int>>")).alias("found"))
     id_type = docs.schema[id_col].dataType.simpleString()
