@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from lakeshelf.llm.common import limit_batches
+
 #: How the vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers.
@@ -128,6 +130,7 @@ class ByteBPE:
     """Encoder and decoder for one vocabulary, a rank file of base64 tokens."""
 
     def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
+        limit_batches(spark)
         self.model = spark.sparkContext.broadcast(serialise_model(read_ranks(rank_file)))
         self.pattern = pattern
 

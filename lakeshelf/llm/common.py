@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.session import workspace
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -29,6 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand at most 8 MB at a time to Python.
+
+    Workers keep several arrays for each batch, and a batch of long texts can
+    otherwise reach 64 MB.  A smaller limit of the session stays as it is.
+    """
+    if int(spark.conf.get(BATCH_BYTES).rstrip("b")) > 8 << 20:
+        spark.conf.set(BATCH_BYTES, str(8 << 20))
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A join key for a document row.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.common import pick_rows, row_key, stored
+from lakeshelf.llm.common import limit_batches, pick_rows, row_key, stored
 
 #: Digests for which a shard is laid out; more of them make it resize.
 SHARD_KEYS = 50_000
@@ -132,6 +132,7 @@ def _index_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Id, row key and SHA-256 of each text, lower-cased from A to Z; NULL counts as empty."""
+    limit_batches(docs.sparkSession)
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), data.alias("data"))
     types = {f.name: f.dataType.simpleString() for f in rows.schema}

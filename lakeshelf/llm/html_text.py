@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.common import row_key, stored
+from lakeshelf.llm.common import limit_batches, row_key, stored
 from lakeshelf.llm.substrings import repeated_spans
 
 #: Bytes from which a string that recurs on a host counts as template text.
@@ -137,6 +137,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     line feed in page order.  NULL or empty pages give an empty text.  Pages
     without a readable URL count as one host.
     """
+    limit_batches(pages.sparkSession)
     id_type, url_type = (pages.schema[c].dataType.simpleString() for c in (id_col, url_col))
     key = row_key(id_col, html_col)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), key.alias("key"),

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.common import pick_rows, row_key, stored
+from lakeshelf.llm.common import limit_batches, pick_rows, row_key, stored
 from lakeshelf.llm.components import connected_components
 
 #: Fingerprints that trees are built from.  Only the balance of shards depends on it.
@@ -178,6 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     take part; ``component_id`` is NULL where no row of a group has an id.
     The last column, ``key``, is the row's ``row_key``.
     """
+    limit_batches(docs.sparkSession)
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), data.alias("data"))
     types = {f.name: f.dataType.simpleString() for f in rows.schema}

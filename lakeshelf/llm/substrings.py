@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.common import row_key, stored
+from lakeshelf.llm.common import limit_batches, row_key, stored
 from lakeshelf.llm.suffixes import merged_spans, mixed, suffix_runs, window_hashes
 
 MIN_LENGTH = 32
@@ -170,6 +170,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """
     if length < MIN_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH} bytes")
+    limit_batches(texts.sparkSession)
     key = texts.schema["key"].dataType.simpleString()
     long_texts = texts.where(F.length("data") >= length)
     runs = stored(long_texts.mapInArrow(

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.common import stored
+from lakeshelf.llm.common import limit_batches, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the beginnings of words that count as terms.
@@ -129,6 +129,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
     Labels that are NULL or name no document are passed over.  Without any
     usable label there is nothing to learn from, and the result is None.
     """
+    limit_batches(docs.sparkSession)
     usable = labels.dropna(subset=[id_col, *categories]).dropDuplicates([id_col])
     chosen = usable.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE).select(
         id_col, *[F.col(c).cast("int").alias(f"label{i}") for i, c in enumerate(categories)])
