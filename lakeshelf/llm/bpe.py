@@ -12,10 +12,8 @@ from __future__ import annotations
 
 import base64
 import struct
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,7 @@ from lakeshelf.llm.common import limit_batches
 #: How the vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Pieces of one text that are encoded together.
 STRETCH = 1 << 16
 
@@ -89,28 +87,29 @@ class PieceIds:
         self.unknown = self.processor.unk_id()
         # No text holds the byte 255, so it can part pieces; no token holds a line feed, so no merge crosses it.
         self.letters = dict(enumerate([*byte_characters()[:255], "\n"]))
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces in one call."""
         joined = b"\xff".join([p.encode() for p in pieces]).decode("latin-1").translate(self.letters)
-        ids = self.processor.encode(joined)
-        start = 0
-        for piece, end in zip(pieces, [*np.flatnonzero(np.array(ids) == self.unknown), len(ids)], strict=True):
-            self.known[piece] = ids[start:end]
-            start = end + 1
-
-    def encode(self, text: str, split: regex.Pattern) -> array:
-        """The text's ids; pieces are taken in stretches, so memory stays bounded for any text."""
-        out, pieces = array("i"), split.findall(text)
+        ids = np.array(self.processor.encode(joined), dtype=np.int32)
+        ends = [*(4 * np.flatnonzero(ids == self.unknown)).tolist(), 4 * len(ids)]
+        packed, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, ends, strict=True):
+            self.known[piece] = packed[start:end]
+            start = end + 4
+
+    def encode(self, text: str, split: regex.Pattern) -> bytes:
+        """The text's ids as packed 32-bit numbers; what is remembered stays bounded for any text."""
+        out, pieces = [], split.findall(text)
         for at in range(0, len(pieces), STRETCH):
             stretch = pieces[at:at + STRETCH]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             if missing := [p for p in set(stretch) if p not in self.known]:
                 self.learn(missing)
-            out.extend(chain.from_iterable(map(self.known.__getitem__, stretch)))
-        return out
+            out.append(b"".join(map(self.known.__getitem__, stretch)))
+        return b"".join(out)
 
 
 @lru_cache(maxsize=2)
@@ -121,7 +120,7 @@ def _piece_ids(model: bytes) -> PieceIds:
 @lru_cache(maxsize=2)
 def _token_bytes(model: bytes) -> np.ndarray:
     """Bytes of every token, from the model's own pieces."""
-    processor, values = _piece_ids(model).processor, {c: b for b, c in enumerate(byte_characters())}
+    processor, values = sentencepiece.SentencePieceProcessor(model_proto=model), {c: b for b, c in enumerate(byte_characters())}
     tokens = [bytes(values[c] for c in processor.id_to_piece(i)) for i in range(processor.get_piece_size() - 1)]
     return np.array(tokens, dtype=object)
 
@@ -145,11 +144,10 @@ class ByteBPE:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, split = _piece_ids(model.value), regex.compile(pattern)
             for batch in batches:
-                values, lengths = array("i"), [0]
-                for text in batch.column(at):
-                    values.extend(ids.encode(text.as_py() or "", split))
-                    lengths.append(len(values))
-                lists = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.array(values, np.int32)))
+                packed = [ids.encode(text.as_py() or "", split) for text in batch.column(at)]
+                ends = np.cumsum([0, *map(len, packed)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                 pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [lists if i == at else c for i, c in enumerate(batch.columns)], batch.schema.names)
 
