@@ -59,10 +59,11 @@ def pick_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) ->
     """The rows of ``docs`` whose ``row_key`` is in ``chosen`` (key, twins), each once.
 
     ``twins`` counts the rows that share the key.  They agree in id and text,
-    so any one of them stands for all.
+    so any one of them stands for all.  ``chosen`` is about as long as ``docs``,
+    so the tables are merged at every size and neither is broadcast.
     """
     found = docs.withColumn("__key", row_key(id_col, text_col)).join(
-        chosen.select(F.col("key").alias("__key"), F.col("twins").alias("__twins")), "__key")
+        chosen.select(F.col("key").alias("__key"), F.col("twins").alias("__twins")).hint("merge"), "__key")
     plain = found.where("__twins = 1").select(docs.columns)
     if chosen.where("twins > 1").isEmpty():
         return plain
