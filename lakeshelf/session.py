@@ -1,20 +1,18 @@
 """Session settings and scratch space for jobs that write tables.
 
 Jobs that write tables, checkpoints or landing files put them under the
-shared folder the cluster names in ``spark.checkpoint.dir``.  Each call gets
+shared folder the cluster names in ``spark.checkpoint.dir``, or under the
+warehouse folder where that is unset.  Each call gets
 a fresh, uniquely named folder there, so concurrent jobs never collide and
 nothing has to be cleared between runs.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOT: dict[str, str] = {}
-
 
 def build_session(master: str = "local[*]", app_name: str = "lakeshelf",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -49,19 +47,8 @@ def _shared_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    key = spark.sparkContext.applicationId
-    if key in _LOCAL_ROOT:
-        return _LOCAL_ROOT[key]
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a folder "
-            "that every executor can reach")
-    # Local mode only: one machine, so a local folder is shared by all tasks.
-    root = tempfile.mkdtemp(prefix="lakeshelf-")
-    spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    _LOCAL_ROOT[key] = root
-    return root
+    # The warehouse is the one other folder that a cluster shares in any case.
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

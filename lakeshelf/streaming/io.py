@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshelf.tables.versioned import VersionedTable, path_exists, write_new_file
+from lakeshelf.tables.versioned import VersionedTable, is_folder, path_exists, write_new_file
 
 AVAILABLE_NOW = "available_now"
 
@@ -54,9 +54,16 @@ def file_stream(spark: SparkSession, source_dir: str, fmt: str, schema: T.Struct
 
 def table_file_stream(spark: SparkSession, tables_dir: str, name: str,
                       schema: T.StructType | None = None) -> DataFrame:
-    """A Parquet table file of a data folder, read as a stream (new rows only once)."""
+    """A Parquet table of a data folder, read as a stream (new rows only once).
+
+    A table may be a folder of files, which is streamed itself, or a single
+    file, which is picked from the data folder by name.
+    """
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if schema is None:
-        schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+        schema = spark.read.parquet(table).schema
+    if is_folder(spark, table):
+        return spark.readStream.schema(schema).parquet(table)
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
             .parquet(tables_dir))
 
@@ -98,6 +105,15 @@ def run(query: StreamingQuery, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     return query
 
 
+def stored_query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a checkpoint.
+
+    It survives restarts and changes with a new checkpoint at the same path,
+    so batches of a query that starts over are never taken for replays.
+    """
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  trigger: str = AVAILABLE_NOW, query_name: str | None = None) -> StreamingQuery:
     """Append a stream to a folder with Spark's exactly-once file sink, until drained."""
@@ -111,9 +127,8 @@ def append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 def append_versions(df: DataFrame, table: VersionedTable, checkpoint: str,
                     trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Append each micro-batch to a versioned table as one version, once per batch id."""
-    query_id = checkpoint
-
     def publish(batch: DataFrame, batch_id: int) -> None:
+        query_id = stored_query_id(batch.sparkSession, checkpoint)
         if table.has_batch(query_id, batch_id):
             return
         table.append(batch, "STREAMING UPDATE", by_position=False,
@@ -126,9 +141,8 @@ def append_versions(df: DataFrame, table: VersionedTable, checkpoint: str,
 def replace_versions(df: DataFrame, table: VersionedTable, checkpoint: str,
                      trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Write a complete-mode aggregate as a full new table version each micro-batch."""
-    query_id = checkpoint
-
     def publish(batch: DataFrame, batch_id: int) -> None:
+        query_id = stored_query_id(batch.sparkSession, checkpoint)
         if table.has_batch(query_id, batch_id):
             return
         if table.exists():

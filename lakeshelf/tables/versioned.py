@@ -75,6 +75,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def write_new_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that must not exist yet (a second writer of the same path fails)."""
     p, fs = _hadoop_path(spark, path)
@@ -273,7 +278,7 @@ class VersionedTable:
         src, fs = _hadoop_path(self.spark, staging)
         dst, _ = _hadoop_path(self.spark, target)
         fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
+        if fs.exists(dst) or not fs.rename(src, dst):
             raise FileExistsError(f"could not publish {target}; another writer may have used it")
         return int(obs.get.get("rows") or 0)
 
@@ -282,8 +287,16 @@ class VersionedTable:
         return any(e.query_id == query_id and e.batch_id == batch_id for e in self._entries())
 
     def _next_version(self) -> int:
+        """The next free version number.
+
+        A write that died before its log row left a snapshot behind; its
+        number is passed over, so its rows are never published.
+        """
         entries = self._entries()
-        return entries[-1].version + 1 if entries else 0
+        version = entries[-1].version + 1 if entries else 0
+        while path_exists(self.spark, f"{self.data_dir}/snapshot={version}"):
+            version += 1
+        return version
 
     def create(self, schema: T.StructType | DataFrame, comment: str | None = None,
                operation: str = "CREATE", query_id: str | None = None,
@@ -525,15 +538,15 @@ class VersionedTable:
             keys = list(cluster_by) + list(tie_breakers)
             data = df.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
         else:
-            data = df.repartition(n_files)
+            data = df.coalesce(n_files)
         return self.overwrite(data, "OPTIMIZE")
 
     def expire(self, retain_hours: float = DEFAULT_RETENTION_HOURS,
                allow_short_retention: bool = False) -> DataFrame:
         """VACUUM: remove data folders that no retained version needs.
 
-        Retained versions are the current one and those written within
-        ``retain_hours``.  A retention below the default needs
+        Retained versions are the current one and those that were current
+        within ``retain_hours``: a version's time runs from its replacement.  A retention below the default needs
         ``allow_short_retention``, because it makes older versions
         unreadable.  Only folders named in this table's own log are removed.
         Returns the removed file paths (the list is kept in the table folder).
@@ -547,7 +560,8 @@ class VersionedTable:
             raise VersionNotFound(f"no table at {self.path}")
         cutoff = dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=retain_hours)
         cutoff_us = (cutoff - _EPOCH) // dt.timedelta(microseconds=1)
-        retained = [entries[-1]] + [e for e in entries[:-1] if e.written_us >= cutoff_us]
+        retained = [entries[-1]] + [
+            e for e, successor in zip(entries, entries[1:]) if successor.written_us >= cutoff_us]
         needed = {p for e in retained for p in e.parts}
         expired = self._expired_parts()
         drop: set[str] = set()

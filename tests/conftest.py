@@ -6,8 +6,9 @@ from lakeshelf.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", "lakeshelf-tests", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    session = build_session("local[*]", "lakeshelf-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     yield session
     session.stop()
 

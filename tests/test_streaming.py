@@ -11,8 +11,8 @@ from lakeshelf.plans.books import current_books
 from lakeshelf.plans.orders import daily_customer_books_from_orders
 from lakeshelf.session import workspace
 from lakeshelf.sources.tables import ORDER_SCHEMA
-from lakeshelf.streaming import hops
-from lakeshelf.streaming.io import file_stream
+from lakeshelf.streaming import hops, jobs
+from lakeshelf.streaming.io import append_versions, file_stream
 from lakeshelf.streaming.pipeline import BookstorePipeline
 from lakeshelf.tables.versioned import VersionedTable
 
@@ -109,6 +109,43 @@ def test_pipeline_fail_mode_publishes_nothing(spark, customers):
     assert pipe.orders_cleaned.latest_version() == 0
 
 
+def test_fail_mode_checks_all_micro_batches_before_it_publishes(spark, customers):
+    ws = workspace(spark, "late_fail_test")
+    land(spark, f"{ws}/landing", orders_rows(0, 3))
+    land(spark, f"{ws}/landing", [(None, 1_700_000_000, "C1", 1, [])])
+    pipe = BookstorePipeline(spark, f"{ws}/pipe")
+    pipe.refresh_customers(customers)
+
+    stream = file_stream(spark, f"{ws}/landing", "parquet", ORDER_SCHEMA, {"maxFilesPerTrigger": 1})
+    with pytest.raises(ExpectationFailed, match="valid_order_number"):
+        pipe.refresh_orders_cleaned(stream, action=FAIL)
+    assert pipe.orders_cleaned.latest_version() == 0
+    corrected = stream.withColumn("order_id", F.coalesce("order_id", F.lit("corrected")))
+    pipe.refresh_orders_cleaned(corrected, action=FAIL)
+    # Once the rest passes, the rows staged before the failure come with it.
+    assert pipe.orders_cleaned.read().count() == 4
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_tables_stream_alike_from_a_file_and_a_folder(spark, sf0001, files):
+    ws = workspace(spark, "folder_tables")
+    for name in ("book_orders", "customer_accounts"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(files).write.parquet(f"{ws}/{name}.parquet")
+    for job in (jobs.orders_cleaned, jobs.silver_orders_stream):
+        assert bag(job(spark, ws)) == bag(job(spark, sf0001))
+
+
+def test_new_checkpoint_at_the_same_path_loads_everything_again(spark, tmp_path):
+    table = VersionedTable(spark, workspace(spark, "restarted"))
+    table.create(spark.range(0).schema)
+    spark.range(3).write.parquet(f"{tmp_path}/landing")
+    for attempt in ("a", "b"):
+        checkpoint = tmp_path / "checkpoint"
+        append_versions(file_stream(spark, f"{tmp_path}/landing", "parquet", "id long"), table, str(checkpoint))
+        checkpoint.rename(tmp_path / attempt)
+    assert table.read().count() == 6
+
+
 def test_pipeline_drop_mode_records_metrics(spark, customers):
     ws = workspace(spark, "metrics_test")
     pipe = BookstorePipeline(spark, f"{ws}/pipe")
