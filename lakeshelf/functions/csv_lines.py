@@ -2,8 +2,8 @@
 
 Rules: one trailing carriage return is removed; the header line and empty
 lines are skipped; fields split on ';' outside double quotes and lose their
-surrounding quotes; a line is good when it has exactly five fields and its
-price is empty or a decimal number.  Empty fields become NULL; nothing is
+surrounding quotes; a line is good when all its quotes are closed, it has
+exactly five fields and its price is empty or a decimal number.  Empty fields become NULL; nothing is
 trimmed or re-cased.  Everything is a regular-expression column expression,
 so parsing runs in the JVM next to the scan.
 """
@@ -46,7 +46,9 @@ def parse_catalog_lines(lines: DataFrame, line_col: str = "line",
     n_fields = F.size("_fields")
     price_txt = F.get(F.col("_fields"), 4)
     price_ok = (price_txt == "") | price_txt.rlike(_DECIMAL)
-    reason = (F.when(n_fields != 5, F.concat(F.lit("expected 5 fields, got "), n_fields.cast("string")))
+    quotes = F.regexp_count("_text", F.lit('"'))
+    reason = (F.when(quotes % 2 == 1, F.lit("a quote is never closed"))
+              .when(n_fields != 5, F.concat(F.lit("expected 5 fields, got "), n_fields.cast("string")))
               .when(~price_ok, F.lit("price is not a decimal number")))
     staged = staged.withColumn("_reason", reason)
 

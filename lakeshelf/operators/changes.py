@@ -46,13 +46,14 @@ def rows_to_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
                    condition: Column | None = None) -> DataFrame:
     """The source rows an insert-only MERGE adds: passing the condition, no equal keys in the target.
 
-    Every copy of a qualifying row is kept.  NULL keys never match, so such
-    source rows always qualify.  The key-only projection of the target keeps
+    Every copy of a qualifying row is kept.  NULL keys count as equal, so a
+    rerun with the same source inserts nothing more.  The key-only projection of the target keeps
     the anti join's shuffle narrow.
     """
     src = source if condition is None else source.filter(F.coalesce(condition, F.lit(False)))
-    known = target.select(*keys)
-    return src.join(known, list(keys), "left_anti").select(*target.columns)
+    known = target.select(*[F.col(k).alias(f"_known_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys]
+    return src.join(known, same, "left_anti").select(*target.columns)
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str],

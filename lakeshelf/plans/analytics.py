@@ -182,13 +182,13 @@ def book_quantities_pivot(orders: DataFrame, catalog: DataFrame,
                           books: list[str] = LISTED_BOOKS) -> DataFrame:
     """Per customer of the catalog-matched lines, quantities of the listed books, one column each.
 
-    Quantities are summed per (customer, book) before the pivot, and the
-    value list is given, so the pivot needs no extra job to find its columns.
+    Each column is a sum over its own book's lines, so rows are summed per
+    customer before they are shuffled.
     """
     lines = order_lines(orders, "customer_id")
     matched = lines.join(catalog.select("book_id"), "book_id", "inner")
-    per_book = matched.groupBy("customer_id", "book_id").agg(F.sum("line_quantity").alias("q"))
-    return per_book.groupBy("customer_id").pivot("book_id", books).agg(F.first("q"))
+    return matched.groupBy("customer_id").agg(*[
+        F.sum(F.when(F.col("book_id") == b, F.col("line_quantity"))).alias(b) for b in books])
 
 
 def transactions_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.operators.cdc import apply_changes, change_history
-from lakeshelf.plans.orders import clean_orders
-from lakeshelf.sources.tables import book_changes, book_orders, customer_accounts
+from lakeshelf.sources.tables import book_changes, book_orders
 
 BOOK_PAYLOAD = ["title", "author", "category", "price"]
 
@@ -80,9 +79,12 @@ def sales_view(cleaned: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def books_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unstored view: order lines of cleaned orders with the current book title."""
-    cleaned = clean_orders(book_orders(spark, tables_dir), customer_accounts(spark, tables_dir))
-    return sales_view(cleaned, current_books(book_changes(spark, tables_dir)))
+    """Unstored view: order lines of cleaned orders with the current book title.
+
+    The view shows no customer column, so orders aren't joined to customers.
+    """
+    valid = book_orders(spark, tables_dir).filter(F.col("order_id").isNotNull())
+    return sales_view(valid, current_books(book_changes(spark, tables_dir)))
 
 
 BOOKS_SALES_SQL = f"""

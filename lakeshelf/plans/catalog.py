@@ -49,15 +49,16 @@ def parse_update_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def catalog_update_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_update_lines_parse(spark: SparkSession, tables_dir: str,
+                               quarantine: str | None = None) -> DataFrame:
     """Parse new catalog export lines; bad lines go to a quarantine table.
 
     Returns the good rows.  The quarantine table (file_name, line_no, line,
-    reason) is written under the job's workspace folder.
+    reason) is written to ``quarantine``, by default a new folder of the job's
+    workspace.
     """
     good, bad = parse_update_lines(catalog_update_lines(spark, tables_dir))
-    quarantine = workspace(spark, "catalog_quarantine")
-    bad.write.mode("errorifexists").parquet(quarantine)
+    bad.write.mode("errorifexists").parquet(quarantine or workspace(spark, "catalog_quarantine"))
     return good
 
 

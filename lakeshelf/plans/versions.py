@@ -10,9 +10,8 @@ from lakeshelf.session import workspace
 from lakeshelf.sources.tables import BOOK_SCHEMA, book_catalog, book_orders
 from lakeshelf.tables.versioned import VersionedTable
 
-# Clustered files hold about this many bytes; small enough that test-sized
-# tables still span several files.
-CLUSTER_FILE_BYTES = 256 * 1024
+# Clustered files hold about this many bytes.
+CLUSTER_FILE_BYTES = 128 * 1024 * 1024
 
 
 def author_price_bump(table: VersionedTable) -> int:

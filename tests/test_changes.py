@@ -55,15 +55,14 @@ def test_insert_only_merge_is_idempotent_and_keeps_copies(spark):
         ("B1", "T1 new", "CS"),      # same id, other title: inserted
         ("B3", "T3", "CS"), ("B3", "T3", "CS"),  # repeated line: inserted twice
         ("B4", "T4", "Fiction"),     # fails the condition
-        (None, "T5", "CS"),          # NULL key never matches: inserted
+        (None, "T5", "CS"),          # not in the target: inserted
     ], BOOKS)
     cond = F.col("category") == "CS"
     once = merge_insert_only(target, source, ["book_id", "title"], cond)
     assert once.count() == 2 + 4
     assert sorted(r.title for r in once.filter(F.col("book_id") == "B3").collect()) == ["T3", "T3"]
     twice = merge_insert_only(once, source, ["book_id", "title"], cond)
-    # Only the NULL-key row is inserted again: NULL keys never match.
-    assert twice.count() == once.count() + 1
+    assert twice.count() == once.count()
 
 
 CUST = "customer_id STRING, email STRING, profile STRING, updated STRING"
