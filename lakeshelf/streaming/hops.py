@@ -27,15 +27,20 @@ from lakeshelf.plans.orders import daily_customer_books, enrich_silver
 from lakeshelf.sources.tables import BOOK_CHANGE_SCHEMA, ORDER_COLUMNS
 from lakeshelf.session import unique_name
 from lakeshelf.streaming.io import (
-    AVAILABLE_NOW, append_files, file_stream, replace_versions, run, sql_on_stream,
+    AVAILABLE_NOW, append_files, append_versions, file_stream, replace_versions, run, sql_on_stream,
     stored_schema)
 from lakeshelf.tables.versioned import VersionedTable
 
 
-def ingest_files(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint: str,
+def ingest_files(spark: SparkSession, landing_dir: str, target: str | VersionedTable, checkpoint: str,
                  schema_location: str, fmt: str = "parquet", with_lineage: bool = False,
                  trigger: str = AVAILABLE_NOW, options: dict | None = None) -> None:
-    """Load each new file of a landing folder once into an append-only table folder.
+    """Load each new file of a landing folder once into an append-only table.
+
+    ``target`` is a versioned table, created on the first run, or a folder for
+    Spark's file sink.  With a versioned table, removing the checkpoint and
+    running again loads every file again; the file sink takes the first
+    batches of a new checkpoint for replays and skips them.
 
     The schema is inferred on the first run and stored at ``schema_location``;
     the checkpoint records which files were loaded.  With ``with_lineage``,
@@ -47,7 +52,12 @@ def ingest_files(spark: SparkSession, landing_dir: str, target_dir: str, checkpo
         stream = stream.select(*schema.fieldNames(),
                                F.current_timestamp().alias("arrival_time"),
                                F.col("_metadata.file_path").alias("source_file"))
-    append_files(stream, target_dir, checkpoint, trigger=trigger)
+    if isinstance(target, str):
+        append_files(stream, target, checkpoint, trigger=trigger)
+        return
+    if not target.exists():
+        target.create(stream.schema)
+    append_versions(stream, target, checkpoint, trigger)
 
 
 def read_folder_stream(spark: SparkSession, folder: str) -> DataFrame:

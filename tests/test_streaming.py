@@ -63,15 +63,18 @@ def test_multi_hop_restart_equals_batch(spark, customers):
     assert gold.latest_version() == versions_before  # rerun without input changes nothing
 
 
-def test_ingest_reloads_after_progress_is_removed(spark):
+def test_ingest_reloads_after_progress_is_removed(spark, tmp_path):
     ws = workspace(spark, "autoload_test")
+    table, checkpoint = VersionedTable(spark, f"{ws}/out"), tmp_path / "checkpoint"
     land(spark, f"{ws}/landing", orders_rows(0, 4))
-    hops.ingest_files(spark, f"{ws}/landing", f"{ws}/out", f"{ws}/ck1", f"{ws}/schema")
-    hops.ingest_files(spark, f"{ws}/landing", f"{ws}/out", f"{ws}/ck1", f"{ws}/schema")
-    assert spark.read.parquet(f"{ws}/out").count() == 4
-    # A new progress record (checkpoint) reads every file again into a new table.
-    hops.ingest_files(spark, f"{ws}/landing", f"{ws}/out2", f"{ws}/ck2", f"{ws}/schema")
-    assert spark.read.parquet(f"{ws}/out2").count() == 4
+    for _ in range(2):
+        hops.ingest_files(spark, f"{ws}/landing", table, str(checkpoint), f"{ws}/schema")
+        assert table.read().count() == 4
+    # Without its progress record the job loads every file again, new ones included.
+    checkpoint.rename(tmp_path / "removed")
+    land(spark, f"{ws}/landing", orders_rows(10, 1))
+    hops.ingest_files(spark, f"{ws}/landing", table, str(checkpoint), f"{ws}/schema")
+    assert table.read().count() == 9
 
 
 CHANGES = "book_id STRING, title STRING, author STRING, category STRING, price DOUBLE, " \
