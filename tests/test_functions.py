@@ -10,6 +10,7 @@ from lakeshelf.functions.email import (
     create_site_type_function, drop_function, email_url, site_type)
 from lakeshelf.functions.json import json_path, profile_struct
 from lakeshelf.functions.time import utc_date, utc_day_start, utc_month
+from lakeshelf.plans.catalog import catalog_update_lines_parse
 from lakeshelf.sources.tables import catalog_update_lines
 
 
@@ -147,3 +148,14 @@ def test_distinct_flattened(spark):
                                "ids array<array<string>>")
     got = [r[0] for r in df.select(distinct_flattened("ids")).collect()]
     assert got == [["a", "b", None], [], None]
+
+
+def test_lines_with_an_unclosed_quote_go_to_the_quarantine(spark, tmp_path):
+    # Lines made up for the test.
+    lines = [("f", 1, '"B1;T;A;C;1'), ("f", 2, 'B2;"T;T";A;C;1')]
+    spark.createDataFrame(lines, "file_name STRING, line_no INT, line STRING").write.parquet(
+        f"{tmp_path}/catalog_update_lines.parquet")
+    good = catalog_update_lines_parse(spark, str(tmp_path), f"{tmp_path}/quarantine")
+    assert [r.book_id for r in good.collect()] == ["B2"]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == [
+        ("f", 1, '"B1;T;A;C;1', "a quote is never closed")]

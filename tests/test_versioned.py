@@ -4,6 +4,7 @@ import math
 
 import pytest
 from compare import bag as rows_bag
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from lakeshelf.plans import versions
@@ -192,3 +193,23 @@ def test_merges_rewrite_only_touched_files(spark):
     c.insert_only(src, ["book_id", "title"])
     assert sorted(tuple(r) for r in c.read().collect()) == [("B1", "T1"), ("B2", "T2"), ("B2", "T2")]
     assert c.history().filter(F.col("operation") == "MERGE").count() == 2
+
+
+def test_append_after_an_interrupted_write_publishes_its_own_rows(spark):
+    table = VersionedTable(spark, workspace(spark, "interrupted"))
+    table.create(spark.range(3))
+    # A write that died after moving its snapshot and before its log row.
+    spark.range(90, 99).write.parquet(f"{table.data_dir}/snapshot=1")
+    table.append(spark.range(10, 12))
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 10, 11]
+
+
+def test_a_version_replaced_just_now_survives_expiry(spark, monkeypatch):
+    table = VersionedTable(spark, workspace(spark, "retained"))
+    table.create(spark.range(3))
+    table.overwrite(spark.range(5))
+    first, second = table._entries()
+    long_ago = Row(**{**first.asDict(), "written_us": 0})
+    monkeypatch.setattr(table, "_entries", lambda: [long_ago, second])
+    assert table.expire().count() == 0
+    assert table.read(0).count() == 3
