@@ -45,9 +45,13 @@ def latest_change_state(changes: DataFrame, key: str, seq: str, status: str,
 
 def fold_state(state: DataFrame, batch_state: DataFrame, key: str) -> DataFrame:
     """Merge a batch's per-key winners into the stored tombstone state."""
-    cols = [c for c in state.columns if c != key]
-    both = state.unionByName(batch_state)
-    return (both.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias(WIN))
+    return winners(state.unionByName(batch_state), key)
+
+
+def winners(states: DataFrame, key: str) -> DataFrame:
+    """One row per key from the winners of several batches: the greatest wins again."""
+    cols = [c for c in states.columns if c != key]
+    return (states.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias(WIN))
             .select(key, f"{WIN}.*"))
 
 

@@ -13,7 +13,8 @@ from lakeshelf.sources.tables import BOOK_COLUMNS, BOOK_SCHEMA, book_catalog, ca
 from lakeshelf.tables.catalog import (
     create_schema, create_views, describe_schema, save_external, save_managed, table_location,
     view_scopes)
-from lakeshelf.tables.versioned import VersionedTable, path_exists
+from lakeshelf.tables.log import path_exists
+from lakeshelf.tables.versioned import VersionedTable
 
 CS_CATEGORY = "Computer Science"
 

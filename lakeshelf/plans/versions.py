@@ -61,7 +61,7 @@ def table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expire_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expire with zero retention after the story: the removed data files."""
     table = catalog_version_story(spark, tables_dir)
-    return table.expire(0, allow_short_retention=True)
+    return table.expire(0, allow_short_retention=True).where("removed").select("path")
 
 
 def orders_table(spark: SparkSession, tables_dir: str) -> VersionedTable:

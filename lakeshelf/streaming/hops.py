@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.arrays import lines_subtotal
 from lakeshelf.functions.time import utc_day_start_of
-from lakeshelf.operators.cdc import current_rows, fold_state, latest_change_state
+from lakeshelf.operators.cdc import current_rows, latest_change_state, winners
 from lakeshelf.plans.analytics import earliest_copies
 from lakeshelf.plans.orders import daily_customer_books, enrich_silver
 from lakeshelf.sources.tables import BOOK_CHANGE_SCHEMA, ORDER_COLUMNS
 from lakeshelf.session import unique_name
 from lakeshelf.streaming.io import (
-    AVAILABLE_NOW, append_files, append_versions, file_stream, replace_versions, run, sql_on_stream,
+    AVAILABLE_NOW, append_files, append_versions, each_batch, file_stream, replace_versions, sql_on_stream,
     stored_schema)
 from lakeshelf.tables.versioned import VersionedTable
 
@@ -39,8 +39,8 @@ def ingest_files(spark: SparkSession, landing_dir: str, target: str | VersionedT
 
     ``target`` is a versioned table, created on the first run, or a folder for
     Spark's file sink.  With a versioned table, removing the checkpoint and
-    running again loads every file again; the file sink takes the first
-    batches of a new checkpoint for replays and skips them.
+    running again loads every file again; a sink folder refuses a new
+    checkpoint.
 
     The schema is inferred on the first run and stored at ``schema_location``;
     the checkpoint records which files were loaded.  With ``with_lineage``,
@@ -98,22 +98,14 @@ def unique_orders_hop(spark: SparkSession, orders: DataFrame, table: VersionedTa
     the ids seen across restarts.  Files are read in file-number order, so a
     redelivery in a later file never replaces the kept copy.
     """
-    query_id = checkpoint
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(query_id, batch_id):
-            return
+    def publish(batch: DataFrame, query_id: str, batch_id: int) -> None:
         earliest = earliest_copies(batch)
         if not table.exists():
             table.create(earliest.schema)
         new = earliest.join(table.read().select("order_id"), "order_id", "left_anti")
-        table.append(new, "STREAMING UPDATE", by_position=False,
-                     query_id=query_id, batch_id=batch_id)
+        table.append(new, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
 
-    writer = orders.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW \
-        else writer.trigger(processingTime=trigger)
-    run(writer.start(), trigger)
+    each_batch(orders, table, publish, checkpoint, trigger)
 
 
 def books_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint: str,
@@ -125,67 +117,35 @@ def books_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpo
 
 
 BOOK_PAYLOAD = ["title", "author", "category", "price"]
-STATE_BUCKETS = 16
-_BUCKETS_NOTE = "keyed state in {n} hash buckets"
-
-
-def _state_buckets(state: VersionedTable, requested: int) -> int:
-    """The bucket count the state was built with (it must never change), else ``requested``."""
-    if state.exists():
-        note = state.comment() or ""
-        if note.startswith("keyed state in "):
-            return int(note.split()[3])
-    return requested
-
-
-def books_silver(spark: SparkSession, changes: DataFrame, state: VersionedTable, checkpoint: str,
-                 trigger: str = AVAILABLE_NOW, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Apply a change-feed stream to a keyed state table; returns the live books.
-
-    Each micro-batch is reduced to one winning change per key, then folded
-    into the stored state, which keeps deleted keys with their sequence
-    value.  The state is split into hash buckets of the key: a batch reads
-    and rewrites only the buckets its keys fall in, so the cost of a batch
-    follows the batch, not the whole table.  Choose ``buckets`` so that one
-    bucket holds a few hundred MB of state; the count is recorded with the
-    table on its first write and kept from then on.  The fold is a ``max``,
-    so a replayed or re-ordered batch gives the same state.
+
+
+def books_silver(spark: SparkSession, changes: DataFrame | VersionedTable, state: VersionedTable,
+                 checkpoint: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
+    """Apply a change feed to a keyed state table; returns the live books.
+
+    Each micro-batch is reduced to one winning change per key, deletes
+    included, and appended to the state; readers take the winner of the
+    winners.  So a batch costs what its own rows cost.  Once appended rows
+    outnumber those of the last rewrite, the state is rewritten with one row
+    per key, which keeps it within twice that size.  The fold is a ``max``, so
+    a replayed or re-ordered batch gives the same books.
     """
-    query_id = checkpoint
-    buckets = _state_buckets(state, buckets)
-
-    def bucket_of(df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", F.pmod(F.xxhash64("book_id"), F.lit(buckets)))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if state.has_batch(query_id, batch_id):
-            return
-        batch_state = bucket_of(latest_change_state(
-            batch, "book_id", "row_time", "row_status", BOOK_PAYLOAD)).persist()
-        try:
-            touched = [r[0] for r in batch_state.select("_bucket").distinct().collect()]
-            if not touched:
-                return
-            fresh = batch_state.drop("_bucket")
-            if state.exists():
-                fresh = fold_state(state.read_partitions("_bucket", touched), fresh, "book_id")
-            new_state = bucket_of(fresh).repartition("_bucket")
-            state.overwrite_partitions(new_state, "_bucket", "STREAMING UPDATE",
-                                       query_id=query_id, batch_id=batch_id,
-                                       comment=_BUCKETS_NOTE.format(n=buckets))
-        finally:
-            batch_state.unpersist()
-
-    writer = changes.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW \
-        else writer.trigger(processingTime=trigger)
-    run(writer.start(), trigger)
+    def publish(rows: DataFrame, query_id: str, batch_id: int) -> None:
+        won = latest_change_state(rows, "book_id", "row_time", "row_status", BOOK_PAYLOAD)
+        if state.exists():
+            state.append(won, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
+        else:
+            state.create(won, operation="STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
+        if state.num_rows() > 2 * state.rewritten_rows():
+            state.overwrite(winners(state.read(), "book_id"), "OPTIMIZE")
+
+    each_batch(changes, state, publish, checkpoint, trigger)
     return live_books(state)
 
 
 def live_books(state: VersionedTable) -> DataFrame:
     """The current books of a change-applied state table (tombstones hidden)."""
-    return current_rows(state.read(), "book_id", BOOK_PAYLOAD)
+    return current_rows(winners(state.read(), "book_id"), "book_id", BOOK_PAYLOAD)
 
 
 def author_counts_stream(spark: SparkSession, catalog_stream: DataFrame, table: VersionedTable,

@@ -6,12 +6,14 @@ Sources
     never change a running stream (the stored schema wins until reset).
   * ``file_stream``: each new file of a folder is read exactly once; the
     checkpoint's file log remembers what was read.
-  * ``table_stream``: a versioned table read as a stream of its appended
-    snapshots.
+  * a versioned table can take a stream's place in ``each_batch``: its log is
+    streamed, so rows arrive once they are published and never before.
 
 Sinks
   * ``append_files``: Spark's file sink, exactly-once through its own
     metadata log; downstream streams and batch reads see committed files only.
+  * ``each_batch``: a function of each micro-batch's rows, skipped for batches
+    that its target table already holds.
   * ``append_versions``: one appended table version per micro-batch, skipped
     if the batch was already published (a replayed batch adds nothing).
   * ``replace_versions``: complete-mode results written as a full snapshot
@@ -25,11 +27,14 @@ backlog is processed, then is stopped.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshelf.tables.versioned import VersionedTable, is_folder, path_exists, write_new_file
+from lakeshelf.tables.log import is_folder, path_exists, read_small_file, write_new_file
+from lakeshelf.tables.versioned import LOG_SCHEMA, VersionedTable
 
 AVAILABLE_NOW = "available_now"
 
@@ -39,8 +44,7 @@ def stored_schema(spark: SparkSession, source_dir: str, fmt: str, schema_locatio
     """The schema stored at ``schema_location``, inferred from ``source_dir`` on first use."""
     target = f"{schema_location.rstrip('/')}/schema.json"
     if path_exists(spark, target):
-        text = spark.read.text(target).first()[0]
-        return T.StructType.fromJson(json.loads(text))
+        return T.StructType.fromJson(json.loads(read_small_file(spark, target)))
     schema = spark.read.format(fmt).options(**(options or {})).load(source_dir).schema
     write_new_file(spark, target, schema.json() + "\n")
     return schema
@@ -68,19 +72,6 @@ def table_file_stream(spark: SparkSession, tables_dir: str, name: str,
             .parquet(tables_dir))
 
 
-def table_stream(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    """Rows appended to a versioned table, as a stream.
-
-    Each table write lands as a new snapshot folder, which the file source
-    picks up once.  Tables read this way must only be appended to: a full
-    rewrite would be read as new rows.
-    """
-    table.check_append_only()
-    schema = table.schema()
-    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").parquet(table.data_dir))
-
-
 def sql_on_stream(spark: SparkSession, stream: DataFrame, view: str, query: str) -> DataFrame:
     """Run SQL over a stream through a temp view; the result is again a stream."""
     stream.createOrReplaceTempView(view)
@@ -111,12 +102,42 @@ def stored_query_id(spark: SparkSession, checkpoint: str) -> str:
     It survives restarts and changes with a new checkpoint at the same path,
     so batches of a query that starts over are never taken for replays.
     """
-    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return json.loads(read_small_file(spark, f"{checkpoint}/metadata"))["id"]
+
+
+def each_batch(source: DataFrame | VersionedTable, target: VersionedTable,
+               publish: Callable[[DataFrame, str, int], None], checkpoint: str,
+               trigger: str = AVAILABLE_NOW, output_mode: str = "append") -> StreamingQuery:
+    """Call ``publish(rows, query_id, batch_id)`` for each micro-batch that ``target`` lacks.
+
+    ``source`` is a stream, or a versioned table whose appended rows are read
+    as they are published; such a table must only be appended to.
+    """
+    stream, rows_of = source, lambda batch: batch
+    if isinstance(source, VersionedTable):
+        stream = source.spark.readStream.schema(LOG_SCHEMA).json(source.log.folder)
+        rows_of = source.appended
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        query_id = stored_query_id(batch.sparkSession, checkpoint)
+        if not target.has_batch(query_id, batch_id):
+            publish(rows_of(batch), query_id, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(step).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, trigger).start(), trigger)
 
 
 def append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  trigger: str = AVAILABLE_NOW, query_name: str | None = None) -> StreamingQuery:
-    """Append a stream to a folder with Spark's exactly-once file sink, until drained."""
+    """Append a stream to a folder with Spark's exactly-once file sink, until drained.
+
+    The sink numbers batches by folder and would take the first batches of a
+    new checkpoint for replays and skip them, so a folder that already holds
+    another checkpoint's batches is refused.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_spark_metadata") and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{path} was written with another checkpoint; start over in a new folder")
     writer = (df.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     if query_name:
@@ -127,29 +148,16 @@ def append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 def append_versions(df: DataFrame, table: VersionedTable, checkpoint: str,
                     trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Append each micro-batch to a versioned table as one version, once per batch id."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        query_id = stored_query_id(batch.sparkSession, checkpoint)
-        if table.has_batch(query_id, batch_id):
-            return
-        table.append(batch, "STREAMING UPDATE", by_position=False,
-                     query_id=query_id, batch_id=batch_id)
+    def publish(rows: DataFrame, query_id: str, batch_id: int) -> None:
+        table.append(rows, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
 
-    writer = df.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return run(_trigger(writer, trigger).start(), trigger)
+    return each_batch(df, table, publish, checkpoint, trigger)
 
 
 def replace_versions(df: DataFrame, table: VersionedTable, checkpoint: str,
                      trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Write a complete-mode aggregate as a full new table version each micro-batch."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        query_id = stored_query_id(batch.sparkSession, checkpoint)
-        if table.has_batch(query_id, batch_id):
-            return
-        if table.exists():
-            table.overwrite(batch, "STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
-        else:
-            table.create(batch, operation="STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
-
-    writer = (df.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    return run(_trigger(writer, trigger).start(), trigger)
+    def publish(rows: DataFrame, query_id: str, batch_id: int) -> None:
+        table.overwrite(rows, "STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
+
+    return each_batch(df, table, publish, checkpoint, trigger, "complete")

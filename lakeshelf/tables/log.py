@@ -1,0 +1,86 @@
+"""Numbered records as small JSON files: ``<folder>/000000000007.json``.
+
+Records are numbered from 0 without gaps, so the last one is found by asking
+for a few file names instead of reading or listing the folder.  A record
+appears whole or not at all, and a number is never given twice.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from bisect import bisect_left
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet; readers never see a part of it."""
+    target, fs = hadoop_path(spark, path)
+    draft, _ = hadoop_path(spark, f"{target.getParent()}/.{target.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    context = spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(
+        getattr(spark.sparkContext._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context.rename(fs.makeQualified(draft), fs.makeQualified(target), no_overwrite)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    p, fs = hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+class NumberedLog:
+    """The records of one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._known = 0  # no record below this number is missing
+
+    def path(self, number: int) -> str:
+        return f"{self.folder}/{number:012d}.json"
+
+    def has(self, number: int) -> bool:
+        return number >= 0 and path_exists(self.spark, self.path(number))
+
+    def size(self) -> int:
+        """How many records there are, which is also the next number."""
+        step = 1
+        while self.has(self._known + step - 1):
+            step *= 2
+        free = range(self._known + step // 2, self._known + step)
+        self._known = free.start + bisect_left(free, True, key=lambda n: not self.has(n))
+        return self._known
+
+    def read(self, number: int) -> dict:
+        return json.loads(read_small_file(self.spark, self.path(number)))
+
+    def add(self, number: int, record: dict) -> None:
+        """Write record ``number``; fails if another writer was first."""
+        write_new_file(self.spark, self.path(number), json.dumps(record) + "\n")

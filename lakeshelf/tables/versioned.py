@@ -2,25 +2,17 @@
 
 Layout of a table folder::
 
-    <path>/data/snapshot=<n>/part-*.parquet            rows written by write n
-    <path>/data/snapshot=<n>/<col>=<v>/part-*.parquet  a partitioned write n
-    <path>/_log/<n>.json                               one row describing version n
-    <path>/_expired/...                                what expiries removed
-
-Every data write is an ordinary distributed Spark write into a staging
-folder, moved to ``data/snapshot=<n>``.  A version exists only once its log
-file is created (exclusively, so two writers cannot publish the same
-number); a write that fails before that publishes nothing.
-
-A version is the list of *parts* (folders or files under ``data/``) in its
-log row: an append lists the previous parts plus its own snapshot, a full
-rewrite lists only its own, a restore lists the parts of the restored
-version without copying data, an update, delete or upsert merge replaces
-only the files holding a touched row, and a partition overwrite replaces only the
-partitions it wrote (``snapshot=<n>/<col>=<v>``) and keeps the others.
-
-The log holds one small row per version, so it is the only thing read to
-the Spark driver; table rows never are.
+    <path>/data/<version>-<attempt>/part-*.parquet   rows of one write
+    <path>/_log/<version>.json                       one record per version
+
+A write is an ordinary Spark write into a folder of its own, and its version
+exists once the log record that names this folder does.  A write that dies
+before that leaves a folder that no record names, so its rows are never read.
+
+A record has a fixed size.  It tells which writes the version is made of as
+ranges of version numbers: an append extends the last range, a rewrite starts
+a new one, and a restore repeats the ranges of the restored version.  Updates,
+deletes and merges are plans over the current rows, saved as a rewrite.
 """
 
 from __future__ import annotations
@@ -29,36 +21,20 @@ import datetime as dt
 import json
 import math
 import uuid
-from urllib.parse import urlparse
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshelf.functions.zorder import z_value
-from lakeshelf.operators.changes import (
-    apply_updates, delete_where, plan_upsert, rows_to_insert, update_where)
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("base_version", T.LongType()),
-    T.StructField("snapshots", T.ArrayType(T.LongType())),
-    T.StructField("parts", T.ArrayType(T.StringType())),
-    T.StructField("operation", T.StringType()),
-    T.StructField("written_at", T.TimestampType()),
-    T.StructField("rows_written", T.LongType()),
-    T.StructField("num_rows", T.LongType()),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("comment", T.StringType()),
-    T.StructField("query_id", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("metrics", T.StringType()),
-])
+from lakeshelf.operators.changes import delete_where, merge_update_insert, rows_to_insert, update_where
+from lakeshelf.tables.log import NumberedLog, hadoop_path
 
+LOG_SCHEMA = ("version BIGINT, operation STRING, written_at TIMESTAMP, rows_written BIGINT, num_rows BIGINT, "
+              "ranges ARRAY<ARRAY<BIGINT>>, folder STRING, comment STRING, metrics STRING")
 DEFAULT_RETENTION_HOURS = 168.0
-_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class VersionNotFound(LookupError):
@@ -69,49 +45,6 @@ class SchemaMismatch(ValueError):
     """A write does not fit the table's schema."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that must not exist yet (a second writer of the same path fails)."""
-    p, fs = _hadoop_path(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def _snapshot_of(part: str) -> int:
-    return int(part.split("/", 1)[0].split("=", 1)[1])
-
-
-def _partition_of(part: str) -> str | None:
-    return part.split("/", 1)[1] if "/" in part else None
-
-
-def _inside(path: str, folder: str) -> bool:
-    return path == folder or path.startswith(folder + "/")
-
-
-def _overlaps(a: str, b: str) -> bool:
-    """Whether two parts share files (one is, or lies inside, the other)."""
-    return _inside(a, b) or _inside(b, a)
-
-
 class VersionedTable:
     """A table folder with numbered versions; one writer at a time."""
 
@@ -119,196 +52,144 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.data_dir = f"{self.path}/data"
-        self.log_dir = f"{self.path}/_log"
-        self.expired_dir = f"{self.path}/_expired"
-        self._cache: list | None = None
+        self.log = NumberedLog(spark, f"{self.path}/_log")
+        self._written: set[str] = set()
 
     # ---- log -------------------------------------------------------------
-    def _entries(self) -> list:
-        if self._cache is not None:
-            return self._cache
-        if not path_exists(self.spark, self.log_dir):
-            return []
-        rows = (self.spark.read.schema(LOG_SCHEMA)
-                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-                .option("timestampFormat", _TS_FORMAT)
-                .json(self.log_dir)
-                .withColumn("written_us", F.unix_micros("written_at")).collect())
-        self._cache = sorted(rows, key=lambda r: r.version)
-        return self._cache
-
-    def refresh(self) -> None:
-        """Forget the cached log, e.g. after another writer published a version."""
-        self._cache = None
-
     def exists(self) -> bool:
-        return bool(self._entries())
+        return self.log.has(0)
 
     def latest_version(self) -> int:
-        entries = self._entries()
-        if not entries:
+        if not self.exists():
             raise VersionNotFound(f"no table at {self.path}")
-        return entries[-1].version
+        return self.log.size() - 1
 
-    def _entry(self, version: int | None):
-        entries = self._entries()
-        if not entries:
-            raise VersionNotFound(f"no table at {self.path}")
-        if version is None:
-            return entries[-1]
-        for e in entries:
-            if e.version == version:
-                return e
-        raise VersionNotFound(f"version {version} of {self.path} does not exist")
-
-    def _expired_parts(self) -> set[str]:
-        ids = self.expired_dir + "/parts"
-        if not path_exists(self.spark, ids):
-            return set()
-        rows = (self.spark.read.schema("parts ARRAY<STRING>")
-                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-                .json(ids).select(F.explode("parts").alias("p")).distinct().collect())
-        return {r.p for r in rows}
-
-    def _commit(self, operation: str, parts: Sequence[str], rows_written: int,
-                num_rows: int, schema: T.StructType, comment: str | None = None,
-                query_id: str | None = None, batch_id: int | None = None,
-                version: int | None = None, metrics: dict | None = None) -> int:
-        entries = self._entries()
-        if version is None:
-            version = entries[-1].version + 1 if entries else 0
-        now = dt.datetime.now(dt.timezone.utc)
-        if entries and entries[-1].written_us is not None:
-            last = _EPOCH + dt.timedelta(microseconds=entries[-1].written_us)
-            now = max(now, last + dt.timedelta(milliseconds=1))
-        snapshots = sorted({_snapshot_of(p) for p in parts})
-        row = {
-            "version": version, "base_version": snapshots[0] if snapshots else version,
-            "snapshots": snapshots, "parts": list(parts), "operation": operation,
-            "written_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
-            "rows_written": rows_written, "num_rows": num_rows, "schema_json": schema.json(),
-            "comment": comment, "query_id": query_id, "batch_id": batch_id,
-            "metrics": json.dumps(metrics) if metrics is not None else None,
-        }
-        write_new_file(self.spark, f"{self.log_dir}/{version:012d}.json", json.dumps(row) + "\n")
-        self._cache = None
-        return version
+    def _record(self, version: int | None = None) -> dict:
+        latest = self.latest_version()
+        if version is not None and not 0 <= version <= latest:
+            raise VersionNotFound(f"version {version} of {self.path} does not exist")
+        return self.log.read(latest if version is None else version)
+
+    def history(self) -> DataFrame:
+        """One row per version: version, operation, written_at, rows_written, and more."""
+        return self.spark.read.schema(LOG_SCHEMA).json(self.log.folder)
 
-    # ---- reads -------------------------------------------------------------
     def schema(self, version: int | None = None) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self._entry(version).schema_json))
+        return T.StructType.fromJson(self._record(version)["schema"])
 
-    def _parts(self, version: int | None = None) -> list[str]:
-        e = self._entry(version)
-        expired = self._expired_parts()
-        if any(_overlaps(p, x) for p in e.parts for x in expired):
-            raise VersionNotFound(
-                f"version {e.version} of {self.path} was expired; its files were removed")
-        return list(e.parts)
+    def comment(self) -> str | None:
+        """The table comment recorded with the latest version."""
+        return self._record()["comment"]
 
-    def snapshot_paths(self, version: int | None = None) -> list[str]:
-        """The folders holding the files of ``version`` (default: the latest)."""
-        return [f"{self.data_dir}/{p}" for p in self._parts(version)]
+    def num_rows(self) -> int:
+        return self._record()["num_rows"]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest)."""
-        e = self._entry(version)
-        schema = T.StructType.fromJson(json.loads(e.schema_json))
-        paths = self.snapshot_paths(e.version)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_partitions(self, column: str, values: Iterable) -> DataFrame:
-        """The current rows of the given partitions of a partition-overwritten table."""
-        e = self._entry(None)
-        schema = T.StructType.fromJson(json.loads(e.schema_json))
-        wanted = {f"{column}={v}" for v in values}
-        paths = [f"{self.data_dir}/{p}" for p in self._parts() if _partition_of(p) in wanted]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def rewritten_rows(self) -> int:
+        """Rows that the last rewrite wrote; later versions only appended."""
+        return self.log.read(self._record()["ranges"][0][0])["rows_written"]
 
-    def check_append_only(self) -> None:
-        """Raise if any version after the first replaced rows instead of appending them.
+    def has_batch(self, query_id: str, batch_id: int) -> bool:
+        """Whether a streaming batch was already published (Spark may deliver the last one twice)."""
+        return self.exists() and self._record()["batches"].get(query_id, -1) >= batch_id
 
-        A stream over the table's files would read a rewrite as new rows.
-        """
-        entries = self._entries()
-        for prev, cur in zip(entries, entries[1:]):
-            if not set(prev.parts) <= set(cur.parts):
-                raise ValueError(
-                    f"version {cur.version} of {self.path} ({cur.operation}) rewrote the table; "
-                    "it cannot be read as a stream of appended rows")
+    # ---- reads -------------------------------------------------------------
+    def _folders(self, record: dict) -> list[str]:
+        """The folders that hold the rows of a version."""
+        if record["ranges"] == [[record["version"]] * 2]:
+            names = [record["folder"]]
+        else:
+            within = [F.col("version").between(first, last) for first, last in record["ranges"]]
+            chosen = within[0]
+            for other in within[1:]:
+                chosen |= other
+            names = [r.folder for r in self.history().where(chosen).select("folder").collect()]
+        return [f"{self.data_dir}/{n}" for n in names if n]
+
+    def _rows(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def history(self) -> DataFrame:
-        """One row per version: version, operation, written_at, rows_written, and more."""
-        return (self.spark.read.schema(LOG_SCHEMA)
-                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-                .option("timestampFormat", _TS_FORMAT).json(self.log_dir))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version`` (default: the latest)."""
+        record = self._record(version)
+        try:
+            return self._rows(self._folders(record), T.StructType.fromJson(record["schema"]))
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise VersionNotFound(f"version {record['version']} of {self.path} was expired") from err
+
+    def create_view(self, name: str) -> None:
+        """Let SQL of this session read the current version as ``name``."""
+        self.read().createOrReplaceTempView(name)
+
+    def appended(self, records: DataFrame) -> DataFrame:
+        """The rows that the given log records added, for streams over the log.
+
+        Raises if one of them rewrote the table: its rows are not new ones.
+        """
+        found = records.select("version", "operation", "ranges", "folder").collect()
+        for r in found:
+            if r.version and (r.ranges[0][0] == r.version or r.ranges[-1][1] != r.version):
+                raise ValueError(f"version {r.version} of {self.path} ({r.operation}) rewrote the table; "
+                                 "it cannot be read as a stream of appended rows")
+        return self._rows([f"{self.data_dir}/{r.folder}" for r in found if r.folder], self.schema())
 
     def detail(self) -> DataFrame:
         """Data files, their total size and the row count of the current version."""
-        e = self._entry(None)
-        paths = self.snapshot_paths(e.version)
-        if not paths:
-            return self.spark.createDataFrame(
-                [(0, 0, e.num_rows)], "num_files BIGINT, size_in_bytes BIGINT, num_rows BIGINT")
-        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                 .option("recursiveFileLookup", "true").load(paths).select("path", "length"))
-        return files.agg(F.count(F.lit(1)).alias("num_files"),
-                         F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("size_in_bytes"),
-                         F.lit(e.num_rows).cast("bigint").alias("num_rows"))
-
-    # ---- writes ------------------------------------------------------------
-    def _write_snapshot(self, df: DataFrame, version: int,
-                        partition_by: str | None = None) -> int:
-        """Write rows into a staging folder, then move it to ``data/snapshot=<version>``.
-
-        Readers of the data folder (including file streams) never see a
-        partly written snapshot.  Returns the number of rows written.
-        """
-        obs = Observation()
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(staging)
-        target = f"{self.data_dir}/snapshot={version}"
-        src, fs = _hadoop_path(self.spark, staging)
-        dst, _ = _hadoop_path(self.spark, target)
-        fs.mkdirs(dst.getParent())
-        if fs.exists(dst) or not fs.rename(src, dst):
-            raise FileExistsError(f"could not publish {target}; another writer may have used it")
-        return int(obs.get.get("rows") or 0)
-
-    def has_batch(self, query_id: str, batch_id: int) -> bool:
-        """Whether a streaming batch was already published (Spark may deliver one twice)."""
-        return any(e.query_id == query_id and e.batch_id == batch_id for e in self._entries())
+        record = self._record()
+        return self._files(self._folders(record)).agg(
+            F.count("*").alias("num_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("size_in_bytes"),
+            F.lit(record["num_rows"]).cast("bigint").alias("num_rows"))
 
-    def _next_version(self) -> int:
-        """The next free version number.
+    def _files(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], "path STRING, length BIGINT")
+        return (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                .load(list(folders)).select("path", "length"))
 
-        A write that died before its log row left a snapshot behind; its
-        number is passed over, so its rows are never published.
-        """
-        entries = self._entries()
-        version = entries[-1].version + 1 if entries else 0
-        while path_exists(self.spark, f"{self.data_dir}/snapshot={version}"):
-            version += 1
+    # ---- writes ------------------------------------------------------------
+    def _publish(self, operation: str, data: DataFrame | None, schema: T.StructType, keep_rows: bool = False,
+                 comment: str | None = None, query_id: str | None = None, batch_id: int | None = None,
+                 metrics: Callable[[], dict] | None = None, restored: dict | None = None) -> int:
+        """Write ``data`` to a new folder and add the record that makes it a version."""
+        last = self._record() if self.exists() else None
+        version = last["version"] + 1 if last else 0
+        folder, rows = None, 0
+        if data is not None:
+            folder, counted = f"{version:012d}-{uuid.uuid4().hex}", Observation()
+            self._written.add(folder)
+            data.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self.data_dir}/{folder}")
+            rows = int(counted.get.get("rows") or 0)
+        ranges, total = [[version, version]], rows
+        if keep_rows and last:
+            *earlier, (first, until) = last["ranges"]
+            ranges = [*earlier, [first, version]] if until == version - 1 else [*last["ranges"], *ranges]
+            total += last["num_rows"]
+        if restored:
+            ranges, total, rows = restored["ranges"], restored["num_rows"], restored["num_rows"]
+        now = dt.datetime.now(dt.timezone.utc)
+        if last:
+            now = max(now, dt.datetime.fromisoformat(last["written_at"]) + dt.timedelta(milliseconds=1))
+        batches = dict(last["batches"]) if last else {}
+        if query_id is not None:
+            batches[query_id] = batch_id
+        self.log.add(version, {
+            "version": version, "operation": operation, "written_at": now.isoformat(timespec="microseconds"),
+            "rows_written": rows, "num_rows": total, "ranges": ranges, "folder": folder,
+            "comment": comment if comment is not None or not last else last["comment"],
+            "metrics": json.dumps(metrics()) if metrics else None, "batches": batches, "schema": schema.jsonValue()})
         return version
 
-    def create(self, schema: T.StructType | DataFrame, comment: str | None = None,
-               operation: str = "CREATE", query_id: str | None = None,
-               batch_id: int | None = None) -> int:
+    def create(self, schema: T.StructType | DataFrame, comment: str | None = None, operation: str = "CREATE",
+               query_id: str | None = None, batch_id: int | None = None) -> int:
         """Version 0: an empty table with ``schema``, or a table holding ``schema``'s rows."""
         if self.exists():
             raise FileExistsError(f"table already exists at {self.path}")
-        if isinstance(schema, DataFrame):
-            rows = self._write_snapshot(schema, 0)
-            return self._commit(operation, ["snapshot=0"], rows, rows, schema.schema, comment,
-                                query_id, batch_id, version=0)
-        return self._commit(operation, [], 0, 0, schema, comment, query_id, batch_id, version=0)
+        data = schema if isinstance(schema, DataFrame) else None
+        return self._publish(operation, data, schema if data is None else data.schema, comment=comment,
+                             query_id=query_id, batch_id=batch_id)
 
     def _conform(self, df: DataFrame, schema: T.StructType) -> DataFrame:
         if len(df.columns) != len(schema.fields):
@@ -321,200 +202,48 @@ class VersionedTable:
     def append(self, df: DataFrame, operation: str = "WRITE", by_position: bool = True,
                query_id: str | None = None, batch_id: int | None = None,
                metrics: Callable[[], dict] | None = None) -> int:
-        """INSERT INTO: add rows as a new snapshot; earlier rows stay where they are.
+        """INSERT INTO: add rows; earlier rows stay where they are.
 
         ``metrics`` is called after the rows are written (observed counters
-        are filled by then) and its result is stored in the same log row, so
+        are filled by then) and its result is stored in the same record, so
         the rows and their metrics are published together or not at all.
         """
-        e = self._entry(None)
-        schema = T.StructType.fromJson(json.loads(e.schema_json))
+        schema = self.schema()
         data = self._conform(df, schema) if by_position else df.select(*schema.fieldNames())
-        v = self._next_version()
-        rows = self._write_snapshot(data, v)
-        return self._commit(operation, list(e.parts) + [f"snapshot={v}"], rows,
-                            e.num_rows + rows, schema, e.comment, query_id, batch_id, version=v,
-                            metrics=metrics() if metrics else None)
-
-    def recorded_metrics(self) -> list[dict]:
-        """The metrics stored with each version, oldest first (small: one per version)."""
-        return [json.loads(e.metrics) for e in self._entries() if e.metrics]
+        return self._publish(operation, data, schema, keep_rows=True, query_id=query_id, batch_id=batch_id,
+                             metrics=metrics)
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", keep_schema: bool = True,
-                  comment: str | None = None, query_id: str | None = None,
-                  batch_id: int | None = None) -> int:
+                  comment: str | None = None, query_id: str | None = None, batch_id: int | None = None) -> int:
         """Replace all rows.  ``keep_schema`` is INSERT OVERWRITE; otherwise CREATE OR REPLACE."""
-        entries = self._entries()
-        if entries and keep_schema:
-            schema = T.StructType.fromJson(json.loads(entries[-1].schema_json))
-            data = self._conform(df, schema)
-        else:
-            schema, data = df.schema, df
-        prev_comment = entries[-1].comment if entries else None
-        v = self._next_version()
-        rows = self._write_snapshot(data, v)
-        return self._commit(operation, [f"snapshot={v}"], rows, rows, schema,
-                            comment if comment is not None else prev_comment,
-                            query_id, batch_id, version=v)
-
-    def overwrite_partitions(self, df: DataFrame, column: str, operation: str = "WRITE",
-                             query_id: str | None = None, batch_id: int | None = None,
-                             comment: str | None = None) -> int:
-        """Replace only the partitions (values of ``column``) present in ``df``.
-
-        The partition column is not stored in the files; untouched partitions
-        keep their files, so a write costs the touched partitions only.  A
-        table written this way must be written this way from its first rows.
-        """
-        entries = self._entries()
-        prev_parts = list(entries[-1].parts) if entries else []
-        if any(_partition_of(p) is None for p in prev_parts):
-            raise ValueError(f"{self.path} holds unpartitioned snapshots")
-        schema = df.drop(column).schema
-        v = self._next_version()
-        rows = self._write_snapshot(df, v, partition_by=column)
-        root, fs = _hadoop_path(self.spark, f"{self.data_dir}/snapshot={v}")
-        touched = sorted(s.getPath().getName() for s in fs.listStatus(root)
-                         if s.isDirectory() and s.getPath().getName().startswith(f"{column}="))
-        replaced = [p for p in prev_parts if _partition_of(p) in set(touched)]
-        replaced_rows = (self.spark.read.schema(schema)
-                         .parquet(*[f"{self.data_dir}/{p}" for p in replaced]).count()
-                         if replaced else 0)
-        kept = [p for p in prev_parts if p not in set(replaced)]
-        prev_rows = entries[-1].num_rows if entries else 0
-        return self._commit(operation, kept + [f"snapshot={v}/{t}" for t in touched], rows,
-                            prev_rows - replaced_rows + rows, schema,
-                            entries[-1].comment if entries else comment, query_id, batch_id,
-                            version=v)
-
-    def comment(self) -> str | None:
-        """The table comment recorded with the latest version."""
-        return self._entry(None).comment
+        data = self._conform(df, self.schema()) if keep_schema and self.exists() else df
+        return self._publish(operation, data, data.schema, comment=comment, query_id=query_id, batch_id=batch_id)
 
     def update(self, predicate: Column, assignments: Mapping[str, Column]) -> int:
-        """UPDATE ... WHERE: rewrite only the data files holding matching rows."""
-        return self._rewrite_touched(
-            lambda rows: rows.filter(F.coalesce(predicate, F.lit(False))),
-            lambda rows: update_where(rows, predicate, assignments), "UPDATE")
+        """UPDATE ... WHERE, saved as a new version."""
+        return self.overwrite(update_where(self.read(), predicate, assignments), "UPDATE")
 
     def delete(self, predicate: Column) -> int:
-        """DELETE ... WHERE: rewrite only the data files holding matching rows."""
-        return self._rewrite_touched(
-            lambda rows: rows.filter(F.coalesce(predicate, F.lit(False))),
-            lambda rows: delete_where(rows, predicate), "DELETE")
+        """DELETE ... WHERE, saved as a new version."""
+        return self.overwrite(delete_where(self.read(), predicate), "DELETE")
 
     def merge_upsert(self, source: DataFrame, key: str, matched_condition: Column,
                      update_columns: Sequence[str]) -> int:
         """MERGE with update-when-matched and insert-when-not-matched, as one new version.
 
-        Only the files holding a target row that gets updated are rewritten;
-        the inserted rows go into the same new snapshot.  Raises
-        MergeConflictError, publishing nothing, on an ambiguous match.
+        Raises MergeConflictError, publishing nothing, on an ambiguous match.
         """
-        updates, inserts = plan_upsert(self.read(), source, key, matched_condition,
-                                       update_columns)
-        return self._rewrite_touched(
-            lambda rows: rows.join(updates.select(key), key, "left_semi"),
-            lambda rows: apply_updates(rows, updates, key, update_columns),
-            "MERGE", extra=inserts)
-
-    def insert_only(self, source: DataFrame, keys: Sequence[str],
-                    condition: Column | None = None) -> int:
+        return self.overwrite(
+            merge_update_insert(self.read(), source, key, matched_condition, update_columns), "MERGE")
+
+    def insert_only(self, source: DataFrame, keys: Sequence[str], condition: Column | None = None) -> int:
         """MERGE with insert-when-not-matched only: an append of the qualifying source rows."""
         return self.append(rows_to_insert(self.read(), source, keys, condition), "MERGE")
 
-    def _relative(self, uri: str) -> str:
-        """A data file's path relative to ``data/``, from the URI Spark reports."""
-        root = urlparse(self._qualified(self.data_dir)).path.rstrip("/")
-        path = urlparse(uri).path
-        if not path.startswith(root + "/"):
-            raise ValueError(f"{uri} is not inside {self.data_dir}")
-        return path[len(root) + 1:]
-
-    def _qualified(self, path: str) -> str:
-        p, fs = _hadoop_path(self.spark, path)
-        return str(fs.makeQualified(p).toString())
-
-    def _files_of(self, part: str) -> list[str]:
-        """The data files of a part folder, relative to ``data/``."""
-        root, fs = _hadoop_path(self.spark, f"{self.data_dir}/{part}")
-        files, listing = [], fs.listFiles(root, True)
-        while listing.hasNext():
-            path = listing.next().getPath()
-            name = path.getName()
-            if name.endswith(".parquet") and not name.startswith((".", "_")):
-                files.append(self._relative(str(path.toString())))
-        return files
-
-    def _rewrite_touched(self, find: Callable[[DataFrame], DataFrame],
-                         rewrite: Callable[[DataFrame], DataFrame], operation: str,
-                         extra: DataFrame | None = None) -> int:
-        """Copy-on-write at file level: only files holding a touched row are rewritten.
-
-        ``find`` narrows the current rows (which carry their file path) to
-        the touched ones: a filter is pushed down to the Parquet reader, so
-        row groups whose statistics exclude a match are skipped; only the
-        distinct file paths come back.  The rows of those files go through
-        ``rewrite`` (plus ``extra`` rows) into a new snapshot; every other
-        file stays in the version as it is.  ``rows_written`` is the row
-        count of the new version; the metrics record what was rewritten.
-        """
-        e = self._entry(None)
-        schema = T.StructType.fromJson(json.loads(e.schema_json))
-        parts = self._parts()
-        if any(_partition_of(p) and not p.endswith(".parquet") for p in parts):
-            data = rewrite(self.read())
-            if extra is not None:
-                data = data.unionByName(extra)
-            return self.overwrite(data, operation)
-        touched: set[str] = set()
-        if parts:
-            current = self.read().withColumn("_file", F.col("_metadata.file_path"))
-            hits = find(current).select("_file").distinct().collect()
-            touched = {self._relative(r._file) for r in hits}
-        v = self._next_version()
-        if not touched and extra is None:
-            return self._commit(operation, parts, e.num_rows, e.num_rows, schema, e.comment,
-                                version=v, metrics={"files_rewritten": 0, "rows_rewritten": 0})
-        kept: list[str] = []
-        for part in parts:
-            if part in touched:
-                continue
-            if not part.endswith(".parquet") and any(t.startswith(part + "/") for t in touched):
-                kept.extend(f for f in self._files_of(part) if f not in touched)
-            else:
-                kept.append(part)
-        if touched:
-            old_rows = self.spark.read.schema(schema).parquet(
-                *[f"{self.data_dir}/{t}" for t in sorted(touched)])
-            rewritten = old_rows.count()
-            new_rows = rewrite(old_rows).select(*schema.fieldNames())
-        else:
-            rewritten, new_rows = 0, None
-        if extra is not None:
-            extra_rows = extra.select(*schema.fieldNames())
-            new_rows = extra_rows if new_rows is None else new_rows.unionByName(extra_rows)
-        written = self._write_snapshot(new_rows, v)
-        num_rows = e.num_rows - rewritten + written
-        return self._commit(operation, kept + [f"snapshot={v}"], num_rows, num_rows, schema,
-                            e.comment, version=v,
-                            metrics={"files_rewritten": len(touched), "rows_rewritten": rewritten})
-
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version; no data is copied."""
-        e = self._entry(version)
-        parts = self._parts(version)
-        return self._commit("RESTORE", parts, e.num_rows, e.num_rows,
-                            T.StructType.fromJson(json.loads(e.schema_json)), e.comment)
-
-    def _size_in_bytes(self) -> int:
-        paths = self.snapshot_paths()
-        if not paths:
-            return 0
-        total = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                 .option("recursiveFileLookup", "true")
-                 .load(paths).agg(F.sum("length")).first()[0])
-        return int(total or 0)
+        self.read(version)  # fails if its files are gone
+        return self._publish("RESTORE", None, self.schema(version), restored=self._record(version))
 
     def compact(self, target_file_bytes: int = 128 * 1024 * 1024,
                 cluster_by: Sequence[str] = (), tie_breakers: Sequence[str] = (),
@@ -528,7 +257,7 @@ class VersionedTable:
         With ``zorder_by`` (numeric, date or timestamp columns), rows are
         ordered by their Z-value, so files are narrow in every listed column.
         """
-        n_files = max(1, math.ceil(self._size_in_bytes() / target_file_bytes))
+        n_files = max(1, math.ceil(self.detail().first().size_in_bytes / target_file_bytes))
         df = self.read()
         if zorder_by:
             keys = ["_z", *tie_breakers]
@@ -541,50 +270,50 @@ class VersionedTable:
             data = df.coalesce(n_files)
         return self.overwrite(data, "OPTIMIZE")
 
+    # ---- expiry ------------------------------------------------------------
+    def _unneeded_folders(self, cutoff: dt.datetime) -> list[str]:
+        """Data folders that no version current since ``cutoff`` reads, leftovers of dead writes included."""
+        log = (self.history().select("version", "ranges", "folder", F.unix_micros("written_at").alias("at"))
+               .orderBy("version").collect())
+        cutoff_us = int(cutoff.timestamp() * 1_000_000)
+        retained = [log[-1], *(r for r, successor in zip(log, log[1:]) if successor.at >= cutoff_us)]
+        reach: dict[int, int] = {}
+        for first, last in (pair for r in retained for pair in r.ranges):
+            reach[first] = max(last, reach.get(first, last))
+        needed = {r.folder for r in log if any(a <= r.version <= b for a, b in reach.items())}
+        published = {r.folder for r in log}
+        root, fs = hadoop_path(self.spark, self.data_dir)
+        found = fs.listStatus(root) if fs.exists(root) else []
+        # A folder without a record may belong to a write that is still going on.
+        return sorted(s.getPath().getName() for s in found if s.getPath().getName() not in needed and (
+            s.getPath().getName() in published or s.getModificationTime() * 1000 < cutoff_us))
+
     def expire(self, retain_hours: float = DEFAULT_RETENTION_HOURS,
                allow_short_retention: bool = False) -> DataFrame:
-        """VACUUM: remove data folders that no retained version needs.
+        """VACUUM: find data files that no retained version needs and remove those written here.
 
         Retained versions are the current one and those that were current
-        within ``retain_hours``: a version's time runs from its replacement.  A retention below the default needs
-        ``allow_short_retention``, because it makes older versions
-        unreadable.  Only folders named in this table's own log are removed.
-        Returns the removed file paths (the list is kept in the table folder).
+        within ``retain_hours``: a version's time runs from its replacement.
+        A retention below the default needs ``allow_short_retention``, because
+        it makes older versions unreadable.
+
+        Returns ``path`` and ``removed`` for each unneeded file.  Only files
+        that this object wrote are removed.  For files of other runs the list
+        tells what can go; removing them is left to whoever owns the storage.
         """
         if retain_hours < DEFAULT_RETENTION_HOURS and not allow_short_retention:
             raise ValueError(
                 f"retention of {retain_hours} hours is below the safe default of "
                 f"{DEFAULT_RETENTION_HOURS}; pass allow_short_retention=True to expire anyway")
-        entries = self._entries()
-        if not entries:
-            raise VersionNotFound(f"no table at {self.path}")
-        cutoff = dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=retain_hours)
-        cutoff_us = (cutoff - _EPOCH) // dt.timedelta(microseconds=1)
-        retained = [entries[-1]] + [
-            e for e, successor in zip(entries, entries[1:]) if successor.written_us >= cutoff_us]
-        needed = {p for e in retained for p in e.parts}
-        expired = self._expired_parts()
-        drop: set[str] = set()
-        for p in {p for e in entries for p in e.parts}:
-            if any(_inside(p, n) for n in needed) or any(_inside(p, x) for x in expired):
-                continue
-            if any(_inside(n, p) for n in needed):
-                # A folder part with some files still needed: remove only the others.
-                drop.update(f for f in self._files_of(p)
-                            if not any(_inside(f, n) for n in needed))
-                continue
-            snapshot = p.split("/", 1)[0]
-            drop.add(p if any(_inside(n, snapshot) for n in needed) else snapshot)
-        run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-        if not drop:
-            return self.spark.createDataFrame([], "path STRING")
-        dirs = [f"{self.data_dir}/{p}" for p in sorted(drop)]
-        listing_path = f"{self.expired_dir}/files/{run_id}"
-        (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-         .load(dirs).select("path").write.mode("errorifexists").parquet(listing_path))
-        write_new_file(self.spark, f"{self.expired_dir}/parts/{run_id}.json",
-                       json.dumps({"parts": sorted(drop)}) + "\n")
-        for d in dirs:
-            p, fs = _hadoop_path(self.spark, d)
+        self.latest_version()
+        now = dt.datetime.now(dt.timezone.utc)
+        unneeded = self._unneeded_folders(now - dt.timedelta(hours=retain_hours))
+        own = [name for name in unneeded if name in self._written]
+        files = self._files([f"{self.data_dir}/{name}" for name in unneeded])
+        listing = f"{self.path}/_expired/{now:%Y%m%dT%H%M%S%f}"
+        folder = F.element_at(F.split("path", "/"), -2)
+        files.select("path", folder.isin(own).alias("removed")).write.parquet(listing)
+        for name in own:
+            p, fs = hadoop_path(self.spark, f"{self.data_dir}/{name}")
             fs.delete(p, True)
-        return self.spark.read.parquet(listing_path)
+        return self.spark.read.parquet(listing)

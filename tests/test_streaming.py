@@ -12,7 +12,7 @@ from lakeshelf.plans.orders import daily_customer_books_from_orders
 from lakeshelf.session import workspace
 from lakeshelf.sources.tables import ORDER_SCHEMA
 from lakeshelf.streaming import hops, jobs
-from lakeshelf.streaming.io import append_versions, file_stream
+from lakeshelf.streaming.io import append_files, append_versions, file_stream
 from lakeshelf.streaming.pipeline import BookstorePipeline
 from lakeshelf.tables.versioned import VersionedTable
 
@@ -110,6 +110,8 @@ def test_pipeline_fail_mode_publishes_nothing(spark, customers):
         pipe.refresh_orders_cleaned(stream, action=FAIL)
     assert pipe.orders_cleaned.read().count() == 0
     assert pipe.orders_cleaned.latest_version() == 0
+    record = pipe.refreshes().where("dataset = 'orders_cleaned'").first()
+    assert record.status == "failed" and "valid_order_number" in record.error and record.rows == 0
 
 
 def test_fail_mode_checks_all_micro_batches_before_it_publishes(spark, customers):
@@ -164,18 +166,39 @@ def test_pipeline_drop_mode_records_metrics(spark, customers):
     assert cleaned.filter(F.col("country") == "France").count() == 5
 
 
-def test_state_keeps_its_bucket_count(spark):
-    ws = workspace(spark, "cdc_buckets")
+def test_state_is_folded_when_it_has_doubled(spark):
+    ws = workspace(spark, "cdc_folds")
     t = dt.datetime(2025, 1, 1)
     state = VersionedTable(spark, f"{ws}/state")
-    first = [("B1", "a", "Au", "CS", 1.0, "INSERT", t), ("B2", "b", "Au", "CS", 2.0, "INSERT", t)]
-    later = [("B1", "a2", "Au", "CS", 1.5, "UPDATE", t + dt.timedelta(hours=1))]
-    for rows, buckets in ((first, 4), (later, 8)):
+    for hour in range(5):
+        rows = [(b, f"{b} at {hour}", "Au", "CS", 1.0, "UPDATE", t + dt.timedelta(hours=hour)) for b in ("B1", "B2")]
         spark.createDataFrame(rows, CHANGES).write.mode("append").parquet(f"{ws}/feed")
-        stream = file_stream(spark, f"{ws}/feed", "parquet", CHANGES)
-        live = hops.books_silver(spark, stream, state, f"{ws}/ck", buckets=buckets)
-    assert state.comment() == "keyed state in 4 hash buckets"
-    assert sorted((r.book_id, r.title) for r in live.collect()) == [("B1", "a2"), ("B2", "b")]
+        live = hops.books_silver(spark, file_stream(spark, f"{ws}/feed", "parquet", CHANGES), state, f"{ws}/ck")
+        assert state.num_rows() <= 4
+    assert sorted((r.book_id, r.title) for r in live.collect()) == [("B1", "B1 at 4"), ("B2", "B2 at 4")]
+
+
+def test_streams_read_published_rows_only(spark, customers):
+    pipe = BookstorePipeline(spark, workspace(spark, "published"))
+    pipe.refresh_customers(customers)
+    pipe.orders_raw.create(spark.createDataFrame(orders_rows(0, 3), ORDER_SCHEMA))
+    # A write that died before its log record.
+    spark.createDataFrame(orders_rows(50, 9), ORDER_SCHEMA).write.parquet(f"{pipe.orders_raw.data_dir}/000000000001-dead")
+    for expected in (3, 5):
+        assert pipe.refresh_orders_cleaned().read().count() == expected
+        pipe.orders_raw.append(spark.createDataFrame(orders_rows(10, 2), ORDER_SCHEMA))
+    pipe.orders_raw.overwrite(pipe.orders_raw.read())
+    with pytest.raises(Exception, match="rewrote the table"):
+        pipe.refresh_orders_cleaned()
+
+
+def test_a_sink_folder_refuses_another_checkpoint(spark):
+    ws = workspace(spark, "sink_folder")
+    land(spark, f"{ws}/landing", orders_rows(0, 2))
+    stream = file_stream(spark, f"{ws}/landing", "parquet", ORDER_SCHEMA)
+    append_files(stream, f"{ws}/out", f"{ws}/first")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        append_files(stream, f"{ws}/out", f"{ws}/second")
 
 
 def test_pipeline_warn_mode_keeps_every_row(spark, customers):
@@ -215,3 +238,7 @@ def test_whole_pipeline_refresh_twice_adds_nothing(spark, customers):
     assert pipe.orders_raw.latest_version() == raw_version
     assert first["orders_raw"] == 5 and first["orders_cleaned"] == 4
     assert first["books_sales"] == 4 and first["author_counts_state"] == 1
+    # Refreshes that found no new input are on record too.
+    assert {r["count"] for r in pipe.refreshes().groupBy("dataset").count().collect()} == {2}
+    assert "t_books_sales" in pipe.create_views("t_")
+    assert spark.sql("SELECT count(*) FROM t_orders_cleaned JOIN t_customers USING (customer_id)").first()[0] == 4

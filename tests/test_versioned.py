@@ -4,9 +4,10 @@ import math
 
 import pytest
 from compare import bag as rows_bag
-from pyspark.sql import Row
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from lakeshelf.operators.changes import MergeConflictError
 from lakeshelf.plans import versions
 from lakeshelf.session import workspace
 from lakeshelf.sources.tables import book_catalog, book_orders
@@ -45,8 +46,8 @@ def test_employee_version_story(spark):
         t.read(9)
     with pytest.raises(ValueError):
         t.expire(0)
-    removed = [r.path for r in t.expire(0, allow_short_retention=True).collect()]
-    assert removed and all("/snapshot=" in p for p in removed)
+    expired = t.expire(0, allow_short_retention=True).collect()
+    assert expired and all("/data/" in r.path and r.removed for r in expired)
     assert total(t.read()) == pytest.approx(11400.75)
     with pytest.raises(VersionNotFound):
         t.read(1)
@@ -92,24 +93,6 @@ def test_clustering_limits_files_per_customer(spark, sf001):
     assert bag(clustered) == bag(book_orders(spark, sf001))
 
 
-def test_partition_overwrite_keeps_untouched_partitions(spark):
-    t = VersionedTable(spark, workspace(spark, "partitioned"))
-    rows = "k STRING, v INT, b INT"
-    t.overwrite_partitions(spark.createDataFrame(
-        [("a", 1, 0), ("b", 2, 1), ("c", 3, 2)], rows), "b")
-    t.overwrite_partitions(spark.createDataFrame([("b", 20, 1), ("d", 40, 1)], rows), "b")
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 20), ("c", 3), ("d", 40)]
-    assert t.read().columns == ["k", "v"]
-    assert t.detail().first().num_rows == 4
-    assert sorted(tuple(r) for r in t.read_partitions("b", [1]).collect()) == [("b", 20), ("d", 40)]
-    assert sorted(tuple(r) for r in t.read(0).collect()) == [("a", 1), ("b", 2), ("c", 3)]
-    removed = [r.path for r in t.expire(0, allow_short_retention=True).collect()]
-    assert removed and all("snapshot=0/b=1" in p for p in removed)
-    with pytest.raises(VersionNotFound):
-        t.read(0)
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 20), ("c", 3), ("d", 40)]
-
-
 def test_zorder_narrows_files_in_every_column(spark):
     import random
     rng = random.Random(11)
@@ -131,43 +114,30 @@ def test_zorder_narrows_files_in_every_column(spark):
     assert after < 0.75 * before
 
 
-def test_update_and_delete_rewrite_only_touched_files(spark):
-    import json as _json
-    t = VersionedTable(spark, workspace(spark, "copy_on_write"))
-    rows = [(i, f"n{i}", float(i)) for i in range(400)]
-    t.create(spark.createDataFrame(rows, EMP).repartitionByRange(4, "id"))
-    files_before = set(t.read().select(F.col("_metadata.file_path")).distinct()
-                       .rdd.map(lambda r: r[0]).collect())
-    assert len(files_before) == 4
+def test_changes_and_merges_publish_whole_versions(spark):
+    t = VersionedTable(spark, workspace(spark, "changes"))
+    t.create(spark.createDataFrame([(i, f"n{i}", float(i)) for i in range(400)], EMP))
     t.update(F.col("id") == 7, {"salary": F.lit(-1.0)})
     t.delete(F.col("id") >= 390)
     t.delete(F.col("id") == 100000)  # matches nothing
     got = {r.id: r.salary for r in t.read().collect()}
     assert len(got) == 390 and got[7] == -1.0 and got[8] == 8.0
-    history = t.history().orderBy("version").collect()
-    rewrites = [_json.loads(h.metrics) for h in history[1:]]
-    assert [m["files_rewritten"] for m in rewrites] == [1, 1, 0]
-    assert [h.rows_written for h in history] == [400, 400, 390, 390]
-    files_after = set(t.read().select(F.col("_metadata.file_path")).distinct()
-                      .rdd.map(lambda r: r[0]).collect())
-    assert len(files_before & files_after) == 2  # two files never rewritten
-    assert t.detail().first().num_rows == 390
+    assert [h.rows_written for h in t.history().orderBy("version").collect()] == [400, 400, 390, 390]
     t.restore(0)
-    assert t.read().count() == 400
+    t.append(spark.createDataFrame([(999, "late", 1.0)], EMP))
+    assert t.read().count() == t.num_rows() == 401
     t.expire(0, allow_short_retention=True)
-    assert t.read().count() == 400
+    assert t.read().count() == 401
     with pytest.raises(VersionNotFound):
         t.read(2)
 
 
-def test_merges_rewrite_only_touched_files(spark):
-    import json as _json
-    from lakeshelf.operators.changes import MergeConflictError
+def test_merge_conflicts_publish_nothing(spark):
     schema = "customer_id STRING, email STRING, profile STRING, updated STRING"
-    # Customers made up for the test, in four files by key range.
+    # Customers made up for the test.
     target = [(f"C{i:03d}", None if i % 50 == 0 else f"c{i}@x.com", "p", "1") for i in range(200)]
-    t = VersionedTable(spark, workspace(spark, "merge_files"))
-    t.create(spark.createDataFrame(target, schema).repartitionByRange(4, "customer_id"))
+    t = VersionedTable(spark, workspace(spark, "merges"))
+    t.create(spark.createDataFrame(target, schema))
     updates = spark.createDataFrame([("C000", "new@x.com", "q", "2"),   # fills a missing email
                                      ("C001", "other@x.com", "q", "2"),  # has one: unchanged
                                      ("C900", "n@x.com", "q", "2")],     # new customer
@@ -177,39 +147,61 @@ def test_merges_rewrite_only_touched_files(spark):
     rows = {r.customer_id: (r.email, r.updated) for r in t.read().collect()}
     assert len(rows) == 201 and rows["C000"] == ("new@x.com", "2")
     assert rows["C001"] == ("c1@x.com", "1") and rows["C900"] == ("n@x.com", "2")
-    assert _json.loads(t.history().orderBy(F.desc("version")).first().metrics)[
-        "files_rewritten"] == 1
-    before = t.latest_version()
-    clash = spark.createDataFrame([("C050", "a@x.com", "q", "3"), ("C050", "b@x.com", "q", "3")],
-                                  schema)
+    clash = spark.createDataFrame([("C050", "a@x.com", "q", "3"), ("C050", "b@x.com", "q", "3")], schema)
     with pytest.raises(MergeConflictError):
         t.merge_upsert(clash, "customer_id", cond, ["email", "updated"])
-    assert t.latest_version() == before
-    books = "book_id STRING, title STRING"
-    c = VersionedTable(spark, workspace(spark, "insert_only"))
-    c.create(spark.createDataFrame([("B1", "T1")], books))
-    src = spark.createDataFrame([("B1", "T1"), ("B2", "T2"), ("B2", "T2")], books)
-    c.insert_only(src, ["book_id", "title"])
-    c.insert_only(src, ["book_id", "title"])
-    assert sorted(tuple(r) for r in c.read().collect()) == [("B1", "T1"), ("B2", "T2"), ("B2", "T2")]
-    assert c.history().filter(F.col("operation") == "MERGE").count() == 2
+    assert t.latest_version() == 1
+    books = VersionedTable(spark, workspace(spark, "insert_only"))
+    books.create(spark.createDataFrame([("B1", "T1")], "book_id STRING, title STRING"))
+    src = spark.createDataFrame([("B1", "T1"), ("B2", "T2"), ("B2", "T2")], "book_id STRING, title STRING")
+    for _ in range(2):
+        books.insert_only(src, ["book_id", "title"])
+    assert sorted(tuple(r) for r in books.read().collect()) == [("B1", "T1"), ("B2", "T2"), ("B2", "T2")]
 
 
 def test_append_after_an_interrupted_write_publishes_its_own_rows(spark):
     table = VersionedTable(spark, workspace(spark, "interrupted"))
     table.create(spark.range(3))
-    # A write that died after moving its snapshot and before its log row.
-    spark.range(90, 99).write.parquet(f"{table.data_dir}/snapshot=1")
+    # A write that died before its log record.
+    spark.range(90, 99).write.parquet(f"{table.data_dir}/000000000001-dead")
     table.append(spark.range(10, 12))
     assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 10, 11]
+    later = VersionedTable(spark, table.path)
+    later.overwrite(spark.range(1))
+    listed = later.expire(0, allow_short_retention=True).collect()
+    # Files of other runs, the dead write's among them, are reported and left alone.
+    assert any("-dead/" in r.path for r in listed) and not any(r.removed for r in listed)
+    assert table.read(1).count() == 5
 
 
-def test_a_version_replaced_just_now_survives_expiry(spark, monkeypatch):
+def test_a_version_replaced_just_now_survives_expiry(spark):
     table = VersionedTable(spark, workspace(spark, "retained"))
     table.create(spark.range(3))
-    table.overwrite(spark.range(5))
-    first, second = table._entries()
-    long_ago = Row(**{**first.asDict(), "written_us": 0})
-    monkeypatch.setattr(table, "_entries", lambda: [long_ago, second])
-    assert table.expire().count() == 0
-    assert table.read(0).count() == 3
+    first = table.log.read(0)
+    long_ago = VersionedTable(spark, workspace(spark, "written_long_ago"))
+    spark.range(3).write.parquet(f"{long_ago.data_dir}/{first['folder']}")
+    long_ago.log.add(0, {**first, "written_at": "2001-01-01T00:00:00.000000+00:00"})
+    long_ago.overwrite(spark.range(5))
+    assert long_ago.expire().count() == 0
+    assert long_ago.read(0).count() == 3
+
+
+def test_two_writers_cannot_publish_one_version(spark):
+    table = VersionedTable(spark, workspace(spark, "contended"))
+    table.create(spark.range(3))
+    record = table.log.read(0)
+    with pytest.raises(Py4JJavaError, match="FileAlreadyExists"):
+        table.log.add(0, {**record, "num_rows": 0})
+    assert table.log.read(0) == record
+
+
+def test_log_records_keep_their_size(spark):
+    table = VersionedTable(spark, workspace(spark, "appended"))
+    table.create(spark.range(1))
+    for _ in range(9):
+        table.append(spark.range(1))
+    sizes = {len(str(table.log.read(v))) for v in range(1, 10)}
+    assert max(sizes) - min(sizes) < 8
+    assert VersionedTable(spark, table.path).latest_version() == 9 and table.read().count() == 10
+    table.create_view("appended_rows")
+    assert spark.sql("SELECT count(*) FROM appended_rows").first()[0] == 10
