@@ -13,6 +13,7 @@ reads every whole text.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -172,7 +173,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
 
 def hash_fold(text: str | None) -> int:
     """Copies of a text share a fold, so none is predicted by a model that saw another."""
-    return sum((text or "")[:4000].encode()) % FOLDS
+    return zlib.crc32((text or "").encode()) % FOLDS
 
 
 def toxicity_scores(docs: DataFrame, chain: Chain | None, text_col: str = "text") -> DataFrame:
