@@ -1,18 +1,20 @@
 """The main text of web pages.
 
-Markup that names its role is taken at its word: what stands in an article (or
-else in the main element) is the text, and menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments are not.  Pages without such an
-element are judged by their host.  Their text is searched, together with that
-of the host's other pages, for long strings that recur; recurring strings are
-template text, and what occurs once is the page's own.  A host's pages are
-compared through sampled suffixes (see ``substrings``), so a host may have any
-number of them.
+Menus, headers, footers, sidebars, notices, adverts, forms and reader comments
+that their markup names are left out.  The rest of every page is compared with
+the host's other pages: long strings that most of them hold are template text.
+Articles are the text, or else the main element, or else the page.  Markup is taken at its word, so an article
+or main element keeps strings that recur; elsewhere template text goes.
+
+A string on at least half of a host's pages is on at least half of those in some
+batch.  Each batch names its own common strings, and only these are counted over
+all pages, so a host may have any number of them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.common import limit_batches, row_key, stored
-from lakeshelf.llm.substrings import repeated_spans
+from lakeshelf.llm.common import limit_batches, stored
+from lakeshelf.llm.substrings import _bytes_of
+from lakeshelf.llm.suffixes import BLOCK, mixed, prefix_hashes, stretch_hashes, suffix_runs
 
-#: Bytes from which a string that recurs on a host counts as template text.
+#: Bytes from which a string that a host's pages share counts as template text.
 TEMPLATE_BYTES = 40
+#: Share of a host's different pages that hold a template string; two pages at least.
+TEMPLATE_SHARE = 0.5
 
 CONTAINERS = {"article", "main"}
 DROPPED = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
@@ -40,20 +45,23 @@ PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|comments?|"
     r"replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|social|related|newsletter|subscribe)"
     r"(?:$|[\s_-])", re.IGNORECASE)
+#: Parts of a page; articles are numbered from 2.
+PAGE, MAIN = 0, 1
 
 
 class PageText(HTMLParser):
-    """Collects blocks of text, each with the kind of element that it stands in."""
+    """Collects blocks of text, each with the part of the page that it stands in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, str]] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.open: list[tuple[str, bool, int]] = []
+        self.blocks: list[tuple[int, str]] = []
         self.words: list[str] = []
+        self.articles = 0
 
     @property
-    def state(self) -> tuple[bool, str]:
-        return self.open[-1][1:] if self.open else (False, "")
+    def state(self) -> tuple[bool, int]:
+        return self.open[-1][1:] if self.open else (False, PAGE)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
@@ -67,14 +75,20 @@ class PageText(HTMLParser):
         if tag in VOID:
             self.words.append(" " if tag == "br" else "")
             return
-        if tag in CONTAINERS and not self.state[1]:
+        if tag in CONTAINERS and self.state[1] == PAGE:
             self.open = []  # whatever was left open before the text begins ends here
-        dropped, container = self.state
+        dropped, part = self.state
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
         role = next((v for k, v in attrs if k == "role"), None)
-        dropped = (dropped or tag in DROPPED or tag == "header" and not container or role in ROLES
-                   or tag not in CONTAINERS and tag not in ("html", "body") and bool(PARTS.search(named)))
-        self.open.append((tag, dropped, "article" if "article" in (tag, container) else tag if tag == "main" else container))
+        by_name = tag not in CONTAINERS and tag not in ("html", "body")
+        dropped = (dropped or tag in DROPPED or tag == "header" and part == PAGE or role in ROLES
+                   or by_name and bool(PARTS.search(named)))
+        if tag == "article" and part <= MAIN:
+            self.articles += 1
+            part = MAIN + self.articles
+        elif tag == "main" and part == PAGE:
+            part = MAIN
+        self.open.append((tag, dropped, part))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in DROPPED:
@@ -89,45 +103,159 @@ class PageText(HTMLParser):
             self.words.append(data)
 
 
-def page_blocks(html: str | None) -> tuple[list[str], bool]:
-    """A page's blocks of text, and whether its markup says that they are the main text."""
+def page_blocks(html: str | None) -> list[tuple[int, str]]:
+    """A page's blocks of text in order, each with its part of the page."""
     page = PageText()
     page.feed(html or "")
     page.close()
     page.end_block()
-    for container in ("article", "main"):
-        inside = [text for kind, text in page.blocks if kind == container]
-        if inside:
-            return inside, True
-    return [text for _, text in page.blocks], False
+    return page.blocks
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            texts, marked = zip(*(page_blocks(x.as_py()) for x in part.column("html")), strict=True)
+            pages = [page_blocks(x.as_py()) for x in part.column("html")]
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], pa.array(["\n".join(t) for t in texts], pa.string()), pa.array(marked, pa.bool_())],
-                [*part.schema.names[:-1], "text", "marked"])
-
-
-def without_spans(text: str, spans: list[dict]) -> str:
-    """``text`` without the words that lie wholly within byte ``spans``."""
-    data = text.encode()
-    covered = np.zeros(len(data), dtype=bool)
-    for span in spans:
-        covered[span["start"]:span["end"]] = True
-    blocks, at = [], 0
-    for block in data.split(b"\n"):
-        words = []
-        for word in block.split(b" "):
-            if not covered[at:at + len(word)].all():
-                words.append(word)
-            at += len(word) + 1
-        if words:
-            blocks.append(b" ".join(words))
-    return b"\n".join(blocks).decode()
+                [*part.columns[:-1], pa.array(["\n".join(t for _, t in p) for p in pages], pa.string()),
+                 pa.array([[k for k, _ in p] for p in pages], pa.list_(pa.int32()))],
+                [*part.schema.names[:-1], "text", "parts"])
+
+
+def _windows(data: np.ndarray) -> np.ndarray:
+    """The hash of the ``TEMPLATE_BYTES`` bytes from each place on."""
+    found = [np.zeros(0, np.uint64)]
+    for at in range(0, len(data) - TEMPLATE_BYTES + 1, BLOCK):
+        sums = prefix_hashes(data[at:at + BLOCK + TEMPLATE_BYTES - 1])
+        start = np.arange(len(sums) - TEMPLATE_BYTES)
+        found.append(stretch_hashes(sums, start, start + TEMPLATE_BYTES))
+    return np.concatenate(found)
+
+
+def _holders(strings: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different string, and how many pages hold it."""
+    order = np.lexsort((page, strings))
+    strings, page = strings[order], page[order]
+    new = np.append(True, strings[1:] != strings[:-1])
+    at = np.flatnonzero(new)
+    return order[at], np.add.reduceat((new | np.append(True, page[1:] != page[:-1])).astype(np.int64), at)
+
+
+def _count_strings(mode: str):
+    """Pages of a batch that hold each string, by host.
+
+    ``common`` gives the anchors (see ``suffixes``) that enough of the host's
+    pages in the batch hold, ``anchors`` all, and ``windows`` the whole strings
+    around the anchors in column ``strings``.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = _bytes_of(batch.column("data"))
+            runs = list(suffix_runs(data, bounds, TEMPLATE_BYTES))
+            if not runs:
+                continue
+            page, first, last, value, _ = (np.concatenate(x) for x in zip(*runs, strict=True))
+            scope = batch.column("scope").to_numpy()
+            host = scope.view(np.uint64)
+            if mode == "windows":
+                lists = batch.column("strings")
+                wanted = lists.flatten().to_numpy().view(np.uint64) ^ np.repeat(host, np.diff(lists.offsets.to_numpy()))
+                some = np.isin(mixed(value ^ host[page]), mixed(wanted))
+                page, first, n = page[some], first[some], (last - first + 1)[some]
+                if not len(page):
+                    continue
+                place = np.repeat(bounds[page] + first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                page, value = np.repeat(page, n), _windows(data)[place]
+            one, pages = _holders(mixed(value ^ host[page]), page)
+            if mode == "common":
+                _, which, size = np.unique(scope, return_inverse=True, return_counts=True)
+                enough = pages >= TEMPLATE_SHARE * size[which][page[one]]
+                one, pages = one[enough], pages[enough]
+            yield pa.RecordBatch.from_pydict({"scope": scope[page[one]], "string": value[one].view(np.int64), "pages": pages})
+    return count
+
+
+def template_strings(texts: DataFrame) -> DataFrame:
+    """Hashes of the strings that a host's pages share, for ``texts`` (row, scope, text).
+
+    Returns columns scope and ``strings``, one row for each host that has any.
+    Pages with equal texts count as one.
+    """
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    groups = stored(texts.groupBy("scope", "digest").agg(F.min("row").alias("first"), F.count("*").alias("n")), "page-groups")
+    hosts = stored(groups.groupBy("scope").agg(F.count("*").alias("n")).where("n > 1"), "page-hosts")
+    # Copies are few, so texts need not be shuffled to leave them out.
+    copied = stored(groups.where("n > 1").drop("n"), "copied-pages")
+    copies = stored(texts.select("scope", "digest", "row").join(copied, ["scope", "digest"]).where("row <> first")
+                    .select("row"), "page-copies")
+    compared = texts.join(copies, "row", "left_anti").join(hosts, "scope", "left_semi").select(
+        "scope", F.col("text").cast("binary").alias("data"))
+    schema = "scope long, string long, pages long"
+
+    def shared(counts: DataFrame, name: str) -> DataFrame:
+        total = counts.groupBy("scope", "string").agg(F.sum("pages").alias("pages")).join(hosts, "scope")
+        enough = total.where((F.col("pages") > 1) & (F.col("pages") >= F.col("n") * TEMPLATE_SHARE))
+        return stored(enough.groupBy("scope").agg(F.collect_list("string").alias("strings")), name)
+
+    common = stored(compared.mapInArrow(_count_strings("common"), schema).select("scope", "string").distinct(), "common-anchors")
+    anchors = shared(compared.mapInArrow(_count_strings("anchors"), schema).join(
+        common, ["scope", "string"], "left_semi"), "template-anchors")
+    return shared(compared.join(anchors, "scope").mapInArrow(_count_strings("windows"), schema), "template-strings")
+
+
+def own_words(block: bytes, template: np.ndarray) -> bytes:
+    """The words of a block that don't lie within template text.
+
+    A template string that ends in this block may take in its first words, as
+    many texts begin alike.  So part of a block goes only if it is long itself.
+    """
+    if template.all():
+        return b""
+    gone = np.zeros(len(block), dtype=bool)
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], template, [False]]).astype(np.int8)))
+    for start, end in edges.reshape(-1, 2):
+        gone[start:end] = end - start >= TEMPLATE_BYTES
+    words, at = [], 0
+    for word in block.split(b" "):
+        if not gone[at:at + len(word)].all():
+            words.append(word)
+        at += len(word) + 1
+    return b" ".join(words)
+
+
+def chosen_text(text: bytes, parts: list[int], template: np.ndarray) -> str:
+    """The blocks of articles, or else of the main element or the page; ``template`` marks the bytes of template text."""
+    blocks, size, at = [], Counter(), 0
+    for part, block in zip(parts, text.split(b"\n"), strict=False):
+        if part == PAGE and template[at:at + len(block)].any():
+            blocks.append((part, own_words(block, template[at:at + len(block)])))
+        else:
+            blocks.append((part, block))
+        size[part] += len(blocks[-1][1])
+        at += len(block) + 1
+    article = max((n for part, n in size.items() if part > MAIN), default=0)
+    if article:
+        kept = [block for part, block in blocks if part > MAIN]
+    elif size[MAIN]:
+        kept = [block for part, block in blocks if part == MAIN]
+    else:
+        kept = [block for part, block in blocks if part <= MAIN and block]
+    return b"\n".join(kept).decode()
+
+
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, bounds = _bytes_of(batch.column("data"))
+        texts = []
+        for i, (parts, strings) in enumerate(zip(batch.column("parts"), batch.column("strings"), strict=True)):
+            text = data[bounds[i]:bounds[i + 1]]
+            template = np.zeros(len(text), dtype=bool)
+            if strings.is_valid:
+                for at in np.flatnonzero(np.isin(_windows(text), strings.values.to_numpy().view(np.uint64))):
+                    template[at:at + TEMPLATE_BYTES] = True
+            texts.append(chosen_text(text.tobytes(), parts.as_py(), template))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -139,24 +267,13 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """
     limit_batches(pages.sparkSession)
     id_type, url_type = (pages.schema[c].dataType.simpleString() for c in (id_col, url_col))
-    key = row_key(id_col, html_col)
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), key.alias("key"),
+    host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.xxhash64(host).alias("scope"),
                         F.col(html_col).alias("html"))
-    key_type = rows.schema["key"].dataType.simpleString()
-    parsed = stored(rows.mapInArrow(
-        _parse, f"id {id_type}, url {url_type}, key {key_type}, text string, marked boolean"), "page-text")
-    unmarked = parsed.where("NOT marked AND text <> ''")
-    done = parsed.where("marked OR text = ''").select("id", "url", "text")
-    if not unmarked.isEmpty():
-        host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-        found = repeated_spans(unmarked.select("key", F.col("text").cast("binary").alias("data"),
-                                               F.xxhash64(host).alias("scope")), TEMPLATE_BYTES)
-        found = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-        @F.arrow_udf("string")
-        def unique_runs(texts: pa.Array, spans: pa.Array) -> pa.Array:
-            return pa.array([without_spans(t.as_py(), s.as_py() or []) for t, s in zip(texts, spans, strict=True)],
-                            pa.string())
-        done = done.unionByName(unmarked.join(found, "key", "left").select(
-            "id", "url", unique_runs("text", "spans").alias("text")))
-    return done.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
+    parsed = stored(rows.mapInArrow(_parse, f"id {id_type}, url {url_type}, scope long, text string, parts array<int>")
+                    .withColumn("row", F.monotonically_increasing_id()), "page-text")
+    template = template_strings(parsed.where("text <> ''").select("row", "scope", "text"))
+    found = parsed.join(template, "scope", "left").select(
+        "id", "url", F.col("text").cast("binary").alias("data"), "parts", "strings")
+    return found.mapInArrow(_choose, f"id {id_type}, url {url_type}, text string").select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

@@ -66,9 +66,6 @@ def _find_runs(length: int):
             if not parts:
                 continue
             own, first, last, gram, content = (np.concatenate(x) for x in zip(*parts, strict=True))
-            if "scope" in batch.schema.names:
-                scope = batch.column("scope").to_numpy().view(np.uint64)[own]
-                gram, content = mixed(gram ^ scope), mixed(content ^ scope)
             copies, leading = _once_each(content)
             # Repeats within the batch are settled here; one tuple of each goes on.
             text, start, end = (x[copies > 1] for x in (own, first, last + length))
@@ -165,8 +162,7 @@ def _compare_windows(length: int):
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Spans of repeated bytes for ``texts`` (key, data): columns key, start, end.
 
-    Spans of one text may overlap and come in any order.  With a column
-    ``scope`` (long) only texts of the same scope are compared.
+    Spans of one text may overlap and come in any order.
     """
     if length < MIN_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH} bytes")

@@ -220,6 +220,21 @@ def test_main_text_of_pages(spark):
                      3: menu, 4: "", 5: "", 6: ""}
 
 
+def texts_of(spark, pages):
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.main_text(table.repartition(3)).orderBy("page_id").collect()]
+
+
+def test_only_what_most_pages_of_a_host_share_is_template(spark):
+    menu, phrase = "Home of all the good things and more of them to read", "a phrase of some length that two of the pages hold"
+    own = [f"Page {i} says {hashlib.sha256(bytes([i])).hexdigest()}" for i in range(9)]
+    own[0] += f" {phrase}, and again {phrase}"
+    own[1] += f" {phrase}"
+    pages = [("http://a.b/", f"<div>{menu}</div><p>{text}") for text in own]
+    copies = [("http://c.d/", f"<p>{own[2]}")] * 3
+    assert texts_of(spark, pages + copies) == own + [own[2]] * 3
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(4)
 
