@@ -3,7 +3,9 @@
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments
 that their markup names are left out.  The rest of every page is compared with
 the host's other pages: long strings that most of them hold are template text.
-Articles are the text, or else the main element, or else the page.  Markup is taken at its word, so an article
+Then the page's parts are weighed.  Articles are the text, unless more of it
+stands in the main element or elsewhere on the page; articles beside a longer
+text are teasers, links or comments.  Markup is taken at its word, so an article
 or main element keeps strings that recur; elsewhere template text goes.
 
 A string on at least half of a host's pages is on at least half of those in some
@@ -45,6 +47,8 @@ PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|comments?|"
     r"replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|social|related|newsletter|subscribe)"
     r"(?:$|[\s_-])", re.IGNORECASE)
+#: Those whose articles are not the text either.
+ASIDES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus|sidebar|related)(?:$|[\s_-])", re.IGNORECASE)
 #: Parts of a page; articles are numbered from 2.
 PAGE, MAIN = 0, 1
 
@@ -54,14 +58,14 @@ class PageText(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, bool, int, bool]] = []
         self.blocks: list[tuple[int, str]] = []
         self.words: list[str] = []
         self.articles = 0
 
     @property
     def state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, PAGE)
+        return self.open[-1][1:3] if self.open else (False, PAGE)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
@@ -75,7 +79,7 @@ class PageText(HTMLParser):
         if tag in VOID:
             self.words.append(" " if tag == "br" else "")
             return
-        if tag in CONTAINERS and self.state[1] == PAGE:
+        if tag in CONTAINERS and self.state[1] == PAGE and not any(aside for *_, aside in self.open):
             self.open = []  # whatever was left open before the text begins ends here
         dropped, part = self.state
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
@@ -83,12 +87,13 @@ class PageText(HTMLParser):
         by_name = tag not in CONTAINERS and tag not in ("html", "body")
         dropped = (dropped or tag in DROPPED or tag == "header" and part == PAGE or role in ROLES
                    or by_name and bool(PARTS.search(named)))
+        aside = tag == "aside" or role == "complementary" or by_name and bool(ASIDES.search(named))
         if tag == "article" and part <= MAIN:
             self.articles += 1
             part = MAIN + self.articles
         elif tag == "main" and part == PAGE:
             part = MAIN
-        self.open.append((tag, dropped, part))
+        self.open.append((tag, dropped, part, aside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in DROPPED:
@@ -225,7 +230,7 @@ def own_words(block: bytes, template: np.ndarray) -> bytes:
 
 
 def chosen_text(text: bytes, parts: list[int], template: np.ndarray) -> str:
-    """The blocks of articles, or else of the main element or the page; ``template`` marks the bytes of template text."""
+    """The blocks of the part that holds most; ``template`` marks the bytes of template text."""
     blocks, size, at = [], Counter(), 0
     for part, block in zip(parts, text.split(b"\n"), strict=False):
         if part == PAGE and template[at:at + len(block)].any():
@@ -235,9 +240,9 @@ def chosen_text(text: bytes, parts: list[int], template: np.ndarray) -> str:
         size[part] += len(blocks[-1][1])
         at += len(block) + 1
     article = max((n for part, n in size.items() if part > MAIN), default=0)
-    if article:
+    if article and article >= max(size[MAIN], size[PAGE]):
         kept = [block for part, block in blocks if part > MAIN]
-    elif size[MAIN]:
+    elif size[MAIN] >= size[PAGE]:
         kept = [block for part, block in blocks if part == MAIN]
     else:
         kept = [block for part, block in blocks if part <= MAIN and block]

@@ -235,6 +235,17 @@ def test_only_what_most_pages_of_a_host_share_is_template(spark):
     assert texts_of(spark, pages + copies) == own + [own[2]] * 3
 
 
+def test_text_beside_articles(spark):
+    text, teaser = "The text of this page is longer than any teaser. " * 3, "<article>Read this too</article>"
+    text = text.strip()
+    assert texts_of(spark, [
+        ("http://a.b/1", f"<main><p>{text}</p>{teaser}{teaser}</main>"), ("http://c.d/2", f"<div>{text}</div>{teaser}"),
+        ("http://e.f/3", f"<aside><div>{teaser}</div></aside><main>Short</main>"),
+        ("http://g.h/4", f"<div class='comments'><article>{text}</article></div><article>Short</article>"),
+        ("http://i.j/5", f"<form><article>{text}</article></form>{teaser}")]) == [
+            text, text, "Short", "Short", f"{text}\nRead this too"]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(4)
 
