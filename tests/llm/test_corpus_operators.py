@@ -235,6 +235,12 @@ def test_only_what_most_pages_of_a_host_share_is_template(spark):
     assert texts_of(spark, pages + copies) == own + [own[2]] * 3
 
 
+def test_pages_with_articles_show_what_is_template(spark):
+    menu, text = "Home of all the good things and more of them to read", "An article that has a page of its own"
+    assert texts_of(spark, [("http://a.b/1", f"<div>{menu}</div><p>Only here"),
+                            ("http://a.b/2", f"<div>{menu}</div><article>{text}</article>")]) == ["Only here", text]
+
+
 def test_text_beside_articles(spark):
     text, teaser = "The text of this page is longer than any teaser. " * 3, "<article>Read this too</article>"
     text = text.strip()
