@@ -25,8 +25,8 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
-HEX, BASE32, BASE64 = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-                       "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+HEX, BASE32, BASE36, BASE64 = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+                               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
 #: Share of dismissed strings that may have been random after all.
 FALSE_DISCOVERY = 0.05
 _STRETCH = 256
@@ -81,9 +81,11 @@ def _tail(z: Column) -> Column:
 def _randomness(value: Column) -> Column:
     """Probability of symbols as uneven as these if ``value`` were random; NULL without an encoding."""
     letters = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit(HEX)).when(
-        value.rlike("^[A-Z2-7]+$"), F.lit(BASE32)).when(value.rlike("[a-z]") & value.rlike("[A-Z]"), F.lit(BASE64))
+        value.rlike("^([A-Z2-7]+|[a-z2-7]+)$"), F.lit(BASE32)).when(
+        value.rlike("^([A-Z0-9]+|[a-z0-9]+)$"), F.lit(BASE36)).when(value.rlike("[a-z]") & value.rlike("[A-Z]"), F.lit(BASE64))
     letters = F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), letters)
-    spelled = F.when(letters == HEX, F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
+    spelled = F.when(letters == HEX, F.lower(value)).when(
+        letters.isin(BASE32, BASE36), F.upper(value)).otherwise(F.translate(value, "-_", "+/"))
 
     def battery(places: Column, k: Column) -> Column:
         n = F.size(places).cast("double")

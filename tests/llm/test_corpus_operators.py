@@ -184,6 +184,18 @@ def test_secrets_have_right_places(spark):
     assert not any(found[i] for i in range(108, 208))
 
 
+def test_random_keys_in_one_case_are_found(spark):
+    # Made up for the test: none of these keys exist.
+    rng = random.Random(2)
+    alphabets = [secret_scan.BASE32.lower(), secret_scan.BASE36.lower(), secret_scan.BASE36]
+    texts = ["".join(rng.choice(letters) for _ in range(32)) for letters in alphabets for _ in range(100)]
+    texts += ["versionversionversionversionversion2", "VERSION_OF_VERSION_8", "VERSIONVERSIONVERSIONVERSIONVERSION8"] * 30
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(rows(spark, texts)).collect()}
+    for at in (0, 100, 200):
+        assert sum(found[i] == [(0, 3, 32)] for i in range(at, at + 100)) >= 80
+    assert not any(found[i] for i in range(300, 390))
+
+
 def test_widespread_lines_go(spark):
     texts = [f"own {i}\nshared\n\nfew {i % 4 if i < 8 else i}" for i in range(40)] + [None, ""]
     sources = [f"s{i}" for i in range(41)] + [None]
