@@ -45,9 +45,11 @@ def row_key(id_col: str, text_col: str) -> Column:
 
     Ids may be NULL or repeated: the struct is never NULL and compares NULL
     fields as equal, and rows that share an id but not a text stay apart.
-    Rows equal in both are interchangeable.
+    Rows equal in both are interchangeable.  Texts are told apart by 128 bits,
+    two hashes with different seeds, as any number of ids may be NULL.
     """
-    return F.struct(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("text_hash"))
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"),
+                    F.xxhash64(F.lit(1), F.col(text_col)).alias("second_hash"))
 
 
 def ascii_lower(text: Column) -> Column:

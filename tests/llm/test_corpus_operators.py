@@ -78,6 +78,12 @@ def test_one_of_equal_rows_stays(spark):
     assert simhash.without_near_duplicates(docs.where("doc_id = 1")).count() == 1
 
 
+def test_rows_without_ids_stay_apart(spark):
+    texts = ["text 213859", "text 265270"]  # equal in Spark's 32-bit hash
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert sorted(r.text for r in exact.without_exact_duplicates(docs).collect()) == texts
+
+
 def test_withdrawn_digests_are_deleted(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string")
     digests = exact.text_digests(docs, "doc_id", "text")
