@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +16,14 @@ from lakeshelf.llm import (
     html_text,
     lines,
     mixing,
+    reply_trees,
     secret_scan,
     simhash,
     substrings,
     toxicity,
+    turn_repair,
     vector_search,
+    whitening,
 )
 
 #: Rank file of the vocabulary, within the folder of tokenizers.
@@ -94,3 +100,62 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that many sources repeat."""
     return lines.remove_site_boilerplate(_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str, components: int = 4) -> DataFrame:
+    """Every vector's leading whitened components."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", vector_search.scaled(F.col("embedding")).alias("vector"))
+    fitted = whitening.fit_whitening(vectors, components)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*map(F.lit, fitted.explained))
+    return whitening.whiten(vectors, fitted).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+        "whitened", explained[F.col("place")].alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def _turn_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One SHA-256 for each conversation, fed turn by turn."""
+    current, digest, ids, found = None, None, [], []
+    for batch in batches:
+        ids.append(batch.column("conv_id").slice(0, 0))
+        for row, (position, role, text) in enumerate(zip(
+                *(batch.column(c).to_pylist() for c in ("position", "role", "text")), strict=True)):
+            if position == 0:
+                if digest:
+                    found.append(digest.hexdigest())
+                    ids.append(current)
+                current, digest = batch.column("conv_id").slice(row, 1), hashlib.sha256()
+            else:
+                digest.update(b"\n")
+            digest.update(f"{role}:{text}".encode())
+    if digest:
+        found.append(digest.hexdigest())
+        ids.append(current)
+    if ids:
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.array(found, pa.string())], ["conv_id", "sha256"])
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired turns for every conversation."""
+    audits, repaired = turn_repair.repair_conversations(turns, conversations)
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    digests = repaired.mapInArrow(_turn_digests, f"conv_id {kind}, sha256 string").withColumnRenamed("conv_id", "conv")
+    return audits.join(digests, audits["conv_id"].eqNullSafe(digests["conv"]), "left").select(
+        *audits.columns, F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
+
+
+def format_report(conversations: DataFrame) -> DataFrame:
+    """What can be read back from every formatted conversation: its turns and the text to learn."""
+    branches = reply_trees.best_branches(reply_trees.conversation_messages(conversations))
+    found = reply_trees.formatted(branches).select("tree", "segments", reply_trees.whole_text(F.col("segments")).alias("text"))
+    read = found.select("tree", F.length("text").cast("long").alias("formatted_chars"),
+                        reply_trees.read_turns(F.col("text")).alias("turns"),
+                        reply_trees.learned_text(F.col("segments")).alias("learned"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(turns, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+                       F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
