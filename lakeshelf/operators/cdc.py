@@ -67,6 +67,18 @@ def apply_changes(changes: DataFrame, key: str, seq: str, status: str,
                         key, payload)
 
 
+def changes_by_time(changes: DataFrame, key: str, seq: str, status: str,
+                    payload: Sequence[str], delete_value: str = "DELETE") -> DataFrame:
+    """The winning change of each key and sequence value: key, seq, is_delete, payload...
+
+    Rows with a NULL key or sequence are ignored.
+    """
+    return (changes.filter(F.col(key).isNotNull() & F.col(seq).isNotNull())
+            .groupBy(key, seq).agg(F.max(F.struct(_is_delete(status, delete_value).alias("is_delete"),
+                                                  *[F.col(c) for c in payload])).alias(WIN))
+            .select(key, seq, f"{WIN}.*"))
+
+
 def change_history(changes: DataFrame, key: str, seq: str, status: str,
                    payload: Sequence[str], delete_value: str = "DELETE",
                    bucket_seconds: int = 3600) -> DataFrame:
@@ -83,12 +95,7 @@ def change_history(changes: DataFrame, key: str, seq: str, status: str,
     takes the first change of the key's next non-empty bucket from a small
     per-(key, bucket) summary.
     """
-    valid = (changes.filter(F.col(key).isNotNull() & F.col(seq).isNotNull())
-             .select(key, seq, status, *payload).dropDuplicates())
-    per_time = (valid.groupBy(key, seq)
-                .agg(F.max(F.struct(_is_delete(status, delete_value).alias("is_delete"),
-                                    *[F.col(c) for c in payload])).alias(WIN))
-                .select(key, seq, f"{WIN}.*")
+    per_time = (changes_by_time(changes, key, seq, status, payload, delete_value)
                 .withColumn("_bucket", F.floor(F.unix_micros(seq) / F.lit(bucket_seconds * 10**6))))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(seq)
     linked = per_time.withColumn("_next", F.lead(seq).over(in_bucket))

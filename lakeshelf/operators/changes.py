@@ -96,12 +96,6 @@ def plan_upsert(target: DataFrame, source: DataFrame, key: str, matched_conditio
     return updates, inserts
 
 
-def apply_updates(target: DataFrame, updates: DataFrame, key: str,
-                  update_columns: Sequence[str]) -> DataFrame:
-    """Target rows with the planned updates applied (a left join on the unique key)."""
-    return _apply_updates(target, updates, key, update_columns)
-
-
 def merge_update_insert(target: DataFrame, source: DataFrame, key: str,
                         matched_condition: Column, update_columns: Sequence[str]) -> DataFrame:
     """MERGE ... WHEN MATCHED AND cond THEN UPDATE SET cols WHEN NOT MATCHED THEN INSERT *.

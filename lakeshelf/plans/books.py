@@ -7,8 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.operators.cdc import apply_changes, change_history
+from lakeshelf.functions.time import epoch_to_timestamp
+from lakeshelf.operators.as_of import as_of_join
+from lakeshelf.operators.cdc import apply_changes, change_history, changes_by_time
+from lakeshelf.operators.differences import keyed_changes
 from lakeshelf.sources.tables import book_changes, book_orders
+from lakeshelf.tables.versioned import VersionedTable
 
 BOOK_PAYLOAD = ["title", "author", "category", "price"]
 
@@ -58,6 +62,48 @@ FROM v WHERE row_status IS DISTINCT FROM 'DELETE'
 """
 
 
+def lines_with_books_as_of(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order line with the title, author, category and price its book had when it was ordered.
+
+    A change counts from its own time, however late it lands.  Lines whose book
+    was unknown, not yet listed or deleted at that time stay, without values.
+    """
+    lines = orders.select("order_id", "customer_id", epoch_to_timestamp("order_timestamp").alias("order_timestamp"),
+                          F.inline("books"))
+    versions = changes_by_time(changes, "book_id", "row_time", "row_status", BOOK_PAYLOAD).select(
+        "book_id", F.col("row_time").alias("order_timestamp"), "is_delete", *BOOK_PAYLOAD)
+    found = as_of_join(lines, versions, "book_id", "order_timestamp", "version")
+    listed = F.when(~F.col("version.is_delete"), F.col("version"))
+    return found.select(*lines.columns, *[listed[c].alias(c) for c in BOOK_PAYLOAD],
+                        listed["order_timestamp"].alias("valid_from"))
+
+
+def order_lines_book_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All order lines with their book's values at the moment of the order."""
+    return lines_with_books_as_of(book_orders(spark, tables_dir), book_changes(spark, tables_dir))
+
+
+LINES_BOOK_AS_OF_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_timestamp, o.line.book_id AS book_id, o.line.quantity AS quantity,
+       o.line.subtotal AS subtotal, v.title, v.author, v.category, v.price, v.valid_from
+FROM (SELECT order_id, customer_id, make_timestamp(order_timestamp * 1000000) AS order_timestamp,
+             unnest(books) AS line FROM book_orders) o
+LEFT JOIN ({BOOK_HISTORY_SQL}) v
+  ON o.line.book_id = v.book_id AND v.valid_from <= o.order_timestamp
+ AND (v.valid_to IS NULL OR o.order_timestamp < v.valid_to)
+"""
+
+
+def publish_current_books(table: VersionedTable, changes: DataFrame) -> int:
+    """Save the catalog after ``changes`` as the table's next version; returns its number."""
+    return table.overwrite(current_books(changes), "APPLY CHANGES")
+
+
+def book_version_changes(table: VersionedTable, old: int, new: int) -> DataFrame:
+    """What a downstream copy of version ``old`` must change to become version ``new``."""
+    return keyed_changes(table.read(old), table.read(new), "book_id", BOOK_PAYLOAD)
+
+
 def author_book_counts(books: DataFrame, refreshed_at: dt.datetime | None = None) -> DataFrame:
     """Books per author (NULL one group) with the refresh time, recomputed in full."""
     stamp = F.lit(refreshed_at) if refreshed_at else F.current_timestamp()

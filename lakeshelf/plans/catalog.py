@@ -9,11 +9,11 @@ from lakeshelf.functions.csv_lines import parse_catalog_lines
 from lakeshelf.operators.changes import merge_insert_only
 from lakeshelf.operators.ranking import rank_desc
 from lakeshelf.session import workspace
+from lakeshelf.sources.paths import path_exists
 from lakeshelf.sources.tables import BOOK_COLUMNS, BOOK_SCHEMA, book_catalog, catalog_update_lines
 from lakeshelf.tables.catalog import (
     create_schema, create_views, describe_schema, save_external, save_managed, table_location,
     view_scopes)
-from lakeshelf.tables.log import path_exists
 from lakeshelf.tables.versioned import VersionedTable
 
 CS_CATEGORY = "Computer Science"

@@ -50,14 +50,17 @@ def books_csv_append_refresh(spark: SparkSession, csv_dir: str, new_rows: DataFr
 def orders_table_writes(spark: SparkSession, orders_dir: str, new_orders_dir: str) -> DataFrame:
     """Create, replace and overwrite a versioned orders table, reject an extra column, then append.
 
-    Versions: 0 create; 1 load ``orders_dir``; 2 replace (rows and schema);
-    3 overwrite (rows only, schema kept); an overwrite adding a column is
-    rejected and changes nothing; 4 append ``new_orders_dir``.
+    Versions: 0 create from ``orders_dir``; 1 replace (rows and schema);
+    2 overwrite (rows only, schema kept); an overwrite adding a column is
+    rejected and changes nothing; 3 append ``new_orders_dir``.
     """
+    return write_orders(VersionedTable(spark, workspace(spark, "orders_table")), orders_dir, new_orders_dir).read()
+
+
+def write_orders(table: VersionedTable, orders_dir: str, new_orders_dir: str) -> VersionedTable:
+    spark = table.spark
     orders = spark.read.parquet(orders_dir).select(*ORDER_COLUMNS)
-    table = VersionedTable(spark, workspace(spark, "orders_table"))
-    table.create(orders.schema)
-    table.append(orders)
+    table.create(orders, operation="CREATE TABLE AS SELECT")
     table.overwrite(orders, "CREATE OR REPLACE TABLE AS SELECT", keep_schema=False)
     table.overwrite(orders, "WRITE")
     before = table.latest_version()
@@ -68,4 +71,4 @@ def orders_table_writes(spark: SparkSession, orders_dir: str, new_orders_dir: st
     if table.latest_version() != before:
         raise RuntimeError("an overwrite with an extra column was accepted")
     table.append(spark.read.parquet(new_orders_dir).select(*ORDER_COLUMNS))
-    return table.read()
+    return table

@@ -148,6 +148,14 @@ def live_books(state: VersionedTable) -> DataFrame:
     return current_rows(winners(state.read(), "book_id"), "book_id", BOOK_PAYLOAD)
 
 
+# ``live_books`` for a stored view, over the name of the state table.
+LIVE_BOOKS_SQL = """
+SELECT book_id, last.title, last.author, last.category, last.price
+FROM (SELECT book_id, max(struct(seq, is_delete, title, author, category, price)) AS last
+      FROM {state} GROUP BY book_id)
+WHERE NOT last.is_delete"""
+
+
 def author_counts_stream(spark: SparkSession, catalog_stream: DataFrame, table: VersionedTable,
                          checkpoint: str, trigger: str = AVAILABLE_NOW) -> None:
     """Running count of books per author, the whole count table rewritten each batch.
@@ -159,3 +167,44 @@ def author_counts_stream(spark: SparkSession, catalog_stream: DataFrame, table:
         SELECT author, count(book_id) AS total_books FROM {view} GROUP BY author""")
     replace_versions(counts, table, checkpoint, trigger)
     spark.catalog.dropTempView(view)
+
+
+def silver_parking_hop(orders: DataFrame, customers: DataFrame, silver: VersionedTable, parked: VersionedTable,
+                       checkpoint: str, trigger: str = AVAILABLE_NOW) -> None:
+    """Orders of known customers to silver; those of customers still unknown are parked as they came."""
+    def publish(batch: DataFrame, query_id: str, batch_id: int) -> None:
+        if not silver.has_batch(query_id, batch_id):
+            silver.append(enrich_silver(batch, customers), "STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
+        unknown = batch.where("quantity > 0 AND customer_id IS NOT NULL").join(
+            customers.select("customer_id"), "customer_id", "left_anti")
+        parked.append(unknown, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
+
+    if not silver.exists():
+        silver.create(enrich_silver(orders, customers).schema)
+    if not parked.exists():
+        parked.create(orders.schema)
+    each_batch(orders, parked, publish, checkpoint, trigger)
+
+
+# Names backfills in the history of the silver table; their number is the parked table's version.
+BACKFILL = "backfill"
+
+
+def backfill_silver(silver: VersionedTable, parked: VersionedTable, new_customers: DataFrame) -> None:
+    """Append the parked orders of customers that a new export names, each once.
+
+    Of several rows for one customer the latest ``updated`` counts, then the
+    greatest email and profile.  What was appended leaves the parked table, so
+    running the same backfill again adds nothing.  A run that ended between the
+    two steps is recognised by the version it had read and only tidied up.
+    """
+    latest = (new_customers.where("customer_id IS NOT NULL").groupBy("customer_id")
+              .agg(F.max(F.struct("updated", "email", "profile")).alias("last"))
+              .select("customer_id", "last.email", "last.profile", "last.updated"))
+    version = parked.latest_version()
+    released = parked.read().join(latest, "customer_id", "left_semi")
+    if released.isEmpty():
+        return
+    if not silver.has_batch(BACKFILL, version):
+        silver.append(enrich_silver(parked.read(), latest), "BACKFILL", query_id=BACKFILL, batch_id=version)
+    parked.overwrite(parked.read().join(latest, "customer_id", "left_anti").select(*parked.schema().fieldNames()), "DELETE")

@@ -6,8 +6,8 @@ Sources
     never change a running stream (the stored schema wins until reset).
   * ``file_stream``: each new file of a folder is read exactly once; the
     checkpoint's file log remembers what was read.
-  * a versioned table can take a stream's place in ``each_batch``: its log is
-    streamed, so rows arrive once they are published and never before.
+  * a versioned table can take a stream's place in ``each_batch``: its audit table
+    is streamed, so rows arrive once they are published and never before.
 
 Sinks
   * ``append_files``: Spark's file sink, exactly-once through its own
@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshelf.tables.log import is_folder, path_exists, read_small_file, write_new_file
-from lakeshelf.tables.versioned import LOG_SCHEMA, VersionedTable
+from lakeshelf.sources.paths import is_folder, path_exists
+from lakeshelf.tables.versioned import AUDIT_SCHEMA, VersionedTable
 
 AVAILABLE_NOW = "available_now"
 
@@ -42,11 +42,10 @@ AVAILABLE_NOW = "available_now"
 def stored_schema(spark: SparkSession, source_dir: str, fmt: str, schema_location: str,
                   options: dict | None = None) -> T.StructType:
     """The schema stored at ``schema_location``, inferred from ``source_dir`` on first use."""
-    target = f"{schema_location.rstrip('/')}/schema.json"
-    if path_exists(spark, target):
-        return T.StructType.fromJson(json.loads(read_small_file(spark, target)))
+    if path_exists(spark, f"{schema_location}/_SUCCESS"):
+        return T.StructType.fromJson(json.loads(spark.read.text(schema_location).first().value))
     schema = spark.read.format(fmt).options(**(options or {})).load(source_dir).schema
-    write_new_file(spark, target, schema.json() + "\n")
+    spark.sql("SELECT :schema", args={"schema": schema.json()}).write.text(schema_location)
     return schema
 
 
@@ -96,15 +95,6 @@ def run(query: StreamingQuery, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     return query
 
 
-def stored_query_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that Spark keeps in a checkpoint.
-
-    It survives restarts and changes with a new checkpoint at the same path,
-    so batches of a query that starts over are never taken for replays.
-    """
-    return json.loads(read_small_file(spark, f"{checkpoint}/metadata"))["id"]
-
-
 def each_batch(source: DataFrame | VersionedTable, target: VersionedTable,
                publish: Callable[[DataFrame, str, int], None], checkpoint: str,
                trigger: str = AVAILABLE_NOW, output_mode: str = "append") -> StreamingQuery:
@@ -115,11 +105,13 @@ def each_batch(source: DataFrame | VersionedTable, target: VersionedTable,
     """
     stream, rows_of = source, lambda batch: batch
     if isinstance(source, VersionedTable):
-        stream = source.spark.readStream.schema(LOG_SCHEMA).json(source.log.folder)
+        stream = source.spark.readStream.schema(AUDIT_SCHEMA).parquet(source.audit_dir)
         rows_of = source.appended
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        query_id = stored_query_id(batch.sparkSession, checkpoint)
+        # Kept in the checkpoint: it survives restarts and changes with a new checkpoint at the
+        # same path, so batches of a query that starts over are never taken for replays.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not target.has_batch(query_id, batch_id):
             publish(rows_of(batch), query_id, batch_id)
 

@@ -1,18 +1,20 @@
-"""Numbered table versions on plain Parquet.
+"""Tables with a history, made of ordinary Parquet folders.
 
 Layout of a table folder::
 
     <path>/data/<version>-<attempt>/part-*.parquet   rows of one write
-    <path>/_log/<version>.json                       one record per version
-
-A write is an ordinary Spark write into a folder of its own, and its version
-exists once the log record that names this folder does.  A write that dies
-before that leaves a folder that no record names, so its rows are never read.
-
-A record has a fixed size.  It tells which writes the version is made of as
-ranges of version numbers: an append extends the last range, a rewrite starts
-a new one, and a restore repeats the ranges of the restored version.  Updates,
-deletes and merges are plans over the current rows, saved as a rewrite.
+    <path>/audit/part-*.parquet                      one row per version
+
+Each write is a plain Spark write into a folder of its own, followed by one row
+in the ``audit`` table.  An append keeps the previous row's ``base_version``; any
+other write starts a new one.  So version N is made of the folders that the
+audit rows from its base to N name, and reading an old version, the history and
+what may be expired are queries over the audit table.  A write that dies before
+its audit row leaves a folder that no row names, and its rows are never read.
+
+One writer at a time.  Updates, deletes, merges and restores write the whole
+table again.  Every version adds a small audit file, so streams into a table
+should use triggers of minutes rather than seconds.
 """
 
 from __future__ import annotations
@@ -24,16 +26,17 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshelf.functions.zorder import z_value
 from lakeshelf.operators.changes import delete_where, merge_update_insert, rows_to_insert, update_where
-from lakeshelf.tables.log import NumberedLog, hadoop_path
+from lakeshelf.sources.paths import append_row, hadoop_path, path_exists
 
-LOG_SCHEMA = ("version BIGINT, operation STRING, written_at TIMESTAMP, rows_written BIGINT, num_rows BIGINT, "
-              "ranges ARRAY<ARRAY<BIGINT>>, folder STRING, comment STRING, metrics STRING")
+AUDIT_SCHEMA = ("version BIGINT, base_version BIGINT, operation STRING, written_at TIMESTAMP, rows_written BIGINT, "
+                "num_rows BIGINT, folder STRING, table_schema STRING, comment STRING, query_id STRING, "
+                "batch_id BIGINT, metrics STRING")
 DEFAULT_RETENTION_HOURS = 168.0
 
 
@@ -46,140 +49,135 @@ class SchemaMismatch(ValueError):
 
 
 class VersionedTable:
-    """A table folder with numbered versions; one writer at a time."""
+    """A table folder with numbered versions.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a ``name``, a stored view of that name reads the newest version from any
+    session that shares the catalog; each write points it to the new version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.name = name
         self.data_dir = f"{self.path}/data"
-        self.log = NumberedLog(spark, f"{self.path}/_log")
+        self.audit_dir = f"{self.path}/audit"
         self._written: set[str] = set()
 
-    # ---- log -------------------------------------------------------------
+    # ---- history -----------------------------------------------------------
     def exists(self) -> bool:
-        return self.log.has(0)
+        return path_exists(self.spark, self.audit_dir)
 
-    def latest_version(self) -> int:
+    def history(self) -> DataFrame:
+        """One row per version: version, operation, written_at, rows_written, and more."""
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_dir)
+
+    def _audit(self, version: int | None = None) -> Row:
+        """The audit row of a version (default: the latest)."""
         if not self.exists():
             raise VersionNotFound(f"no table at {self.path}")
-        return self.log.size() - 1
-
-    def _record(self, version: int | None = None) -> dict:
-        latest = self.latest_version()
-        if version is not None and not 0 <= version <= latest:
+        rows = self.history() if version is None else self.history().where(F.col("version") == version)
+        found = rows.orderBy(F.desc("version")).first()
+        if found is None:
             raise VersionNotFound(f"version {version} of {self.path} does not exist")
-        return self.log.read(latest if version is None else version)
+        return found
 
-    def history(self) -> DataFrame:
-        """One row per version: version, operation, written_at, rows_written, and more."""
-        return self.spark.read.schema(LOG_SCHEMA).json(self.log.folder)
+    def latest_version(self) -> int:
+        return self._audit().version
 
     def schema(self, version: int | None = None) -> T.StructType:
-        return T.StructType.fromJson(self._record(version)["schema"])
+        return _schema(self._audit(version))
 
     def comment(self) -> str | None:
         """The table comment recorded with the latest version."""
-        return self._record()["comment"]
+        return self._audit().comment
 
     def num_rows(self) -> int:
-        return self._record()["num_rows"]
+        return self._audit().num_rows
 
     def rewritten_rows(self) -> int:
         """Rows that the last rewrite wrote; later versions only appended."""
-        return self.log.read(self._record()["ranges"][0][0])["rows_written"]
+        return self._audit(self._audit().base_version).rows_written
 
     def has_batch(self, query_id: str, batch_id: int) -> bool:
         """Whether a streaming batch was already published (Spark may deliver the last one twice)."""
-        return self.exists() and self._record()["batches"].get(query_id, -1) >= batch_id
+        same = (F.col("query_id") == query_id) & (F.col("batch_id") >= batch_id)
+        return self.exists() and not self.history().where(same).isEmpty()
 
     # ---- reads -------------------------------------------------------------
-    def _folders(self, record: dict) -> list[str]:
+    def _folders(self, audit: Row) -> list[str]:
         """The folders that hold the rows of a version."""
-        if record["ranges"] == [[record["version"]] * 2]:
-            names = [record["folder"]]
-        else:
-            within = [F.col("version").between(first, last) for first, last in record["ranges"]]
-            chosen = within[0]
-            for other in within[1:]:
-                chosen |= other
-            names = [r.folder for r in self.history().where(chosen).select("folder").collect()]
-        return [f"{self.data_dir}/{n}" for n in names if n]
-
-    def _rows(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if audit.base_version == audit.version:
+            return [f"{self.data_dir}/{audit.folder}"]
+        parts = self.history().where(F.col("version").between(audit.base_version, audit.version))
+        return [f"{self.data_dir}/{r.folder}" for r in parts.select("folder").collect()]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest)."""
-        record = self._record(version)
+        audit = self._audit(version)
         try:
-            return self._rows(self._folders(record), T.StructType.fromJson(record["schema"]))
+            return self.spark.read.schema(_schema(audit)).parquet(*self._folders(audit))
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            raise VersionNotFound(f"version {record['version']} of {self.path} was expired") from err
+            raise VersionNotFound(f"version {audit.version} of {self.path} was expired") from err
 
     def create_view(self, name: str) -> None:
         """Let SQL of this session read the current version as ``name``."""
         self.read().createOrReplaceTempView(name)
 
-    def appended(self, records: DataFrame) -> DataFrame:
-        """The rows that the given log records added, for streams over the log.
+    def publish_name(self) -> None:
+        """Point the stored view ``name`` to the latest version."""
+        audit = self._audit()
+        folders = ",".join(f.rsplit("/", 1)[1] for f in self._folders(audit))
+        columns = ", ".join(f"`{c}`" for c in _schema(audit).fieldNames())
+        comment = (audit.comment or "").replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS "
+                       f"SELECT {columns} FROM parquet.`{self.data_dir}/{{{folders}}}`")
+
+    def appended(self, audits: DataFrame) -> DataFrame:
+        """The rows that the given audit rows added, for streams over the audit table.
 
         Raises if one of them rewrote the table: its rows are not new ones.
         """
-        found = records.select("version", "operation", "ranges", "folder").collect()
+        found = audits.select("version", "base_version", "operation", "folder").collect()
         for r in found:
-            if r.version and (r.ranges[0][0] == r.version or r.ranges[-1][1] != r.version):
+            if r.version and r.base_version == r.version:
                 raise ValueError(f"version {r.version} of {self.path} ({r.operation}) rewrote the table; "
                                  "it cannot be read as a stream of appended rows")
-        return self._rows([f"{self.data_dir}/{r.folder}" for r in found if r.folder], self.schema())
+        return self.spark.read.schema(self.schema()).parquet(*[f"{self.data_dir}/{r.folder}" for r in found])
+
+    def _files(self, folders: Sequence[str]) -> DataFrame:
+        return (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                .load(list(folders)).select("path", "length", "modificationTime"))
 
     def detail(self) -> DataFrame:
         """Data files, their total size and the row count of the current version."""
-        record = self._record()
-        return self._files(self._folders(record)).agg(
+        audit = self._audit()
+        return self._files(self._folders(audit)).agg(
             F.count("*").alias("num_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("size_in_bytes"),
-            F.lit(record["num_rows"]).cast("bigint").alias("num_rows"))
-
-    def _files(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], "path STRING, length BIGINT")
-        return (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                .load(list(folders)).select("path", "length"))
+            F.lit(audit.num_rows).cast("bigint").alias("num_rows"))
 
     # ---- writes ------------------------------------------------------------
-    def _publish(self, operation: str, data: DataFrame | None, schema: T.StructType, keep_rows: bool = False,
+    def _publish(self, operation: str, data: DataFrame, last: Row | None, append: bool = False,
                  comment: str | None = None, query_id: str | None = None, batch_id: int | None = None,
-                 metrics: Callable[[], dict] | None = None, restored: dict | None = None) -> int:
-        """Write ``data`` to a new folder and add the record that makes it a version."""
-        last = self._record() if self.exists() else None
-        version = last["version"] + 1 if last else 0
-        folder, rows = None, 0
-        if data is not None:
-            folder, counted = f"{version:012d}-{uuid.uuid4().hex}", Observation()
-            self._written.add(folder)
-            data.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self.data_dir}/{folder}")
-            rows = int(counted.get.get("rows") or 0)
-        ranges, total = [[version, version]], rows
-        if keep_rows and last:
-            *earlier, (first, until) = last["ranges"]
-            ranges = [*earlier, [first, version]] if until == version - 1 else [*last["ranges"], *ranges]
-            total += last["num_rows"]
-        if restored:
-            ranges, total, rows = restored["ranges"], restored["num_rows"], restored["num_rows"]
+                 metrics: Callable[[], dict] | None = None) -> int:
+        """Write ``data`` to a new folder and add the audit row that makes it a version."""
+        version = last.version + 1 if last else 0
+        folder, counted = f"{version:012d}-{uuid.uuid4().hex}", Observation()
+        self._written.add(folder)
+        data.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self.data_dir}/{folder}")
+        rows = int(counted.get.get("rows") or 0)
         now = dt.datetime.now(dt.timezone.utc)
         if last:
-            now = max(now, dt.datetime.fromisoformat(last["written_at"]) + dt.timedelta(milliseconds=1))
-        batches = dict(last["batches"]) if last else {}
-        if query_id is not None:
-            batches[query_id] = batch_id
-        self.log.add(version, {
-            "version": version, "operation": operation, "written_at": now.isoformat(timespec="microseconds"),
-            "rows_written": rows, "num_rows": total, "ranges": ranges, "folder": folder,
-            "comment": comment if comment is not None or not last else last["comment"],
-            "metrics": json.dumps(metrics()) if metrics else None, "batches": batches, "schema": schema.jsonValue()})
+            now = max(now, last.written_at.astimezone(dt.timezone.utc) + dt.timedelta(milliseconds=1))
+        append_row(self.spark, self.audit_dir, AUDIT_SCHEMA, {
+            "version": version, "base_version": last.base_version if append else version, "operation": operation,
+            "written_at": now, "rows_written": rows, "num_rows": rows + (last.num_rows if append else 0),
+            "folder": folder, "table_schema": last.table_schema if append else data.schema.json(),
+            "comment": comment if comment is not None or not last else last.comment, "query_id": query_id,
+            "batch_id": batch_id, "metrics": json.dumps(metrics()) if metrics else None})
+        if self.name:
+            self.publish_name()
         return version
 
     def create(self, schema: T.StructType | DataFrame, comment: str | None = None, operation: str = "CREATE",
@@ -187,17 +185,8 @@ class VersionedTable:
         """Version 0: an empty table with ``schema``, or a table holding ``schema``'s rows."""
         if self.exists():
             raise FileExistsError(f"table already exists at {self.path}")
-        data = schema if isinstance(schema, DataFrame) else None
-        return self._publish(operation, data, schema if data is None else data.schema, comment=comment,
-                             query_id=query_id, batch_id=batch_id)
-
-    def _conform(self, df: DataFrame, schema: T.StructType) -> DataFrame:
-        if len(df.columns) != len(schema.fields):
-            raise SchemaMismatch(
-                f"write has {len(df.columns)} columns, table has {len(schema.fields)}: "
-                f"{df.columns} vs {schema.fieldNames()}")
-        return df.select(*[F.col(c).cast(f.dataType).alias(f.name)
-                           for c, f in zip(df.columns, schema.fields)])
+        data = schema if isinstance(schema, DataFrame) else self.spark.createDataFrame([], schema)
+        return self._publish(operation, data, None, comment=comment, query_id=query_id, batch_id=batch_id)
 
     def append(self, df: DataFrame, operation: str = "WRITE", by_position: bool = True,
                query_id: str | None = None, batch_id: int | None = None,
@@ -205,19 +194,24 @@ class VersionedTable:
         """INSERT INTO: add rows; earlier rows stay where they are.
 
         ``metrics`` is called after the rows are written (observed counters
-        are filled by then) and its result is stored in the same record, so
+        are filled by then) and its result is stored in the same audit row, so
         the rows and their metrics are published together or not at all.
         """
-        schema = self.schema()
-        data = self._conform(df, schema) if by_position else df.select(*schema.fieldNames())
-        return self._publish(operation, data, schema, keep_rows=True, query_id=query_id, batch_id=batch_id,
-                             metrics=metrics)
+        last = self._audit()
+        schema = _schema(last)
+        data = _conform(df, schema) if by_position else df.select(*schema.fieldNames())
+        return self._publish(operation, data, last, True, query_id=query_id, batch_id=batch_id, metrics=metrics)
+
+    def insert_values(self, rows: Sequence[tuple]) -> int:
+        """INSERT INTO ... VALUES: add literal rows, given by position."""
+        return self.append(self.spark.createDataFrame(list(rows), self.schema()))
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", keep_schema: bool = True,
                   comment: str | None = None, query_id: str | None = None, batch_id: int | None = None) -> int:
         """Replace all rows.  ``keep_schema`` is INSERT OVERWRITE; otherwise CREATE OR REPLACE."""
-        data = self._conform(df, self.schema()) if keep_schema and self.exists() else df
-        return self._publish(operation, data, data.schema, comment=comment, query_id=query_id, batch_id=batch_id)
+        last = self._audit() if self.exists() else None
+        data = _conform(df, _schema(last)) if keep_schema and last else df
+        return self._publish(operation, data, last, comment=comment, query_id=query_id, batch_id=batch_id)
 
     def update(self, predicate: Column, assignments: Mapping[str, Column]) -> int:
         """UPDATE ... WHERE, saved as a new version."""
@@ -241,9 +235,8 @@ class VersionedTable:
         return self.append(rows_to_insert(self.read(), source, keys, condition), "MERGE")
 
     def restore(self, version: int) -> int:
-        """Make ``version`` current again as a new version; no data is copied."""
-        self.read(version)  # fails if its files are gone
-        return self._publish("RESTORE", None, self.schema(version), restored=self._record(version))
+        """Make ``version`` current again, its schema included, as a new version."""
+        return self.overwrite(self.read(version), "RESTORE", keep_schema=False)
 
     def compact(self, target_file_bytes: int = 128 * 1024 * 1024,
                 cluster_by: Sequence[str] = (), tie_breakers: Sequence[str] = (),
@@ -271,22 +264,21 @@ class VersionedTable:
         return self.overwrite(data, "OPTIMIZE")
 
     # ---- expiry ------------------------------------------------------------
-    def _unneeded_folders(self, cutoff: dt.datetime) -> list[str]:
-        """Data folders that no version current since ``cutoff`` reads, leftovers of dead writes included."""
-        log = (self.history().select("version", "ranges", "folder", F.unix_micros("written_at").alias("at"))
-               .orderBy("version").collect())
-        cutoff_us = int(cutoff.timestamp() * 1_000_000)
-        retained = [log[-1], *(r for r, successor in zip(log, log[1:]) if successor.at >= cutoff_us)]
-        reach: dict[int, int] = {}
-        for first, last in (pair for r in retained for pair in r.ranges):
-            reach[first] = max(last, reach.get(first, last))
-        needed = {r.folder for r in log if any(a <= r.version <= b for a, b in reach.items())}
-        published = {r.folder for r in log}
-        root, fs = hadoop_path(self.spark, self.data_dir)
-        found = fs.listStatus(root) if fs.exists(root) else []
-        # A folder without a record may belong to a write that is still going on.
-        return sorted(s.getPath().getName() for s in found if s.getPath().getName() not in needed and (
-            s.getPath().getName() in published or s.getModificationTime() * 1000 < cutoff_us))
+    def unneeded_files(self, cutoff: dt.datetime) -> DataFrame:
+        """Data files that no version current since ``cutoff`` reads: path, folder.
+
+        A version was current until its successor was written.  Files of dead
+        writes are listed once they are older than ``cutoff``; a younger one may
+        belong to a write that is still going on.
+        """
+        replaced_at = F.lead("written_at").over(Window.orderBy("version"))
+        retained = self.history().withColumn("replaced_at", replaced_at).where(
+            F.col("replaced_at").isNull() | (F.col("replaced_at") >= F.lit(cutoff)))
+        oldest = retained.agg(F.min("base_version")).first()[0]
+        files = self._files([f"{self.data_dir}/*"]).withColumn("folder", F.element_at(F.split("path", "/"), -2))
+        known = self.history().select("folder", (F.col("version") >= oldest).alias("needed"))
+        return (files.join(known, "folder", "left")
+                .where(~F.coalesce("needed", F.col("modificationTime") >= F.lit(cutoff))).select("path", "folder"))
 
     def expire(self, retain_hours: float = DEFAULT_RETENTION_HOURS,
                allow_short_retention: bool = False) -> DataFrame:
@@ -307,13 +299,22 @@ class VersionedTable:
                 f"{DEFAULT_RETENTION_HOURS}; pass allow_short_retention=True to expire anyway")
         self.latest_version()
         now = dt.datetime.now(dt.timezone.utc)
-        unneeded = self._unneeded_folders(now - dt.timedelta(hours=retain_hours))
-        own = [name for name in unneeded if name in self._written]
-        files = self._files([f"{self.data_dir}/{name}" for name in unneeded])
-        listing = f"{self.path}/_expired/{now:%Y%m%dT%H%M%S%f}"
-        folder = F.element_at(F.split("path", "/"), -2)
-        files.select("path", folder.isin(own).alias("removed")).write.parquet(listing)
-        for name in own:
-            p, fs = hadoop_path(self.spark, f"{self.data_dir}/{name}")
+        listing = f"{self.path}/expired/{now:%Y%m%dT%H%M%S%f}"
+        (self.unneeded_files(now - dt.timedelta(hours=retain_hours))
+         .select("path", "folder", F.col("folder").isin(*self._written).alias("removed")).write.parquet(listing))
+        listed = self.spark.read.parquet(listing)
+        for row in listed.where("removed").select("folder").distinct().collect():
+            p, fs = hadoop_path(self.spark, f"{self.data_dir}/{row.folder}")
             fs.delete(p, True)
-        return self.spark.read.parquet(listing)
+        return listed.select("path", "removed")
+
+
+def _schema(audit: Row) -> T.StructType:
+    return T.StructType.fromJson(json.loads(audit.table_schema))
+
+
+def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    if len(df.columns) != len(schema.fields):
+        raise SchemaMismatch(f"write has {len(df.columns)} columns, table has {len(schema.fields)}: "
+                             f"{df.columns} vs {schema.fieldNames()}")
+    return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])

@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from lakeshelf.session import workspace
+from lakeshelf.sources.paths import path_exists
 from lakeshelf.sources.tables import ORDER_SCHEMA
 from lakeshelf.streaming.io import file_stream
 from lakeshelf.tables.catalog import (
     create_schema, create_views, describe_schema, save_external, save_managed, table_location,
     view_scopes)
-from lakeshelf.tables.log import path_exists
 
 # Smartphones made up for the test.
 PHONES = [(1, "P1", "Acme", 2019), (2, "P2", "Acme", 2021), (3, "Q1", "Bolt", 2022),

@@ -6,7 +6,7 @@ import pytest
 from compare import bag as rows_bag
 from pyspark.sql import functions as F
 
-from lakeshelf.operators.quality import FAIL, ExpectationFailed
+from lakeshelf.operators.quality import DROP, FAIL, WARN, ExpectationFailed
 from lakeshelf.plans.books import current_books
 from lakeshelf.plans.orders import daily_customer_books_from_orders
 from lakeshelf.session import workspace
@@ -14,6 +14,7 @@ from lakeshelf.sources.tables import ORDER_SCHEMA
 from lakeshelf.streaming import hops, jobs
 from lakeshelf.streaming.io import append_files, append_versions, file_stream
 from lakeshelf.streaming.pipeline import BookstorePipeline
+from lakeshelf.tables.catalog import create_schema
 from lakeshelf.tables.versioned import VersionedTable
 
 CUSTOMERS = "customer_id STRING, email STRING, profile STRING, updated STRING"
@@ -111,7 +112,7 @@ def test_pipeline_fail_mode_publishes_nothing(spark, customers):
     assert pipe.orders_cleaned.read().count() == 0
     assert pipe.orders_cleaned.latest_version() == 0
     record = pipe.refreshes().where("dataset = 'orders_cleaned'").first()
-    assert record.status == "failed" and "valid_order_number" in record.error and record.rows == 0
+    assert record.status == "failed" and record.error == "valid_order_number" and record.row_count == 0
 
 
 def test_fail_mode_checks_all_micro_batches_before_it_publishes(spark, customers):
@@ -131,6 +132,31 @@ def test_fail_mode_checks_all_micro_batches_before_it_publishes(spark, customers
     assert pipe.orders_cleaned.read().count() == 4
 
 
+@pytest.mark.parametrize("then", [DROP, WARN, FAIL])
+def test_a_refresh_after_a_failed_one_publishes_every_order(spark, customers, then):
+    ws = workspace(spark, "after_failure")
+    pipe = BookstorePipeline(spark, f"{ws}/pipe")
+    pipe.refresh_customers(customers)
+    for start in (0, 10, 20):
+        land(spark, f"{ws}/landing", orders_rows(start, 3))
+    land(spark, f"{ws}/landing", [*orders_rows(30, 1), (None, 1_700_000_000, "C1", 1, [])])
+    land(spark, f"{ws}/landing", orders_rows(40, 2))
+    stream = file_stream(spark, f"{ws}/landing", "parquet", ORDER_SCHEMA, {"maxFilesPerTrigger": 1})
+    with pytest.raises(ExpectationFailed):
+        pipe.refresh_orders_cleaned(stream, action=FAIL)
+    assert pipe.orders_cleaned.read().count() == 0 and pipe.run_metrics().count() == 0
+    if then == FAIL:
+        with pytest.raises(ExpectationFailed):
+            pipe.refresh_orders_cleaned(stream, action=FAIL)
+        assert pipe.orders_cleaned.read().count() == 0
+        stream = stream.withColumn("order_id", F.coalesce("order_id", F.lit("corrected")))
+    for _ in range(2):
+        pipe.refresh_orders_cleaned(stream, action=then)
+        counts = pipe.run_metrics().agg(F.sum("passed"), F.sum("failed")).first()
+        assert tuple(counts) == ((13, 0) if then == FAIL else (12, 1))
+        assert pipe.orders_cleaned.read().count() == (12 if then == DROP else 13)
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_tables_stream_alike_from_a_file_and_a_folder(spark, sf0001, files):
     ws = workspace(spark, "folder_tables")
@@ -182,7 +208,7 @@ def test_streams_read_published_rows_only(spark, customers):
     pipe = BookstorePipeline(spark, workspace(spark, "published"))
     pipe.refresh_customers(customers)
     pipe.orders_raw.create(spark.createDataFrame(orders_rows(0, 3), ORDER_SCHEMA))
-    # A write that died before its log record.
+    # A write that died before its audit row.
     spark.createDataFrame(orders_rows(50, 9), ORDER_SCHEMA).write.parquet(f"{pipe.orders_raw.data_dir}/000000000001-dead")
     for expected in (3, 5):
         assert pipe.refresh_orders_cleaned().read().count() == expected
@@ -202,7 +228,6 @@ def test_a_sink_folder_refuses_another_checkpoint(spark):
 
 
 def test_pipeline_warn_mode_keeps_every_row(spark, customers):
-    from lakeshelf.operators.quality import WARN
     from lakeshelf.plans.orders import order_quality_rules
     ws = workspace(spark, "warn_test")
     rows = orders_rows(0, 2) + [(None, 1_700_000_000, "C9", 0, [])]  # breaks all three rules
@@ -223,7 +248,8 @@ def test_whole_pipeline_refresh_twice_adds_nothing(spark, customers):
     t = dt.datetime(2025, 1, 1)
     spark.createDataFrame([("B1", "Title", "Au", "CS", 1.0, "INSERT", t)], CHANGES) \
         .write.parquet(f"{ws}/changes")
-    pipe = BookstorePipeline(spark, f"{ws}/pipe")
+    schema = create_schema(spark, f"{ws}/names")
+    pipe = BookstorePipeline(spark, f"{ws}/pipe", schema)
 
     def refresh():
         return dict(tuple(r) for r in pipe.refresh_all(
@@ -240,5 +266,6 @@ def test_whole_pipeline_refresh_twice_adds_nothing(spark, customers):
     assert first["books_sales"] == 4 and first["author_counts_state"] == 1
     # Refreshes that found no new input are on record too.
     assert {r["count"] for r in pipe.refreshes().groupBy("dataset").count().collect()} == {2}
-    assert "t_books_sales" in pipe.create_views("t_")
-    assert spark.sql("SELECT count(*) FROM t_orders_cleaned JOIN t_customers USING (customer_id)").first()[0] == 4
+    found = spark.newSession().sql(f"SELECT count(*) FROM {schema}.orders_cleaned JOIN {schema}.customers USING (customer_id)")
+    assert found.first()[0] == 4
+    assert spark.table(f"{schema}.books_silver").collect() == [("B1", "Title", "Au", "CS", 1.0)]

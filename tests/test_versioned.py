@@ -4,13 +4,14 @@ import math
 
 import pytest
 from compare import bag as rows_bag
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lakeshelf.operators.changes import MergeConflictError
 from lakeshelf.plans import versions
+from lakeshelf.plans.loads import write_orders
 from lakeshelf.session import workspace
-from lakeshelf.sources.tables import book_catalog, book_orders
+from lakeshelf.sources.tables import ORDER_SCHEMA, book_catalog, book_orders
+from lakeshelf.tables.catalog import create_schema
 from lakeshelf.tables.versioned import SchemaMismatch, VersionedTable, VersionNotFound
 
 EMP = "id INT, name STRING, salary DOUBLE"
@@ -70,6 +71,16 @@ def test_schema_is_enforced_on_overwrite(spark):
     assert t.latest_version() == 0 and t.read().count() == 6
 
 
+def test_each_successful_write_of_orders_is_one_version(spark):
+    ws = workspace(spark, "order_writes")
+    for name, n in (("orders", 3), ("new", 2)):
+        spark.createDataFrame([(f"{name}{i}", i, None, 1, []) for i in range(n)], ORDER_SCHEMA).write.parquet(f"{ws}/{name}")
+    table = write_orders(VersionedTable(spark, f"{ws}/table"), f"{ws}/orders", f"{ws}/new")
+    assert [(r.version, r.operation, r.rows_written) for r in table.history().orderBy("version").collect()] == [
+        (0, "CREATE TABLE AS SELECT", 3), (1, "CREATE OR REPLACE TABLE AS SELECT", 3), (2, "WRITE", 3), (3, "WRITE", 2)]
+    assert table.read().count() == 5
+
+
 def test_compaction_bounds_file_count_and_keeps_rows(spark, sf001):
     t = VersionedTable(spark, workspace(spark, "compact"))
     t.create(book_orders(spark, sf001).repartition(40))
@@ -162,7 +173,7 @@ def test_merge_conflicts_publish_nothing(spark):
 def test_append_after_an_interrupted_write_publishes_its_own_rows(spark):
     table = VersionedTable(spark, workspace(spark, "interrupted"))
     table.create(spark.range(3))
-    # A write that died before its log record.
+    # A write that died before its audit row.
     spark.range(90, 99).write.parquet(f"{table.data_dir}/000000000001-dead")
     table.append(spark.range(10, 12))
     assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 10, 11]
@@ -177,31 +188,37 @@ def test_append_after_an_interrupted_write_publishes_its_own_rows(spark):
 def test_a_version_replaced_just_now_survives_expiry(spark):
     table = VersionedTable(spark, workspace(spark, "retained"))
     table.create(spark.range(3))
-    first = table.log.read(0)
     long_ago = VersionedTable(spark, workspace(spark, "written_long_ago"))
-    spark.range(3).write.parquet(f"{long_ago.data_dir}/{first['folder']}")
-    long_ago.log.add(0, {**first, "written_at": "2001-01-01T00:00:00.000000+00:00"})
+    spark.range(3).write.parquet(f"{long_ago.data_dir}/{table.history().first().folder}")
+    table.history().withColumn("written_at", F.lit("2001-01-01").cast("timestamp")).write.parquet(long_ago.audit_dir)
     long_ago.overwrite(spark.range(5))
     assert long_ago.expire().count() == 0
     assert long_ago.read(0).count() == 3
 
 
-def test_two_writers_cannot_publish_one_version(spark):
-    table = VersionedTable(spark, workspace(spark, "contended"))
-    table.create(spark.range(3))
-    record = table.log.read(0)
-    with pytest.raises(Py4JJavaError, match="FileAlreadyExists"):
-        table.log.add(0, {**record, "num_rows": 0})
-    assert table.log.read(0) == record
+def test_a_name_reads_the_newest_version_from_any_session(spark):
+    schema = create_schema(spark, workspace(spark, "names"))
+    table = VersionedTable(spark, workspace(spark, "named"), f"{schema}.people")
+    table.create(spark.createDataFrame([], EMP).schema, comment="Everybody's pay")
+    other = spark.newSession()
+    assert other.table(f"{schema}.people").count() == 0
+    table.insert_values(EMPLOYEES)
+    table.insert_values([(7, "Flo", None)])
+    assert other.sql(f"SELECT count(*), sum(salary) FROM {schema}.people").first() == (7, 11200.75)
+    table.delete(F.col("id") < 6)
+    assert sorted(r.name for r in other.table(f"{schema}.people").collect()) == ["Eve", "Flo"]
+    described = {r[0]: r[1] for r in other.sql(f"DESCRIBE TABLE EXTENDED {schema}.people").collect()}
+    assert described["Comment"] == "Everybody's pay"
 
 
-def test_log_records_keep_their_size(spark):
+def test_appends_add_one_audit_row_each(spark):
     table = VersionedTable(spark, workspace(spark, "appended"))
     table.create(spark.range(1))
-    for _ in range(9):
+    for _ in range(4):
         table.append(spark.range(1))
-    sizes = {len(str(table.log.read(v))) for v in range(1, 10)}
-    assert max(sizes) - min(sizes) < 8
-    assert VersionedTable(spark, table.path).latest_version() == 9 and table.read().count() == 10
+    assert [(r.version, r.base_version, r.num_rows) for r in table.history().orderBy("version").collect()] == [
+        (v, 0, v + 1) for v in range(5)]
+    assert VersionedTable(spark, table.path).latest_version() == 4 and table.read().count() == 5
+    assert table.read(2).count() == 3
     table.create_view("appended_rows")
-    assert spark.sql("SELECT count(*) FROM appended_rows").first()[0] == 10
+    assert spark.sql("SELECT count(*) FROM appended_rows").first()[0] == 5
