@@ -1,11 +1,12 @@
 """Version jobs on versioned tables: update, delete, time travel, restore, history,
 compaction, clustering and expiry."""
 
-from __future__ import annotations
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.functions.time import SECONDS_PER_DAY
 from lakeshelf.session import workspace
 from lakeshelf.sources.tables import BOOK_SCHEMA, book_catalog, book_orders
 from lakeshelf.tables.versioned import VersionedTable
@@ -89,6 +90,45 @@ def cluster_orders_by_customer(spark: SparkSession, tables_dir: str) -> DataFram
     return table.read()
 
 
+def orders_two_key_clustering(spark: SparkSession, tables_dir: str, n_files: int = 64) -> DataFrame:
+    """How many files a lookup of one customer, or of one day, reads after clustering on both.
+
+    A file is read unless its smallest and largest values show that it can't
+    hold what is looked for.  Lookups and files are compared by rank: the files
+    that start at or before a value, less those that end before it.
+    """
+    table = orders_table(spark, tables_dir)
+    table.cluster_on_two("customer_id", "order_timestamp", n_files)
+    day = F.floor(F.col("order_timestamp") / SECONDS_PER_DAY)
+    ranges = table.file_ranges(["customer_id", "order_timestamp"]).select(
+        "min_customer_id", "max_customer_id", *[F.floor(F.col(f"{end}_order_timestamp") / SECONDS_PER_DAY).alias(f"{end}_day")
+                                                for end in ("min", "max")])
+    total = table.detail().first().num_files
+    rows = table.read()
+    by_customer = _files_read(rows.groupBy(F.col("customer_id").alias("value")).agg(F.count("*").alias("rows")), ranges, "customer_id")
+    by_day = _files_read(rows.groupBy(day.alias("value")).agg(F.count("*").alias("rows")), ranges, "day")
+    return (by_customer.select(F.lit("customer_id").alias("lookup_key"), F.col("value").alias("lookup_value"), "rows", "files_read")
+            .unionByName(by_day.select(F.lit("order_day").alias("lookup_key"),
+                                       F.date_from_unix_date(F.col("value").cast("int")).cast("string").alias("lookup_value"),
+                                       "rows", "files_read"))
+            .withColumn("files_total", F.lit(total).cast("long")))
+
+
+def _files_read(lookups: DataFrame, ranges: DataFrame, column: str) -> DataFrame:
+    """Lookups (value, rows) with the number of files whose range holds the value.
+
+    The driver holds two values for each file, as any planner that skips files does.
+    """
+    edges = ranges.where(F.col(f"min_{column}").isNotNull()).select(f"min_{column}", f"max_{column}").collect()
+    starts, ends = (np.array(sorted(e[i] for e in edges)) for i in (0, 1))
+
+    @F.pandas_udf("long")
+    def holding(values: pd.Series) -> pd.Series:
+        looked_for = np.array(values.tolist(), dtype=starts.dtype if starts.dtype.kind != "U" else None)
+        return pd.Series(np.searchsorted(starts, looked_for, side="right") - np.searchsorted(ends, looked_for))
+    return lookups.where("value IS NOT NULL").select("value", "rows", holding("value").alias("files_read"))
+
+
 def compact(table: VersionedTable, target_file_bytes: int) -> DataFrame:
     """OPTIMIZE: rewrite the current version in about size/target files; returns its rows."""
     table.compact(target_file_bytes)

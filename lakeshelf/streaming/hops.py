@@ -130,19 +130,21 @@ def books_silver(spark: SparkSession, changes: DataFrame | VersionedTable, state
     per key, which keeps it within twice that size.  The fold is a ``max``, so
     a replayed or re-ordered batch gives the same books.
     """
-    def publish(rows: DataFrame, query_id: str, batch_id: int) -> None:
-        won = latest_change_state(rows, "book_id", "row_time", "row_status", BOOK_PAYLOAD)
-        if state.exists():
-            state.append(won, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
-        else:
-            state.create(won, operation="STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
-        if state.num_rows() > 2 * state.rewritten_rows():
-            state.overwrite(winners(state.read(), "book_id"), "OPTIMIZE")
-
-    each_batch(changes, state, publish, checkpoint, trigger)
+    each_batch(changes, state, lambda *batch: add_changes(state, *batch), checkpoint, trigger)
     return live_books(state)
 
 
+def add_changes(state: VersionedTable, changes: DataFrame, query_id: str, batch_id: int) -> None:
+    """Add the winning change of each book to a state table, as one batch of a stream."""
+    won = latest_change_state(changes, "book_id", "row_time", "row_status", BOOK_PAYLOAD)
+    if state.exists():
+        state.append(won, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
+    else:
+        state.create(won, operation="STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
+    if state.num_rows() > 2 * state.rewritten_rows():
+        state.overwrite(winners(state.read(), "book_id"), "OPTIMIZE")
+
+
 def live_books(state: VersionedTable) -> DataFrame:
     """The current books of a change-applied state table (tombstones hidden)."""
     return current_rows(winners(state.read(), "book_id"), "book_id", BOOK_PAYLOAD)

@@ -263,6 +263,23 @@ class VersionedTable:
             data = df.coalesce(n_files)
         return self.overwrite(data, "OPTIMIZE")
 
+    def cluster_on_two(self, first: str, second: str, n_files: int) -> int:
+        """Rewrite the table so that a value of either column lies in about sqrt(n_files) files.
+
+        Rows are cut into stripes by ``first``, and each stripe into files by
+        ``second``.  Columns of any sortable type will do.  Ties in ``first`` are
+        broken by ``second``, so a very frequent value fills several stripes.
+        """
+        stripes = math.isqrt(n_files)
+        striped = self.read().repartitionByRange(stripes, first, second).withColumn("_stripe", F.spark_partition_id())
+        data = striped.repartitionByRange(n_files, "_stripe", second, first).sortWithinPartitions(first, second)
+        return self.overwrite(data.drop("_stripe"), "OPTIMIZE")
+
+    def file_ranges(self, columns: Sequence[str]) -> DataFrame:
+        """Smallest and largest value of each column in every data file: path, min_<column>, max_<column>."""
+        return self.read().groupBy(F.col("_metadata.file_path").alias("path")).agg(*[
+            f(c).alias(f"{name}_{c}") for c in columns for name, f in (("min", F.min), ("max", F.max))])
+
     # ---- expiry ------------------------------------------------------------
     def unneeded_files(self, cutoff: dt.datetime) -> DataFrame:
         """Data files that no version current since ``cutoff`` reads: path, folder.
