@@ -9,13 +9,15 @@ more work than the answer needs, so the order is built from samples:
 1. Each text is cut into runs of windows that share an anchor (see
    ``suffixes``).  One tuple per run holds the hash of the anchor's gram and
    the hash of all bytes under the run.
-2. Spark's external shuffle, which spills to disk, brings tuples with equal
-   grams together.  Runs equal in all their bytes are repeats as a whole.
-3. Only runs whose gram recurs while their bytes do not can be repeated in
-   part.  Their bytes are fetched and compared window by window.
-
-Copies within a batch are counted before anything is shuffled, so a text or
-passage with millions of copies sends one tuple for each batch.
+2. Spark's external shuffle, which spills to disk, brings equal tuples together.
+   Runs equal in all their bytes are repeats as a whole.
+3. Runs that share half a window around their anchor, but not all bytes, can be
+   repeated in part.  They are divided into shorter runs, for which the same
+   question is asked again, down to single windows.
+
+Each step counts hashes, so rows grow with the text, and a passage with millions
+of copies or surroundings is reduced within each task before it is shuffled.
+Copies within a batch are counted before that.
 """
 
 from __future__ import annotations
@@ -24,17 +26,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.common import limit_batches, row_key, stored
-from lakeshelf.llm.suffixes import merged_spans, mixed, suffix_runs, window_hashes
+from lakeshelf.llm.suffixes import divided_runs, merged_spans, suffix_runs
 
 MIN_LENGTH = 32
-#: Runs of one gram beyond this number are spread over tasks window by window.
-GROUP_ROWS = 1000
-#: Windows that one task compares; sets the number of tasks.
-TASK_WINDOWS = 2_000_000
+#: Windows in a run after the first division, and after the second.
+WIDTHS = (16, 1)
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,98 +65,51 @@ def _find_runs(length: int):
             parts = list(suffix_runs(data, bounds, length))
             if not parts:
                 continue
-            own, first, last, gram, content = (np.concatenate(x) for x in zip(*parts, strict=True))
+            own, first, last, anchor, gram, content, before, after = (np.concatenate(x) for x in zip(*parts, strict=True))
             copies, leading = _once_each(content)
             # Repeats within the batch are settled here; one tuple of each goes on.
             text, start, end = (x[copies > 1] for x in (own, first, last + length))
             text, start, end = merged_spans(text, start, end)
             none = pa.nulls(len(text), pa.int64())
             yield _rows(batch.column("key").take(pa.array(text)), first=start.astype(np.int32),
-                        last=end.astype(np.int32), gram=none, content=none,
-                        copies=np.zeros(len(text), np.int32))
-            yield _rows(batch.column("key").take(pa.array(own[leading])), first=first[leading].astype(np.int32),
-                        last=last[leading].astype(np.int32), gram=gram[leading].view(np.int64),
-                        content=content[leading].view(np.int64),
-                        copies=np.minimum(copies[leading], 2).astype(np.int32))
+                        last=(end - length).astype(np.int32), anchor=np.zeros(len(text), np.int32),
+                        copies=np.zeros(len(text), np.int32), gram=none, content=none, before=none, after=none)
+            yield _rows(batch.column("key").take(pa.array(own[leading])),
+                        **{name: x[leading].astype(np.int32) for name, x in (
+                            ("first", first), ("last", last), ("anchor", anchor), ("copies", np.minimum(copies, 2)))},
+                        **{name: x[leading].view(np.int64) for name, x in (
+                            ("gram", gram), ("content", content), ("before", before), ("after", after))})
     return find
 
 
-def _cut_stretches(length: int):
-    """The bytes under each wanted run; runs of crowded grams become single windows."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _divide(length: int, width: int):
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = _bytes_of(batch.column("data"))
-            lists = batch.column("runs")
-            runs = lists.flatten()
-            own = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            gram, first, last, copies, crowded = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(5))
-            begin, end = bounds[own] + first, bounds[own] + last + length
-            raw = memoryview(data)
-            plain = np.flatnonzero(~crowded)
-            yield _rows(batch.column("key").take(pa.array(own[plain])), part=gram[plain],
-                        first=first[plain], copies=copies[plain],
-                        data=pa.array([raw[b:e] for b, e in zip(begin[plain], end[plain], strict=True)], pa.binary()))
-            dense = np.flatnonzero(crowded)
-            if not len(dense):
-                continue
-            pieces = np.concatenate([data[b:e] for b, e in zip(begin[dense], end[dense], strict=True)])
-            edges = np.concatenate([[0], np.cumsum(end[dense] - begin[dense])])
-            run, offset, window = (np.concatenate(x) for x in zip(*window_hashes(pieces, edges, length), strict=True))
-            window = mixed(window ^ gram[dense][run].view(np.uint64))
-            start = first[dense][run] + offset
-            known = copies[dense][run] > 1
-            here, leading = _once_each(window)
-            settled = (here > 1) & ~known
-            order = np.lexsort((start[settled], own[dense][run][settled]))
-            text, s, e = merged_spans(own[dense][run][settled][order], start[settled][order],
-                                      start[settled][order] + length)
-            yield _rows(batch.column("key").take(pa.array(text)), part=s.astype(np.int64), first=s.astype(np.int32),
-                        copies=(-(e - s)).astype(np.int32), data=pa.nulls(len(s), pa.binary()))
-            # A window that is known to repeat counts twice, so that any other one like it is found.
-            twice = np.bincount(np.unique(window, return_inverse=True)[1], weights=known) > 0
-            weight = np.where(twice[np.unique(window, return_inverse=True)[1]] | (here > 1), 2, 1)
-            yield _rows(batch.column("key").take(pa.array(own[dense][run][leading])),
-                        part=window[leading].view(np.int64), first=start[leading].astype(np.int32),
-                        copies=weight[leading].astype(np.int32), data=pa.nulls(int(leading.sum()), pa.binary()))
-    return cut
-
-
-def _compare_windows(length: int):
-    """Windows that occur twice in a partition, as spans.
-
-    Equal windows have equal grams, or are their own key, so both lie in the
-    same partition.  Negative ``copies`` carry the width of a span found before.
+            first, last, anchor, copies = (batch.column(c).to_numpy() for c in ("first", "last", "anchor", "copies"))
+            for run, begin, end, core, content in divided_runs(
+                    *_bytes_of(batch.column("data")), first, last, anchor, length, width):
+                yield _rows(batch.column("key").take(pa.array(run)),
+                            first=begin.astype(np.int32), last=end.astype(np.int32), anchor=anchor[run], copies=copies[run],
+                            run=first[run], content=content.view(np.int64), core=core.view(np.int64))
+    return divide
+
+
+def _settle(runs: DataFrame, cores: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Runs that are repeated as a whole, and those that may be repeated in part.
+
+    Of the second kind one run stands for all with the same bytes; ``copies``
+    tells whether it is known to be repeated.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, rows, starts, hashes, weights, seen = [], [], [], [], [], 0
-        for batch in batches:
-            first, copies = batch.column("first").to_numpy(), batch.column("copies").to_numpy()
-            done = np.flatnonzero(copies < 0)
-            if len(done):
-                yield _rows(batch.column("key").take(pa.array(done)), start=first[done],
-                            end=(first[done] - copies[done]).astype(np.int32))
-            keys.append(batch.column("key"))
-            alone = np.flatnonzero(batch.column("data").is_null().to_numpy(zero_copy_only=False) & (copies > 0))
-            rows.append(alone + seen)
-            starts.append(first[alone])
-            part = batch.column("part").to_numpy().view(np.uint64)
-            hashes.append(part[alone])
-            weights.append(copies[alone])
-            for own, offset, window in window_hashes(*_bytes_of(batch.column("data")), length):
-                rows.append(own + seen)
-                starts.append((first[own] + offset).astype(np.int32))
-                hashes.append(mixed(window ^ part[own]))
-                weights.append(copies[own])
-            seen += len(batch)
-        if not seen:
-            return
-        rows, starts, hashes, weights = (np.concatenate(x) for x in (rows, starts, hashes, weights))
-        _, inverse = np.unique(hashes, return_inverse=True)
-        again = (np.bincount(inverse, weights=weights)[inverse] > 1) & (weights == 1)
-        row, start, end = merged_spans(rows[again], starts[again], starts[again] + length)
-        keys = pa.chunked_array(keys).combine_chunks()
-        yield _rows(keys.take(pa.array(row)), start=start.astype(np.int32), end=end.astype(np.int32))
-    return compare
+    contents = stored(runs.groupBy("content").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "run", "first", "last", "anchor")).alias("one"),
+        *[F.first(c).alias(c) for c in cores]), "suffix-contents")
+    whole = runs.where("copies = 1").join(contents.where("copies > 1").select("content"), "content", "left_semi")
+    held = contents.select("content", "copies", F.explode(F.array(*cores)).alias("core")).where("core != 0")
+    shared = held.groupBy("core").agg(F.count("*").alias("members"), F.min("copies").alias("least")).where(
+        "members > 1 AND least = 1")
+    partial = held.join(shared, "core", "left_semi").select("content").distinct()
+    return whole.select("key", "first", "last"), contents.join(partial, "content").select(
+        "one.*", F.least("copies", F.lit(2)).cast("int").alias("copies"))
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -168,33 +121,33 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         raise ValueError(f"length must be at least {MIN_LENGTH} bytes")
     limit_batches(texts.sparkSession)
     key = texts.schema["key"].dataType.simpleString()
+    places = f"key {key}, first int, last int, anchor int, copies int"
     long_texts = texts.where(F.length("data") >= length)
     runs = stored(long_texts.mapInArrow(
-        _find_runs(length), f"key {key}, first int, last int, gram long, content long, copies int"), "suffix-runs")
+        _find_runs(length), f"{places}, gram long, content long, before long, after long"), "suffix-runs")
     tuples = runs.where("gram IS NOT NULL")
     recurring = tuples.groupBy("gram").agg(F.sum("copies").alias("n")).where("n > 1").select("gram")
-    shared = stored(tuples.join(recurring, "gram", "left_semi"), "shared-suffixes")
-    contents = stored(shared.groupBy("gram", "content").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "first", "last")).alias("one")), "suffix-contents")
-    whole = shared.join(contents.where("copies > 1"), ["gram", "content"], "left_semi")
-
-    groups = (contents.groupBy("gram").agg(F.count("*").alias("members"), F.min("copies").alias("least"))
-              .where("members > 1 AND least = 1"))
-    partial = contents.join(groups, "gram").select(
-        "one.key", F.struct("gram", "one.first", "one.last", F.least("copies", F.lit(2)).cast("int").alias("copies"),
-                            (F.col("members") > GROUP_ROWS).alias("crowded")).alias("run"))
-    wanted = stored(partial.groupBy("key").agg(F.collect_list("run").alias("runs")), "partial-suffixes")
-    windows = wanted.select(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r.last - r.first + 1)))
-    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                (windows.first()[0] or 0) // TASK_WINDOWS + 1)
-    parts = (long_texts.join(wanted, "key")
-             .mapInArrow(_cut_stretches(length), f"key {key}, part long, first int, copies int, data binary")
-             .repartition(tasks, "part")
-             .mapInArrow(_compare_windows(length), f"key {key}, start int, end int"))
-    end = F.col("last") + F.lit(length)
-    return (runs.where("gram IS NULL").select("key", F.col("first").alias("start"), F.col("last").alias("end"))
-            .unionByName(whole.select("key", F.col("first").alias("start"), end.alias("end")))
-            .unionByName(parts))
+    shared = stored(tuples.join(recurring, "gram", "left_semi").withColumn("run", F.col("first")), "shared-suffixes")
+    whole, partial = _settle(shared, ["before", "after"])
+    found = runs.where("gram IS NULL").select("key", "first", "last").unionByName(whole)
+
+    def bytes_under(start: Column) -> Column:
+        return F.substring("data", start + 1, F.col("run.last") - F.col("run.first") + length)
+
+    wanted = partial.groupBy("key").agg(F.collect_list(F.struct("first", "last", "anchor", "copies")).alias("runs"))
+    stretches = stored(long_texts.join(wanted, "key").select("key", "data", F.explode("runs").alias("run")).select(
+        "key", "run.*", bytes_under(F.col("run.first")).alias("data")), "partial-suffixes")
+    for width in WIDTHS:
+        pieces = stored(stretches.mapInArrow(
+            _divide(length, width), f"{places}, run int, content long, core long"), "divided-suffixes")
+        whole, partial = _settle(pieces, ["core"])
+        found = found.unionByName(whole)
+        if width > 1:
+            left = partial.select("key", F.col("run").alias("of"), F.struct("first", "last", "anchor", "copies").alias("run"))
+            held = stretches.select("key", F.col("first").alias("of"), "first", "data")
+            stretches = held.join(left, ["key", "of"]).select(
+                "key", "run.*", bytes_under(F.col("run.first") - F.col("first")).alias("data"))
+    return found.select("key", F.col("first").alias("start"), (F.col("last") + F.lit(length)).alias("end"))
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,11 +66,15 @@ def suffix_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[t
     """Runs of windows that share an anchor, for texts lying one after another.
 
     ``bounds`` holds where each text starts and, last, where the data ends.
-    Yields arrays (text, first, last, gram, content): the text's number, the
-    first and last window start within the text, the hash of the anchor's gram
-    and the hash of all bytes that the run's windows cover.
+    Yields arrays (text, first, last, anchor, gram, content, before, after): the
+    text's number, the first and last window start and the anchor within the text,
+    the hash of the anchor's gram, the hash of all bytes that the run's windows
+    cover, and the hashes of the gram with half a window before it, and after it.  Every window
+    holds one of these halves whole; 0 stands for a half that no window of the
+    run holds.
     """
     width = length - GRAM + 1
+    half = (length - GRAM) // 2
     for at in range(0, max(0, len(data) - length + 1), BLOCK):
         block = data[at:at + BLOCK + length - 1]
         sums = prefix_hashes(block)
@@ -90,20 +94,38 @@ def suffix_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[t
         if len(first):
             own, pos = text[first], anchor[first]
             base = at - bounds[own]
-            yield own, first + base, last + base, gram[pos], stretch_hashes(sums, first, last + length)
-
-
-def window_hashes(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Hash of every window of many short stretches, as (stretch, offset, hash)."""
+            held = pos - first >= half, pos - last <= length - GRAM - half
+            halves = [np.where(here, stretch_hashes(sums, np.where(here, pos - left, 0), np.where(here, pos + GRAM + right, 0))
+                               ^ np.uint64(side), np.uint64(0))
+                      for side, here, left, right in ((1, held[0], half, 0), (2, held[1], 0, half))]
+            yield own, first + base, last + base, pos + base, gram[pos], stretch_hashes(sums, first, last + length), *halves
+
+
+def divided_runs(data: np.ndarray, bounds: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray,
+                 length: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Divide runs into shorter ones of up to ``width`` windows.
+
+    Row i of ``data`` holds the bytes under run i; ``first``, ``last`` and
+    ``anchor`` are places in the run's text.  Runs are cut at multiples of
+    ``width``, counted from the anchor, so that equal windows of any two runs end
+    up in parts that correspond.  Yields arrays (run, first, last, core, content):
+    the hash of the bytes that all windows of a whole part share, and that of
+    all bytes under the part.
+    """
     row = 0
-    while row < len(bounds) - 1:
+    while row < len(first):
         until = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK, side="right")) - 1)
         sums = prefix_hashes(data[bounds[row]:bounds[until]])
-        counts = np.maximum(0, np.diff(bounds[row:until + 1]) - length + 1)
-        own = np.repeat(np.arange(row, until), counts)
-        offset = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = bounds[own] - bounds[row] + offset
-        yield own, offset, stretch_hashes(sums, at, at + length)
+        here = slice(row, until)
+        low, high = (anchor[here] - last[here]) // width, (anchor[here] - first[here]) // width
+        counts = high - low + 1
+        run = np.repeat(np.arange(row, until), counts)
+        part = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
+        nearest, farthest = anchor[run] - part * width, anchor[run] - part * width - width + 1
+        begin, end = np.maximum(farthest, first[run]), np.minimum(nearest, last[run])
+        shift = bounds[run] - bounds[row] - first[run]
+        yield (run, begin, end, stretch_hashes(sums, nearest + shift, farthest + length + shift),
+               stretch_hashes(sums, begin + shift, end + length + shift))
         row = until
 
 

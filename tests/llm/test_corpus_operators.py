@@ -45,8 +45,8 @@ def texts():
 def test_repeated_bytes_go(spark, texts, monkeypatch):
     length, data = 64, [(t or "").encode() for t in texts]
     counts = Counter(t[i:i + length] for t in data for i in range(len(t) - length + 1))
-    for crowded in (1000, 2):
-        monkeypatch.setattr(substrings, "GROUP_ROWS", crowded)
+    for widths in (substrings.WIDTHS, (64, 5, 1)):
+        monkeypatch.setattr(substrings, "WIDTHS", widths)
         found = {r.doc_id: r for r in substrings.remove_repeated_substrings(rows(spark, texts), length=length).collect()}
         assert len(found) == len(texts)
         for i, text in enumerate(data):
