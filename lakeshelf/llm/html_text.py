@@ -3,9 +3,10 @@
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments
 that their markup names are left out.  The rest of every page is compared with
 the host's other pages: long strings that most of them hold are template text.
-Then the page's parts are weighed.  Articles are the text, unless more of it
-stands in the main element or elsewhere on the page; articles beside a longer
-text are teasers, links or comments.  Markup is taken at its word, so an article
+Then the page's parts are weighed.  A page's only article is its text, unless more
+of it stands in the main element around it.  Several articles are, unless more
+stands elsewhere on the page; beside a longer text they are teasers, links or
+comments.  Markup is taken at its word, so an article
 or main element keeps strings that recur; elsewhere template text goes.
 
 A string on at least half of a host's pages is on at least half of those in some
@@ -41,6 +42,21 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "dd", "details"
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p",
           "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements whose end tag may be left out, by the start tags that end them, and how far up these reach.
+_ROWS, _CELLS = {"tbody", "thead", "tfoot"}, {"td", "th"}
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("option", "optgroup"), ({"option"}, {"select"})),
+    **dict.fromkeys(_CELLS, (_CELLS, {"tr", "table"})),
+    "tr": ({"tr", *_CELLS}, {"table"}),
+    **dict.fromkeys(_ROWS, ({*_ROWS, "tr", *_CELLS}, {"table"})),
+}
+#: A paragraph ends where one of these begins, unless it holds the cell, table or button that this is in.
+PARAGRAPH_ENDS = (BLOCKS | {"aside", "dialog", "footer", "form", "menu", "nav"}) - {
+    "body", "caption", "html", "tbody", "td", "tfoot", "th", "thead", "tr"}
+PARAGRAPH_SCOPE = {"button", "caption", "object", "table", "td", "template", "th"}
+HEAD_ELEMENTS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "form"}
 #: Words in class and id attributes that name a part other than the text.
 PARTS = re.compile(
@@ -73,9 +89,25 @@ class PageText(HTMLParser):
             self.blocks.append((self.state[1], text))
         self.words = []
 
+    def end_open(self, ended: set[str], within: set[str]) -> None:
+        """Close the outermost open element named in ``ended``, looking no further than one named in ``within``."""
+        found = len(self.open)
+        for depth in range(len(self.open) - 1, -1, -1):
+            if self.open[depth][0] in within:
+                break
+            if self.open[depth][0] in ended:
+                found = depth
+        del self.open[found:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in DROPPED:
             self.end_block()
+        if tag not in HEAD_ELEMENTS:
+            self.end_open({"head"}, {"template"})
+        if tag in PARAGRAPH_ENDS:
+            self.end_open({"p"}, PARAGRAPH_SCOPE)
+        if tag in IMPLIED_ENDS:
+            self.end_open(*IMPLIED_ENDS[tag])
         if tag in VOID:
             self.words.append(" " if tag == "br" else "")
             return
@@ -160,7 +192,7 @@ def _count_strings(mode: str):
             runs = list(suffix_runs(data, bounds, TEMPLATE_BYTES))
             if not runs:
                 continue
-            page, first, last, value, _ = (np.concatenate(x) for x in zip(*runs, strict=True))
+            page, first, last, _, value, *_ = (np.concatenate(x) for x in zip(*runs, strict=True))
             scope = batch.column("scope").to_numpy()
             host = scope.view(np.uint64)
             if mode == "windows":
@@ -239,8 +271,9 @@ def chosen_text(text: bytes, parts: list[int], template: np.ndarray) -> str:
             blocks.append((part, block))
         size[part] += len(blocks[-1][1])
         at += len(block) + 1
-    article = max((n for part, n in size.items() if part > MAIN), default=0)
-    if article and article >= max(size[MAIN], size[PAGE]):
+    articles = [n for part, n in size.items() if part > MAIN and n]
+    article = max(articles, default=0)
+    if article and article >= size[MAIN] and (len(articles) == 1 or article >= size[PAGE]):
         kept = [block for part, block in blocks if part > MAIN]
     elif size[MAIN] >= size[PAGE]:
         kept = [block for part, block in blocks if part == MAIN]

@@ -259,11 +259,46 @@ def test_pages_with_articles_show_what_is_template(spark):
                             ("http://a.b/2", f"<div>{menu}</div><article>{text}</article>")]) == ["Only here", text]
 
 
+def test_omitted_end_tags(spark):
+    # Pages made up for the test; each leaves out end tags that HTML lets authors omit.
+    pages = {'<article><p class="share">Share this<p>Real text': "Real text",
+             "<head><title>t</title><body><p>Hello": "Hello", "<head><title>t</title><p>Hello": "Hello",
+             '<ul><li class="related">More<li>First<li>Second</ul><p>End': "First\nSecond\nEnd",
+             "<dl><dt class=ad>Buy<dd>Kept<dt>Too</dl>": "Kept\nToo",
+             "<table><tr class=promo><td>x<tr><td class=ad>y<td>z</table>after": "z\nafter",
+             "<select><option>a<option>b</select><p>Chosen": "Chosen",
+             "<p class=ad>Buy <b>now<div>Text</div>": "Text",
+             "<div>A long text that stands beside the article of its page</div><article>Short</article>": "Short"}
+    for page, text in pages.items():
+        assert html_text.chosen_text("\n".join(t for _, t in html_text.page_blocks(page)).encode(), [
+            k for k, _ in html_text.page_blocks(page)], np.zeros(len(page), bool)) == text
+
+
+def test_pages_read_alike_with_and_without_optional_end_tags():
+    rng, optional = random.Random(13), {"p", "li", "dt", "dd", "td", "tr", "tbody"}
+    children = {"div": ["p", "ul", "dl", "table", "div"], "li": ["p", "ul", None], "dd": ["p", None], "td": ["p", "ul", None],
+                "ul": ["li"], "dl": ["dt", "dd"], "table": ["tbody"], "tbody": ["tr"], "tr": ["td"]}
+
+    def element(tag, depth):
+        """The element with all end tags, and with some left out."""
+        name = rng.choice([" class=ad", "", "", ""]) if tag in optional else ""
+        kinds = [rng.choice(children.get(tag, [None])) for _ in range(rng.randint(1, 3))]
+        if None in kinds or depth > 6:  # text alone: behind an element, it would need that element's end tag
+            whole = short = f"word{rng.randrange(99)} "
+        else:
+            whole, short = map("".join, zip(*(element(kind, depth + 1) for kind in kinds), strict=True))
+        end = "" if tag in optional and rng.random() < 0.7 else f"</{tag}>"
+        return f"<{tag}{name}>{whole}</{tag}>", f"<{tag}{name}>{short}{end}"
+    for _ in range(300):
+        whole, short = element("div", 0)
+        assert html_text.page_blocks(whole) == html_text.page_blocks(short)
+
+
 def test_text_beside_articles(spark):
     text, teaser = "The text of this page is longer than any teaser. " * 3, "<article>Read this too</article>"
     text = text.strip()
     assert texts_of(spark, [
-        ("http://a.b/1", f"<main><p>{text}</p>{teaser}{teaser}</main>"), ("http://c.d/2", f"<div>{text}</div>{teaser}"),
+        ("http://a.b/1", f"<main><p>{text}</p>{teaser}{teaser}</main>"), ("http://c.d/2", f"<div>{text}</div>{teaser}{teaser}"),
         ("http://e.f/3", f"<aside><div>{teaser}</div></aside><main>Short</main>"),
         ("http://g.h/4", f"<div class='comments'><article>{text}</article></div><article>Short</article>"),
         ("http://i.j/5", f"<form><article>{text}</article></form>{teaser}")]) == [
