@@ -79,6 +79,34 @@ def gold_hop(spark: SparkSession, silver_dir: str, gold: VersionedTable, checkpo
     replace_versions(daily_customer_books(silver), gold, checkpoint, trigger)
 
 
+class ReconciliationError(RuntimeError):
+    """Rows or books are missing from a hop, or too many."""
+
+
+def reconcile_hops(bronze: DataFrame, silver: DataFrame, gold: DataFrame, customers: DataFrame) -> DataFrame:
+    """What became of every bronze row, by landing file: source_file, outcome, rows, books.
+
+    ``outcome`` is ``silver``, or why silver leaves the row out.  The sums are
+    checked against the written tables: every bronze row has one outcome, silver
+    has as many rows as say so, and gold as many books.  If not, a
+    ReconciliationError tells which.
+    """
+    known = customers.select("customer_id", F.lit(True).alias("known"))
+    counted = bronze.groupBy("source_file", "customer_id", (F.col("quantity") > 0).alias("filled")).agg(
+        F.count("*").alias("rows"), F.sum("quantity").alias("books"))
+    outcome = (F.when(F.col("customer_id").isNull(), "no_customer_id").when(F.col("known").isNull(), "unknown_customer")
+               .when(~F.coalesce("filled", F.lit(False)), "no_books").otherwise("silver"))
+    report = (counted.join(known, "customer_id", "left").groupBy("source_file", outcome.alias("outcome"))
+              .agg(F.sum("rows").alias("rows"), F.coalesce(F.sum("books"), F.lit(0)).alias("books")))
+    kept = F.col("outcome") == "silver"
+    said = report.agg(F.sum("rows"), F.sum(F.when(kept, F.col("rows"))), F.sum(F.when(kept, F.col("books")))).first()
+    held = (bronze.count(), silver.count(), gold.agg(F.sum("books_counts")).first()[0])
+    for name, expected, found in zip(("bronze rows", "silver rows", "books in gold"), said, held, strict=True):
+        if (expected or 0) != (found or 0):
+            raise ReconciliationError(f"{name}: {found or 0} are there, {expected or 0} should be")
+    return report
+
+
 def spend_hop(spark: SparkSession, silver_dir: str, table: VersionedTable, checkpoint: str,
               trigger: str = AVAILABLE_NOW) -> None:
     """Silver to gold: amount spent per customer and day (line subtotals, NULLs skipped)."""

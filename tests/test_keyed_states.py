@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lakeshelf.operators.as_of import as_of_join
 from lakeshelf.operators.differences import apply_keyed_changes, keyed_changes
-from lakeshelf.plans import books
+from lakeshelf.plans import books, trends
 from lakeshelf.plans.erasure import erase_customers, still_held
+from lakeshelf.plans.orders import daily_customer_books, enrich_silver
 from lakeshelf.session import workspace
-from lakeshelf.sources.tables import ORDER_SCHEMA
+from lakeshelf.sources.tables import ORDER_SCHEMA, book_orders, customer_accounts
 from lakeshelf.streaming import hops, jobs
 from lakeshelf.streaming.io import file_stream
 from lakeshelf.tables.versioned import VersionedTable, VersionNotFound
@@ -123,3 +124,20 @@ def test_an_interrupted_backfill_is_finished_without_repeats(spark, monkeypatch)
 
 def test_backfilled_silver_of_the_shop(spark, sf0001):
     assert_same(jobs.silver_orders_backfill(spark, sf0001), jobs.SILVER_BACKFILL_SQL, sf0001)
+
+
+@pytest.mark.parametrize("name", ["customer_retention_cohorts", "book_price_change_effect", "customer_book_suggestions"])
+def test_trends_match_their_sql(spark, sf0001, odd, name):
+    sql = {"customer_retention_cohorts": trends.RETENTION_COHORTS_SQL, "book_price_change_effect": trends.PRICE_CHANGE_EFFECT_SQL,
+           "customer_book_suggestions": trends.BOOK_SUGGESTIONS_SQL}[name]
+    for folder in (sf0001, odd):
+        assert_same(getattr(trends, name)(spark, folder), sql, folder)
+
+
+def test_reconciliation_finds_lost_rows(spark, sf0001):
+    bronze, customers = book_orders(spark, sf0001), customer_accounts(spark, sf0001)
+    silver = enrich_silver(bronze, customers)
+    report = hops.reconcile_hops(bronze, silver, daily_customer_books(silver), customers)
+    assert report.agg(F.sum("rows")).first()[0] == bronze.count()
+    with pytest.raises(hops.ReconciliationError, match="silver rows"):
+        hops.reconcile_hops(bronze, silver.limit(5), daily_customer_books(silver), customers)
