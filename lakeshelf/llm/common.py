@@ -64,9 +64,9 @@ def pick_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) ->
     so any one of them stands for all.  ``chosen`` is about as long as ``docs``,
     so the tables are merged at every size and neither is broadcast.
     """
-    found = docs.withColumn("__key", row_key(id_col, text_col)).join(
-        chosen.select(F.col("key").alias("__key"), F.col("twins").alias("__twins")).hint("merge"), "__key")
-    plain = found.where("__twins = 1").select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key")).join(
+        chosen.select("key", "twins").hint("merge"), "key")
+    plain = found.where("twins = 1").select("row.*")
     if chosen.where("twins > 1").isEmpty():
         return plain
-    return plain.unionByName(found.where("__twins > 1").dropDuplicates(["__key"]).select(docs.columns))
+    return plain.unionByName(found.where("twins > 1").dropDuplicates(["key"]).select("row.*"))

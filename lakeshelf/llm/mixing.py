@@ -3,7 +3,8 @@
 Each source's documents are shuffled and queued.  A document's virtual finish
 time is the number of words its source has served up to its end, divided by
 the source's target.  Serving all queues in the order of that time interleaves
-the sources at their target rates, and at time 1 the whole budget is spent.
+the sources at their target rates.  The mix ends where all of them together have
+served the total budget, which is about time 1.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from lakeshelf.llm.common import WORD_PATTERN, row_key, stored
 
 #: Documents of one source that are summed up together.
 QUEUE_STRETCH = 1024
+#: Parts into which virtual time 0 to 1 is cut to find where the budget runs out.
+TIME_SLOTS = 4096
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -45,14 +48,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
         .select("source", "source_size", "number", "target"))
 
 
+def budget_cut(turns: DataFrame, budget: float) -> float:
+    """The virtual time by which ``turns`` (at, size) of all queues together have served ``budget`` words.
+
+    Times are first summed in narrow slots, and only the turns of the slot in
+    which the budget runs out are put in order one by one.
+    """
+    slotted = turns.withColumn("slot", F.least(F.floor(F.col("at") * TIME_SLOTS), F.lit(2 * TIME_SLOTS)))
+    slots = slotted.groupBy("slot").agg(F.sum("size").alias("words"))
+    served = slots.withColumn("until", F.sum("words").over(Window.orderBy("slot")))
+    last = served.where(F.col("until") >= budget).orderBy("slot").first()
+    if last is None:
+        return float("inf")
+    until = F.lit(last.until - last.words) + F.sum("size").over(
+        Window.orderBy("at", "size").rowsBetween(Window.unboundedPreceding, 0))
+    within = slotted.where(F.col("slot") == last.slot).withColumn("until", until)
+    # A turn that the budget ends in is served if more than half of it is paid for.
+    return within.where(F.col("until") - F.col("size") / 2 <= budget).agg(
+        F.coalesce(F.max("at"), F.lit(last.slot / TIME_SLOTS))).first()[0]
+
+
 def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17) -> DataFrame:
     """How often the mix takes each row: id, size, source_size, target, taken, passes, finish, key.
 
     ``size`` counts words (runs of anything but ASCII white space; NULL: 0),
     ``taken`` is ``size`` times ``passes`` and ``finish`` the first pass's
-    virtual finish time.  A document is served if more than half of it lies
-    before time 1, so a source misses its target by half a document at most.
+    virtual finish time.  Turns are served in the global order of the time at which
+    half of them is done, until the targets' total is spent; so a source misses
+    its target by about half a document.
     Where a target exceeds the source's size, the queue starts again, ``most``
     times at most.  The shuffle depends on ``seed``, ids and texts only, so
     reruns agree; equal rows are interchangeable.  A source without words has
@@ -74,10 +98,12 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     ahead = stretches.select("number", "stretch", (F.sum("words").over(
         Window.partitionBy("number").orderBy("stretch")) - F.col("words")).alias("ahead"))
     within = Window.partitionBy("number", "stretch").orderBy("place", "key").rowsBetween(Window.unboundedPreceding, 0)
-    served = queued.withColumn("served", F.sum("size").over(within)).join(ahead, ["number", "stretch"])
+    served = stored(queued.withColumn("served", F.sum("size").over(within)).join(ahead, ["number", "stretch"]), "mix-served")
     end = F.col("served") + F.col("ahead")
-    passes = sum(F.when((end + i * F.col("source_size") - F.col("size") / 2) <= F.col("target"), 1).otherwise(0)
-                 for i in range(most))
+    halfway = F.array(*[F.try_divide(end + i * F.col("source_size") - F.col("size") / 2, F.col("target")) for i in range(most)])
+    budget = sources.agg(F.sum("target")).first()[0]
+    cut = budget_cut(served.select(F.explode(halfway).alias("at"), "size").where("at IS NOT NULL"), budget or 0.0)
+    passes = F.size(F.filter(halfway, lambda at: at <= cut))
     return served.select(
         F.col("id").alias(id_col), "size", "source_size", "target",
         F.when(F.col("source_size") == 0, 1).otherwise(passes).alias("passes"),
@@ -96,9 +122,8 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     # Equal rows may differ in their turns; each of them takes one of the group's passes.
     turns = plan.groupBy("key").agg(F.collect_list(F.struct(
         "finish", "passes", F.coalesce(F.try_divide(F.col("source_size"), F.col("target")), F.lit(0.0)).alias("round")
-    )).alias("__turns"))
-    found = docs.withColumn("__key", row_key(id_col, text_col)).join(
-        turns.withColumnRenamed("key", "__key"), "__key")
-    times = F.flatten(F.transform("__turns", lambda t: F.transform(
+    )).alias("turns"))
+    found = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key")).join(turns, "key")
+    times = F.flatten(F.transform("turns", lambda t: F.transform(
         F.sequence(F.lit(0), t.passes - 1), lambda i: t.finish + i * t["round"])))
-    return found.withColumn("__finish", F.explode(times)).orderBy("__finish", "__key").select(docs.columns)
+    return found.select("row", "key", F.explode(times).alias("at")).orderBy("at", "key").select("row.*")

@@ -197,5 +197,6 @@ def toxicity_scores(docs: DataFrame, chain: Chain | None, text_col: str = "text"
 def without_toxic(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"),
                   id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows that the chain's last category rejects; columns stay as they are."""
-    scored = toxicity_scores(docs, fit_chain(docs, labels, categories, id_col, text_col), text_col)
-    return scored.where(F.element_at("toxicity_scores", -1) < threshold).select(docs.columns)
+    chain = fit_chain(docs, labels, categories, id_col, text_col)
+    scored = toxicity_scores(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), chain)
+    return scored.where(F.element_at("toxicity_scores", -1) < threshold).select("row.*")

@@ -169,6 +169,25 @@ def test_mix_meets_its_targets(spark):
         target[sources[r.doc_id]] = r.target
     assert sum(target.values()) == pytest.approx(1.5 * sum(size.values()))
     assert all(abs(taken[s] - t) <= 40 and t <= 2 * size[s] + 1e-6 for s, t in target.items())
+    # Targets by weight: serve all sources at their rates until the budget is spent, each up to its limit.
+    names = sorted(s for s in size if s is not None) + [None]
+    weight, level = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}, 0.0
+    low, high = 0.0, 2.0 * sum(size.values())
+    for _ in range(200):
+        level = (low + high) / 2
+        spent = sum(min(2 * size[s], level * weight[s]) for s in names)
+        low, high = (level, high) if spent < 1.5 * sum(size.values()) else (low, level)
+    assert target == pytest.approx({s: min(2 * size[s], level * weight[s]) for s in names})
+    # The mix ends where the turns of all sources together, in the order of their times, spend the budget.
+    turns = sorted((r.finish + (i * r.source_size - r["size"] / 2) / r.target, r.doc_id, r["size"])
+                   for r in plan if r.target for i in range(2))
+    served, takes, budget = 0, Counter(), sum(target.values())
+    for _, doc, words in turns:
+        served += words
+        if served - words / 2 > budget:
+            break
+        takes[doc] += words
+    assert {r.doc_id: r.taken for r in plan if r["size"]} == {r.doc_id: takes[r.doc_id] for r in plan if r["size"]}
     mixed = mixing.mixed(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.passes for r in plan)
 
