@@ -116,6 +116,10 @@ def spend_hop(spark: SparkSession, silver_dir: str, table: VersionedTable, check
     replace_versions(daily, table, checkpoint, trigger)
 
 
+#: Order ids that are sent to every executor at most, about 30 MB.
+BROADCAST_IDS = 1_000_000
+
+
 def unique_orders_hop(spark: SparkSession, orders: DataFrame, table: VersionedTable,
                       checkpoint: str, trigger: str = AVAILABLE_NOW) -> None:
     """Keep one row per order number from a stream of landed order rows.
@@ -127,11 +131,16 @@ def unique_orders_hop(spark: SparkSession, orders: DataFrame, table: VersionedTa
     redelivery in a later file never replaces the kept copy.
     """
     def publish(batch: DataFrame, query_id: str, batch_id: int) -> None:
-        earliest = earliest_copies(batch)
+        earliest = earliest_copies(batch).persist()
         if not table.exists():
             table.create(earliest.schema)
-        new = earliest.join(table.read().select("order_id"), "order_id", "left_anti")
+        ids = earliest.select("order_id")
+        # A micro-batch is small beside the table, whose ids then need not be shuffled.
+        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+        seen = table.read().select("order_id").join(ids, "order_id", "left_semi")
+        new = earliest.join(seen, "order_id", "left_anti")
         table.append(new, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
+        earliest.unpersist()
 
     each_batch(orders, table, publish, checkpoint, trigger)
 
