@@ -43,11 +43,6 @@ def latest_change_state(changes: DataFrame, key: str, seq: str, status: str,
             .select(key, f"{WIN}.*"))
 
 
-def fold_state(state: DataFrame, batch_state: DataFrame, key: str) -> DataFrame:
-    """Merge a batch's per-key winners into the stored tombstone state."""
-    return winners(state.unionByName(batch_state), key)
-
-
 def winners(states: DataFrame, key: str) -> DataFrame:
     """One row per key from the winners of several batches: the greatest wins again."""
     cols = [c for c in states.columns if c != key]

@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from lakeshelf.operators.cdc import (
-    apply_changes, change_history, current_rows, fold_state, latest_change_state)
+    apply_changes, change_history, current_rows, latest_change_state, winners)
 
 SCHEMA = "book_id STRING, title STRING, price DOUBLE, row_status STRING, row_time TIMESTAMP"
 PAYLOAD = ["title", "price"]
@@ -79,7 +79,7 @@ def test_order_and_batching_do_not_matter(spark):
         for b in batches:
             bs = latest_change_state(spark.createDataFrame(b, SCHEMA), "book_id", "row_time",
                                      "row_status", PAYLOAD)
-            state = bs if state is None else fold_state(state, bs, "book_id")
+            state = bs if state is None else winners(state.unionByName(bs), "book_id")
         folded = sorted(tuple(r) for r in current_rows(state, "book_id", PAYLOAD).collect())
         assert folded == expected
 

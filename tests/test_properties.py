@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakeshelf.operators.cdc import apply_changes, current_rows, fold_state, latest_change_state
+from lakeshelf.operators.cdc import apply_changes, current_rows, latest_change_state, winners
 from lakeshelf.operators.changes import merge_insert_only
 
 SCHEMA = "book_id STRING, title STRING, price DOUBLE, row_status STRING, row_time TIMESTAMP"
@@ -52,7 +52,7 @@ def test_change_feed_ignores_order_batching_and_replay(spark, feed, perm, cut):
                                 "row_status", PAYLOAD)
     later = latest_change_state(spark.createDataFrame(second, SCHEMA), "book_id", "row_time",
                                 "row_status", PAYLOAD)
-    folded = current_rows(fold_state(state, later, "book_id"), "book_id", PAYLOAD)
+    folded = current_rows(winners(state.unionByName(later), "book_id"), "book_id", PAYLOAD)
     assert sorted(tuple(r) for r in folded.collect()) == expected(feed)
 
 
