@@ -10,9 +10,13 @@ one of three groups of about 21 bits.  For each group a vantage-point tree,
 built from a bounded sample, deals all fingerprints into shards by their
 Hamming distance to the tree's vantage points.  By the triangle inequality a
 fingerprint can have partners only in shards whose boundary lies within that
-smaller distance, so it is sent there too and the rest is pruned.  Each shard
-then compares whole fingerprints.  Small distances prune far better than large
-ones: a split sends about a third of the fingerprints both ways, not two thirds.
+smaller distance, so it is sent there too and the rest is pruned.  Small
+distances prune far better than large ones: a split sends about a third of the
+fingerprints both ways, not two thirds.
+
+Each shard then compares whole fingerprints.  The number of shards is bounded by
+the sample, so with billions of fingerprints shards grow.  A large shard is
+divided again where it lies, by a tree built from its own fingerprints.
 """
 
 from __future__ import annotations
@@ -29,10 +33,13 @@ from pyspark.sql import functions as F
 from lakeshelf.llm.common import limit_batches, pick_rows, row_key, stored
 from lakeshelf.llm.components import connected_components
 
-#: Fingerprints that trees are built from.  Only the balance of shards depends on it.
+#: Fingerprints that trees are built from, and those that a leaf needs at least to be divided.
+#: Only the balance of shards depends on them.
 SAMPLE = 1 << 16
-#: Fingerprints that a shard should hold.
+LEAF_SAMPLE = 8
+#: Fingerprints that a shard should hold; one with over ``DIVIDE`` times as many is divided again.
 SHARD = 2048
+DIVIDE = 16
 GROUPS = [np.uint64((1 << 21) - 1), np.uint64(((1 << 21) - 1) << 21), np.uint64(((1 << 22) - 1) << 42)]
 
 
@@ -92,33 +99,46 @@ def build_tree(sample: np.ndarray, reach: int, shard: float) -> tuple:
     return grow(sample)
 
 
-def _deal(trees: list[tuple], reach: int):
-    """Send each fingerprint to its own shard and to later ones that may hold partners."""
-    def visit(node: tuple, bits: np.ndarray, rows: np.ndarray, own: np.ndarray, out: list) -> None:
+def _tree(sample: np.ndarray, reach: int, total: int) -> tuple:
+    """A tree that deals ``total`` fingerprints to shards of about ``SHARD``, or larger ones if the sample is too small."""
+    return build_tree(sample, reach, max(LEAF_SAMPLE, SHARD * len(sample) / max(1, total)))
+
+
+def _reached(tree: tuple, bits: np.ndarray, reach: int) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """Leaves with the rows that belong there or may have partners there, and which of them belong there.
+
+    Of two leaves that hold partners, only the later one gets both.
+    """
+    def visit(node: tuple, rows: np.ndarray, own: np.ndarray) -> None:
         if not len(rows):
             return
         if len(node) == 2:
-            out.append((node, rows, own))
+            found.append((node, rows, own))
             return
         vantage, radius, inside, outside = node
         far = distance(bits[rows], vantage).astype(np.int64)
         near = far - reach <= radius
-        visit(inside, bits, rows[near], (own & (far <= radius))[near], out)
+        visit(inside, rows[near], (own & (far <= radius))[near])
         away = far + reach > radius
-        visit(outside, bits, rows[away], (own & (far > radius))[away], out)
+        visit(outside, rows[away], (own & (far > radius))[away])
 
+    found: list = []
+    visit(tree, np.arange(len(bits)), np.ones(len(bits), dtype=bool))
+    home = np.zeros(len(bits), dtype=np.int64)
+    for (leaf, _), rows, own in found:
+        home[rows[own]] = leaf
+    for node, rows, own in found:
+        wanted = own | (home[rows] < node[0])
+        yield node, rows[wanted], own[wanted]
+
+
+def _deal(trees: list[tuple], reach: int):
+    """Send each fingerprint to its own shard and to later ones that may hold partners."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column("bits").to_numpy().view(np.uint64)
             for group, (mask, tree) in enumerate(zip(GROUPS, trees, strict=True)):
-                reached: list = []
-                visit(tree, bits & mask, np.arange(len(bits)), np.ones(len(bits), dtype=bool), reached)
-                home = np.zeros(len(bits), dtype=np.int64)
-                for (leaf, _), rows, own in reached:
-                    home[rows[own]] = leaf
-                for (leaf, slices), rows, own in reached:
-                    wanted = own | (home[rows] < leaf)
-                    rows, own = rows[wanted], own[wanted]
+                for (leaf, slices), rows, own in _reached(tree, bits & mask, reach):
                     place = (bits[rows] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(slices)
                     for part in range(slices):
                         yield pa.RecordBatch.from_pydict({
@@ -138,20 +158,31 @@ def _join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = labels[labels]
 
 
+def _link_rows(bits: np.ndarray, rows: np.ndarray, own: np.ndarray, labels: np.ndarray, max_bits: int) -> None:
+    """Compare the rows a shard owns with each other and with its visitors."""
+    rows, n = np.concatenate([rows[own], rows[~own]]), own.sum()
+    near, targets = bits[rows], bits[rows[:n]]
+    step = max(1, (1 << 17) // max(1, n))
+    edges = [*range(0, n, step), *range(n, len(rows), step), len(rows)]
+    for at, until in zip(edges[:-1], edges[1:], strict=True):
+        # Rows of the shard's own meet each other once; all others meet every one of them.
+        offset = at if at < n else 0
+        a, b = np.nonzero(distance(near[at:until, None], targets[None, offset:]) <= max_bits)
+        _join_labels(labels, rows[a + at], rows[b + offset])
+
+
 def _link_shard(max_bits: int):
     """Links that connect the close fingerprints of a shard; at most one per fingerprint."""
-    def run(_: tuple, table: pa.Table) -> pa.Table:
+    def run(key: tuple, table: pa.Table) -> pa.Table:
         bits = table.column("bits").to_numpy().view(np.uint64)
-        own = table.column("own").to_numpy()
-        bits = np.concatenate([bits[own], bits[~own]])
-        targets, labels = bits[:own.sum()], np.arange(len(bits))
-        step = max(1, (1 << 17) // max(1, len(targets)))
-        edges = [*range(0, len(targets), step), *range(len(targets), len(bits), step), len(bits)]
-        for at, until in zip(edges[:-1], edges[1:], strict=True):
-            # Rows of the shard's own meet each other once; all others meet every one of them.
-            offset = at if at < len(targets) else 0
-            a, b = np.nonzero(distance(bits[at:until, None], targets[None, offset:]) <= max_bits)
-            _join_labels(labels, a + at, b + offset)
+        own, labels = table.column("own").to_numpy(), np.arange(len(bits))
+        if len(bits) <= DIVIDE * SHARD:
+            _link_rows(bits, labels.copy(), own, labels, max_bits)
+        else:
+            masked, reach = bits & GROUPS[key[0].as_py() >> 60], max_bits // len(GROUPS)
+            sample = np.random.default_rng(7).permutation(masked)[:SAMPLE]
+            for _, rows, _ in _reached(_tree(sample, reach, len(bits)), masked, reach):
+                _link_rows(bits, rows, own[rows], labels, max_bits)
         linked = np.flatnonzero(labels != np.arange(len(bits)))
         return pa.table({"a": bits[linked].view(np.int64), "b": bits[labels[linked]].view(np.int64)})
     return run
@@ -160,10 +191,11 @@ def _link_shard(max_bits: int):
 def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct ``bits`` differing in ``max_bits`` or fewer."""
     total = prints.count()
-    sample = prints.orderBy(F.xxhash64("bits")).limit(SAMPLE).toPandas()["bits"].to_numpy(np.int64).view(np.uint64)
+    # A hash below this bound picks about SAMPLE of the distinct fingerprints, or all if there are fewer.
+    bound = min((1 << 63) - 1, (SAMPLE << 64) // max(1, total) - (1 << 63))
+    sample = np.sort(prints.where(F.xxhash64("bits") <= bound).toPandas()["bits"].to_numpy(np.int64)).view(np.uint64)
     reach = max_bits // len(GROUPS)
-    shard = SHARD * max(1.0, len(sample)) / max(1, total)
-    trees = [build_tree(sample & mask, reach, shard) for mask in GROUPS]
+    trees = [_tree(sample & mask, reach, total) for mask in GROUPS]
     return (prints.mapInArrow(_deal(trees, reach), "shard long, bits long, own boolean")
             .groupBy("shard").applyInArrow(_link_shard(max_bits), "a long, b long"))
 

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Candidates of a shard, and queries that visit it together.
-SHARD_ROWS = 16_384
-BLOCK_QUERIES = 4096
+#: Candidates of a shard, and queries that visit it together.  Every candidate is copied once for
+#: each block of queries and every query once for each shard, so both are as large as memory allows.
+SHARD_ROWS = 32_768
+BLOCK_QUERIES = 32_768
 #: Scores that are held at a time.
 TABLE_CELLS = 1 << 21
 
@@ -53,7 +54,7 @@ def _search(k: int):
         step = max(1, TABLE_CELLS // max(1, len(ids)))
         for at in range(0, len(query_ids), step):
             n = min(step, len(query_ids) - at)
-            here = (q_row >= at) & (q_row < at + n)
+            here = slice(*np.searchsorted(q_row, [at, at + n]))
             weights = np.zeros((len(terms), n), dtype=np.int64)
             weights[np.searchsorted(terms, q_term[here]), q_row[here] - at] = q_weight[here]
             scores = np.zeros((len(ids), n), dtype=np.int64)

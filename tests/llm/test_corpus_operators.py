@@ -106,14 +106,17 @@ def test_cuckoo_index_acts_like_a_dict(steps):
     assert all(k in index for k in held) and len(index) == len(held)
 
 
-def test_near_copies_are_linked_exactly(spark, monkeypatch):
+@pytest.mark.parametrize("sample, divide", [(1 << 16, 16), (64, 1)])
+def test_near_copies_are_linked_exactly(spark, monkeypatch, sample, divide):
+    # With a small sample, shards outgrow their size and are divided again.
     rng = np.random.default_rng(5)
     bits = [int(x) for x in rng.integers(0, 1 << 63, 150)]
     for _ in range(450):  # chains and crowds of neighbours
         flips = rng.choice(64, rng.integers(0, 6), replace=False)
         bits.append(bits[rng.integers(len(bits))] ^ sum(1 << int(b) for b in flips))
     bits = np.unique(np.array(bits, np.uint64))
-    monkeypatch.setattr(simhash, "SHARD", 16)
+    for name, value in {"SHARD": 16, "SAMPLE": sample, "DIVIDE": divide}.items():
+        monkeypatch.setattr(simhash, name, value)
     prints = spark.createDataFrame([(int(b),) for b in bits.view(np.int64)], "bits long")
     links = [(np.int64(r.a).view(np.uint64), np.int64(r.b).view(np.uint64))
              for r in simhash.close_fingerprints(prints, 4).collect()]
