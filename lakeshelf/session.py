@@ -1,10 +1,11 @@
 """Session settings and scratch space for jobs that write tables.
 
 Jobs that write tables, checkpoints or landing files put them under the
-shared folder the cluster names in ``spark.checkpoint.dir``, or under the
-warehouse folder where that is unset.  Each call gets
-a fresh, uniquely named folder there, so concurrent jobs never collide and
-nothing has to be cleared between runs.
+shared folder the cluster names in ``spark.checkpoint.dir``.  Where that is
+unset, a local session uses its warehouse folder, and a cluster's session gets an
+error, as its machines may not share that folder.  Each call gets a fresh,
+uniquely named folder, so concurrent jobs never collide and nothing has to be
+cleared between runs.
 """
 
 from __future__ import annotations
@@ -47,7 +48,8 @@ def _shared_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    # The warehouse is the one other folder that a cluster shares in any case.
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
