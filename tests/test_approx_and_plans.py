@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from lakeshelf.plans import analytics, orders
-from lakeshelf.sources.tables import book_catalog, book_orders, table_path
+from lakeshelf.sources.tables import book_catalog, book_orders, customer_accounts, table_path
 
 
 def test_daily_distinct_customers_error(spark, sf001):
@@ -59,6 +59,12 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf001, query):
         assert bad not in text
 
 
+@pytest.mark.parametrize("join", [orders.enrich_silver, orders.join_cleaned])
+def test_orders_get_their_names_without_a_sort(spark, sf001, join):
+    text = plan(join(book_orders(spark, sf001), customer_accounts(spark, sf001)))
+    assert "ShuffledHashJoin" in text and "Sort" not in text
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     text = plan(orders.gold_daily_customer_books(spark, sf001))
     assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,0)" in text
