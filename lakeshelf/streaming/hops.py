@@ -7,8 +7,8 @@ stopped and restarted between file arrivals.  The hops share only tables.
 * bronze: new landed files, plus ``arrival_time`` (the micro-batch time) and
   ``source_file`` (read from the scan's ``_metadata``).  Spark's file sink.
 * silver: bronze read as a stream, joined to the customer lookup
-  (stream-static join: the lookup is re-read per micro-batch, and adaptive
-  execution decides broadcast or shuffle from its measured size).
+  (stream-static join: the lookup is re-read per micro-batch and hashed, so
+  orders need no sort).
 * gold: a complete-mode aggregate over silver; each micro-batch rewrites
   the gold table in full.  State is never evicted: late rows always count
   in their own day, as the rollup has no watermark.
@@ -116,7 +116,7 @@ def spend_hop(spark: SparkSession, silver_dir: str, table: VersionedTable, check
     replace_versions(daily, table, checkpoint, trigger)
 
 
-#: Order ids that are sent to every executor at most, about 30 MB.
+#: Order or customer ids that are sent to every executor at most, about 30 MB.
 BROADCAST_IDS = 1_000_000
 
 
@@ -214,9 +214,14 @@ def silver_parking_hop(orders: DataFrame, customers: DataFrame, silver: Versione
     def publish(batch: DataFrame, query_id: str, batch_id: int) -> None:
         if not silver.has_batch(query_id, batch_id):
             silver.append(enrich_silver(batch, customers), "STREAMING UPDATE", query_id=query_id, batch_id=batch_id)
-        unknown = batch.where("quantity > 0 AND customer_id IS NOT NULL").join(
-            customers.select("customer_id"), "customer_id", "left_anti")
-        parked.append(unknown, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
+        waiting = batch.where("quantity > 0 AND customer_id IS NOT NULL")
+        unknown = (waiting.select("customer_id").distinct()
+                   .join(customers.select("customer_id"), "customer_id", "left_anti").persist())
+        # Few customers are unknown as a rule, and then the orders need not be shuffled a second time.
+        ids = F.broadcast(unknown) if unknown.count() <= BROADCAST_IDS else unknown.hint("shuffle_hash")
+        parked.append(waiting.join(ids, "customer_id", "left_semi"), "STREAMING UPDATE", by_position=False,
+                      query_id=query_id, batch_id=batch_id)
+        unknown.unpersist()
 
     if not silver.exists():
         silver.create(enrich_silver(orders, customers).schema)

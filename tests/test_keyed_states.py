@@ -108,6 +108,32 @@ def test_parked_orders_join_silver_once(spark):
     assert {r.customer_id for r in parked.read().collect()} == {"C3"}
 
 
+@pytest.mark.parametrize("most, join", [(1, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_orders_are_parked_without_another_shuffle_if_few_customers_are_unknown(spark, monkeypatch, most, join):
+    ws = workspace(spark, "parking")
+    silver, parked, plans = VersionedTable(spark, f"{ws}/silver"), VersionedTable(spark, f"{ws}/parked"), []
+    parked.create(ORDER_SCHEMA)
+    append = parked.append
+
+    def noted(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(rows, *args, **kwargs)
+
+    monkeypatch.setattr(parked, "append", noted)
+    monkeypatch.setattr(hops, "BROADCAST_IDS", most)
+    orders = [(str(n), 1_700_000_000, c, n, []) for c in ("C1", "C2", None) for n in (0, 1, 1)]
+    spark.createDataFrame(orders, ORDER_SCHEMA).write.parquet(f"{ws}/landing")
+    known = spark.createDataFrame([("C1", None, "{}", "1")], "customer_id STRING, email STRING, profile STRING, updated STRING")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        hops.silver_parking_hop(file_stream(spark, f"{ws}/landing", "parquet", ORDER_SCHEMA), known, silver, parked, f"{ws}/ck")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert f"{join} [customer_id" in plans[0].split("InMemoryRelation")[0]
+    assert [r.customer_id for r in parked.read().collect()] == ["C2", "C2"]
+
+
 def test_an_interrupted_backfill_is_finished_without_repeats(spark, monkeypatch):
     ws = workspace(spark, "backfill_interrupted")
     silver, parked = VersionedTable(spark, f"{ws}/silver"), VersionedTable(spark, f"{ws}/parked")
