@@ -105,7 +105,8 @@ def related_books(pairs: DataFrame, books: DataFrame, most: int = RELATED_BOOKS)
     """For each book the current ones that share the most orders with it: book_id, related, title, orders."""
     both_ways = F.explode(F.array(F.struct(F.col("book_a").alias("book_id"), F.col("book_b").alias("related")),
                                   F.struct(F.col("book_b").alias("book_id"), F.col("book_a").alias("related"))))
-    current = books.select(F.col("book_id").alias("related"), "title")
+    # Hashed, as pairs far outnumber books and would be sorted for this join and again for their ranks.
+    current = books.select(F.col("book_id").alias("related"), "title").hint("shuffle_hash")
     order = Window.partitionBy("book_id").orderBy(F.desc("orders"), "related")
     return (pairs.select("orders", both_ways.alias("pair")).select("pair.*", "orders").join(current, "related")
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place"))
@@ -123,7 +124,7 @@ def customer_book_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame
               .select("customer_id", "order_timestamp", F.explode("books.book_id").alias("book_id")).where("book_id IS NOT NULL")
               .groupBy("customer_id", "book_id").agg(F.max("order_timestamp").alias("last")))
     latest = bought.withColumn("newest", F.max("last").over(Window.partitionBy("customer_id"))).where("last = newest")
-    return (latest.select("customer_id", "book_id").join(related, "book_id")
+    return (latest.select("customer_id", "book_id").join(related.hint("shuffle_hash"), "book_id")
             .groupBy("customer_id", F.col("related").alias("book_id"), "title").agg(F.sum("orders").alias("shared_orders"))
             .join(bought, ["customer_id", "book_id"], "left_anti").select("customer_id", "book_id", "title", "shared_orders"))
 

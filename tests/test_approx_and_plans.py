@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from lakeshelf.plans import analytics, orders
+from lakeshelf.plans import analytics, orders, trends
 from lakeshelf.sources.tables import book_catalog, book_orders, customer_accounts, table_path
 
 
@@ -65,6 +65,12 @@ def test_orders_get_their_names_without_a_sort(spark, sf001, join):
     assert "ShuffledHashJoin" in text and "Sort" not in text
 
 
+def test_book_pairs_are_sorted_for_their_ranks_only(spark, sf001):
+    pairs = spark.createDataFrame([("B1", "B2", 3)], "book_a STRING, book_b STRING, orders BIGINT")
+    text = plan(trends.related_books(pairs, book_catalog(spark, sf001)))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     text = plan(orders.gold_daily_customer_books(spark, sf001))
     assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,0)" in text
