@@ -93,6 +93,18 @@ def test_compaction_bounds_file_count_and_keeps_rows(spark, sf001):
     assert bag(t.read()) == bag(t.read(0)) == bag(book_orders(spark, sf001))
 
 
+def test_versions_store_ids_that_hardly_repeat_in_little_space(spark):
+    ws = workspace(spark, "id_space")
+    rows = spark.range(200_000, numPartitions=2).select(
+        F.format_string("C%09d", F.pmod(F.xxhash64("id"), F.lit(10**9))).alias("customer_id"))
+    rows.write.parquet(f"{ws}/plain", compression="snappy")
+    plain = spark.read.format("binaryFile").load(f"{ws}/plain/*.parquet").agg(F.sum("length")).first()[0]
+    t = VersionedTable(spark, f"{ws}/table")
+    t.create(rows)
+    assert t.detail().first().size_in_bytes < 0.7 * plain
+    assert bag(t.read()) == bag(rows)
+
+
 def test_clustering_limits_files_per_customer(spark, sf001):
     clustered = versions.cluster_orders_by_customer(spark, sf001)
     per_customer = (clustered.withColumn("f", F.col("_metadata.file_path"))
