customer_book_suggestions: pair baskets in all shuffle partitions

Symptom: the tasks that pair the books of each basket hold the most memory of the query and spill first as orders grow.
Evidence: for 2.4 million orders such a task held up to 411 MB, as Spark had merged 12 partitions of baskets into 9 by the size of the baskets, not of their pairs.
Fix: baskets are spread over the full number of shuffle partitions before they are paired; book_copurchase_pairs shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3242 -> 3052 s, shuffle 12.73 -> 13.44 GB, spill 2.44 -> 1.04 GB, read 0.76 -> 0.77 GB, longest task 75 -> 19 s, peak JVM execution memory of a task 1020 -> 604 MB; at 6 GB of input CPU 17297 -> 13046 s, shuffle 65.19 -> 70.95 GB, spill 19.23 -> 10.86 GB, read 4.53 -> 4.57 GB, longest task 222 -> 77 s, peak JVM execution memory of a task 3725 -> 2181 MB; with hot keys, at 1 GB of input CPU 3424 -> 2400 s, shuffle 12.26 -> 12.97 GB, spill 2.43 -> 1.03 GB, read 0.74 -> 0.75 GB, longest task 73 -> 13 s, peak JVM execution memory of a task 1020 -> 604 MB.

@@ -225,6 +225,9 @@ def book_copurchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
                .agg(F.sort_array(F.collect_set("book_id")).alias("basket"))
                .filter(F.size("basket") >= 2)
                .groupBy("basket").agg(F.count(F.lit(1)).alias("weight")))
+    # Pairs take far more memory than their baskets, by whose size adaptive execution merges partitions.
+    # It keeps a given number of them, and the weight tells Spark that this isn't the partitioning it has.
+    baskets = baskets.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "basket", "weight")
     n = F.size("basket")
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(0), n - 2),

@@ -1,5 +1,7 @@
 """Approximate answers within their error promises, and plan shapes that scale."""
 
+import re
+
 import duckdb
 import pytest
 
@@ -71,6 +73,12 @@ def test_book_pairs_are_sorted_for_their_ranks_only(spark, sf001):
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_baskets_are_paired_in_all_partitions(spark, sf001):
+    text = plan(analytics.book_copurchase_pairs(spark, sf001))
+    number = spark.conf.get("spark.sql.shuffle.partitions")
+    assert re.search(rf"Generate explode.*\n.*hashpartitioning\(basket\S+, weight\S+, {number}\), REPARTITION_BY_NUM", text)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     text = plan(orders.gold_daily_customer_books(spark, sf001))
     assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,0)" in text
