customer_book_suggestions: rank related books without their titles

Symptom: ranking the related books sorts every pair of books in both directions, and each row carries a title; this sort spills once a task's share outgrows its memory.
Evidence: for 2.4 million orders, 36 million rows are sorted to keep 0.6 million; the largest task held 386 MB and the step shuffled 121 MB.
Fix: pairs are ranked by ids alone, and titles are looked up for the ranked books. The lookup is spread over several tasks for books that are related to most others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3242 -> 3052 s, shuffle 12.73 -> 13.44 GB, spill 2.44 -> 1.04 GB, read 0.76 -> 0.77 GB, longest task 75 -> 19 s, peak JVM execution memory of a task 1020 -> 604 MB; at 6 GB of input CPU 17297 -> 13046 s, shuffle 65.19 -> 70.95 GB, spill 19.23 -> 10.86 GB, read 4.53 -> 4.57 GB, longest task 222 -> 77 s, peak JVM execution memory of a task 3725 -> 2181 MB; with hot keys, at 1 GB of input CPU 3424 -> 2400 s, shuffle 12.26 -> 12.97 GB, spill 2.43 -> 1.03 GB, read 0.74 -> 0.75 GB, longest task 73 -> 13 s, peak JVM execution memory of a task 1020 -> 604 MB.

@@ -99,6 +99,7 @@ GROUP BY ALL
 """
 
 RELATED_BOOKS = 10
+TITLE_COPIES = 8
 
 
 def related_books(pairs: DataFrame, books: DataFrame, most: int = RELATED_BOOKS) -> DataFrame:
@@ -108,8 +109,14 @@ def related_books(pairs: DataFrame, books: DataFrame, most: int = RELATED_BOOKS)
     # Hashed, as pairs far outnumber books and would be sorted for this join and again for their ranks.
     current = books.select(F.col("book_id").alias("related"), "title").hint("shuffle_hash")
     order = Window.partitionBy("book_id").orderBy(F.desc("orders"), "related")
-    return (pairs.select("orders", both_ways.alias("pair")).select("pair.*", "orders").join(current, "related")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place"))
+    ranked = (pairs.select("orders", both_ways.alias("pair")).select("pair.*", "orders")
+              .join(current.select("related"), "related", "left_semi")
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place"))
+    # Titles come last: the sort for the ranks holds every pair, and would hold a title with each.
+    # A few books are related to most others, so each title has copies for several tasks.
+    titles = current.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(TITLE_COPIES - 1))))
+    return (ranked.withColumn("copy", F.pmod(F.hash("book_id"), F.lit(TITLE_COPIES)))
+            .join(titles, ["related", "copy"]).drop("copy"))
 
 
 def customer_book_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:

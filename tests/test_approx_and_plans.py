@@ -4,6 +4,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshelf.plans import analytics, orders, trends
 from lakeshelf.sources.tables import book_catalog, book_orders, customer_accounts, table_path
@@ -73,6 +74,23 @@ def test_book_pairs_are_sorted_for_their_ranks_only(spark, sf001):
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_book_pairs_are_ranked_without_their_titles(spark, sf001, capsys):
+    pairs = spark.createDataFrame([("B1", "B2", 3)], "book_a STRING, book_b STRING, orders BIGINT")
+    trends.related_books(pairs, book_catalog(spark, sf001)).explain("formatted")
+    sorts = [part for part in capsys.readouterr().out.split("\n\n") if ") Sort\n" in part]
+    assert sorts and not any("title" in part for part in sorts)
+
+
+def test_related_books_are_current_and_keep_missing_titles(spark):
+    pairs = [("A", "B", 1), ("A", "C", 1), ("A", "D", 1), ("A", "gone", 9), ("B", "C", 2), ("", "A", 1)]
+    books = [("A", "a"), ("B", None), ("C", "c"), ("D", "d"), (None, "no id")]
+    found = trends.related_books(spark.createDataFrame(pairs, "book_a STRING, book_b STRING, orders BIGINT"),
+                                 spark.createDataFrame(books, "book_id STRING, title STRING"), most=2)
+    assert sorted(tuple(r) for r in found.select("book_id", "related", "orders", F.coalesce("title", F.lit("-"))).collect()) == [
+        ("", "A", 1, "a"), ("A", "B", 1, "-"), ("A", "C", 1, "c"), ("B", "A", 1, "a"), ("B", "C", 2, "c"),
+        ("C", "A", 1, "a"), ("C", "B", 2, "-"), ("D", "A", 1, "a"), ("gone", "A", 9, "a")]
+
+
 def test_baskets_are_paired_in_all_partitions(spark, sf001):
     text = plan(analytics.book_copurchase_pairs(spark, sf001))
     number = spark.conf.get("spark.sql.shuffle.partitions")
