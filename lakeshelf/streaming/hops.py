silver_unique_orders: keep and compare order rows only where needed

Symptom: every micro-batch was cached, counted and joined twice with the table's order ids, even when the table was still empty.
Evidence: for 2.4 million orders in two deliveries the plans held 5 scans of cached rows, 11 exchanges and 2 sort-merge joins, and temporary disk use was 0.34 GB.
Fix: the first delivery is written as it is reduced. A large later one is compared with the table's ids in one join; small ones still spare the table's ids a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1568 -> 1408 s, shuffle 3.79 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 5.57 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7833 -> 7183 s, shuffle 22.76 -> 22.76 GB, spill 9.70 -> 9.70 GB, read 62.13 -> 30.56 GB, longest task 91 -> 82 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1462 -> 1516 s, shuffle 3.76 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 5.56 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -131,13 +131,18 @@ def unique_orders_hop(spark: SparkSession, orders: DataFrame, table: VersionedTa
     redelivery in a later file never replaces the kept copy.
     """
     def publish(batch: DataFrame, query_id: str, batch_id: int) -> None:
-        earliest = earliest_copies(batch).persist()
+        earliest = earliest_copies(batch)
         if not table.exists():
             table.create(earliest.schema)
-        ids = earliest.select("order_id")
-        # A micro-batch is small beside the table, whose ids then need not be shuffled.
-        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-        seen = table.read().select("order_id").join(ids, "order_id", "left_semi")
+        if not table.num_rows():
+            # Nothing to compare with, so the rows are written as they are reduced.
+            table.append(earliest, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
+            return
+        earliest.persist()
+        seen = table.read().select("order_id")
+        if earliest.count() <= BROADCAST_IDS:
+            # A micro-batch is small beside the table, whose ids then need not be shuffled.
+            seen = seen.join(F.broadcast(earliest.select("order_id")), "order_id", "left_semi")
         new = earliest.join(seen, "order_id", "left_anti")
         table.append(new, "STREAMING UPDATE", by_position=False, query_id=query_id, batch_id=batch_id)
         earliest.unpersist()

@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same
 from compare import bag as rows_bag
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshelf.operators.as_of import as_of_join
 from lakeshelf.operators.differences import apply_keyed_changes, keyed_changes
@@ -134,6 +135,32 @@ def test_orders_are_parked_without_another_shuffle_if_few_customers_are_unknown(
     assert [r.customer_id for r in parked.read().collect()] == ["C2", "C2"]
 
 
+@pytest.mark.parametrize("most, joins", [(1_000_000, 2), (0, 1)])
+def test_unique_orders_are_compared_with_earlier_ones_only(spark, monkeypatch, most, joins):
+    ws = workspace(spark, "unique")
+    table, plans = VersionedTable(spark, f"{ws}/unique"), []
+    append = table.append
+
+    def noted(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation"))
+        return append(rows, *args, **kwargs)
+
+    monkeypatch.setattr(table, "append", noted)
+    monkeypatch.setattr(hops, "BROADCAST_IDS", most)
+    deliveries = [[("A", 9, "f/1.json"), ("A", 5, "f/2.json"), (None, 1, "f/1.json"), ("B", 7, "f/2.json"), ("B", 6, "f/2.json"),
+                   ("B", 6, "f/2.json")],
+                  [("A", 1, "f/3.json"), ("", 3, "f/3.json"), (None, 1, "f/3.json"), ("C", 2, "f/3.json"), ("C", 1, "f/4.json")]]
+    schema = StructType([*ORDER_SCHEMA.fields, StructField("source_file", StringType())])
+    for rows in deliveries:
+        orders = [(order, at, None, 1, None, file) for order, at, file in rows]
+        spark.createDataFrame(orders, schema).coalesce(1).write.mode("append").parquet(f"{ws}/landing")
+        hops.unique_orders_hop(spark, file_stream(spark, f"{ws}/landing", "parquet", schema), table, f"{ws}/ck")
+    assert sorted((r.order_id, r.order_timestamp, r.source_file) for r in table.read().collect()) == [
+        ("", 3, "f/3.json"), ("A", 9, "f/1.json"), ("B", 6, "f/2.json"), ("C", 2, "f/3.json")]
+    assert len(plans[0]) == 1 and "Join" not in plans[0][0]
+    assert sum(part.count("Join ") for part in plans[1]) == joins
+
+
 def test_an_interrupted_backfill_is_finished_without_repeats(spark, monkeypatch):
     ws = workspace(spark, "backfill_interrupted")
     silver, parked = VersionedTable(spark, f"{ws}/silver"), VersionedTable(spark, f"{ws}/parked")
